@@ -1,0 +1,33 @@
+"""Profiling and one-command cleaning jobs, run here over the raw order lines.
+
+The operators themselves (:mod:`tessera.operators.quality`) work on any table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.operators import quality
+from tessera.sources.tables import read_table
+
+
+def run_profile_table(spark: SparkSession, base: str) -> DataFrame:
+    return quality.profile_table(read_table(spark, base, "order_lines"))
+
+
+def run_null_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.null_counts(read_table(spark, base, "order_lines"))
+
+
+def run_auto_clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the raw order lines and write them as Parquet (the input's format)."""
+    from tessera.session import work_path
+
+    table, _ = quality.publish_auto_clean(read_table(spark, base, "order_lines"), work_path(spark, "auto_clean"))
+    return table
+
+
+def run_approx_impute_medians(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate fill values for the numeric columns of the deduplicated lines."""
+    deduped = quality.snake_case_names(read_table(spark, base, "order_lines")).dropDuplicates()
+    return quality.approx_medians(deduped).withColumnRenamed("median", "fill_value")
