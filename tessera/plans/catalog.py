@@ -28,6 +28,7 @@ from tessera.functions.text import (
     in_stock_flag,
     rating_from_word,
 )
+from tessera.functions.json import json_type
 from tessera.sources.tables import read_table
 
 CATALOG_COLUMNS = [
@@ -275,25 +276,11 @@ def current_book_catalog(pages: DataFrame, current: DataFrame | None = None) ->
 # --------------------------------------------------------------------------- record checks
 
 
-def _json_type(v: Column) -> Column:
-    """JSON type family of a variant value; NULL for JSON null."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(F.is_variant_null(v), F.lit(None))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", F.lit(None))
-        .otherwise("number")
-    )
-
-
 def record_fields(pages: DataFrame) -> DataFrame:
     """(record id, field, JSON type) for every non-null field value of every record."""
     rec = page_records(pages).select("path", "position", F.try_variant_get("record", "$", "map<string,variant>").alias("m"))
     return rec.select("path", "position", F.explode("m").alias("field", "value")).select(
-        "path", "position", "field", _json_type(F.col("value")).alias("json_type")
+        "path", "position", "field", json_type(F.col("value")).alias("json_type")
     ).where(F.col("json_type").isNotNull())
 
 
