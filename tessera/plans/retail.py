@@ -560,3 +560,42 @@ def run_expanding_mean_sales(spark, base):
 
 def run_sales_terciles(spark, base):
     return sales_terciles(clean_lines(spark, base))
+
+
+# --------------------------------------------------------------------------- layout jobs
+
+
+def busiest_customer(lines: DataFrame) -> DataFrame:
+    """One row: the customer_id with the most lines (ties to the smallest id)."""
+    counts = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.orderBy(F.desc("_n"), F.asc("customer_id")).limit(1).select("customer_id")
+
+
+def customer_lines(clustered: DataFrame, customer: str) -> DataFrame:
+    """All lines of one customer; the equality filter reaches the Parquet scan."""
+    return clustered.where(F.col("customer_id") == customer).select("row_id", "order_id", "order_date", "sales")
+
+
+def run_compact_order_lines(spark, base):
+    """Write the clean lines, then rewrite them as evenly sized files at a new location."""
+    from tessera.session import work_path
+    from tessera.sources.sinks import compact_table
+
+    table, _ = publish_clean_order_lines(raw_order_lines(spark, base), work_path(spark, "clean_lines"))
+    src = table.inputFiles()[0].rsplit("/", 1)[0]
+    return compact_table(spark, src, work_path(spark, "clean_lines_compacted"))
+
+
+def run_customer_lookup(spark, base, customer: str | None = None):
+    """Cluster the clean lines by customer_id, then fetch one customer's lines from that copy.
+
+    Without ``customer`` the busiest customer is looked up (one small aggregate).
+    """
+    from tessera.session import work_path
+    from tessera.sources.sinks import write_clustered
+
+    lines = clean_lines(spark, base)
+    clustered = write_clustered(lines, work_path(spark, "lines_by_customer"), ["customer_id", "row_id"])
+    if customer is None:
+        customer = busiest_customer(clustered).first()["customer_id"]
+    return customer_lines(clustered, customer)
