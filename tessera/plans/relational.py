@@ -306,3 +306,33 @@ def run_courses_near_avg_fee(spark, base):
 
 def run_best_selling_package(spark, base):
     return best_selling_package(_t(spark, base, "packages"))
+
+
+# --------------------------------------------------------------------------- reservations
+
+
+def reservation_cost(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame, ticket_type: str) -> DataFrame:
+    """Total cost of the reservations of one ticket type; 0 when there are none.
+
+    Each reservation is charged room price x nights plus the ticket price once
+    per room of its room type (rooms join on the non-unique type). Rooms are
+    summed per type first, so the cost is nights * sum(prices) + rooms * ticket
+    and no reservation is multiplied by the rooms of its type.
+    """
+    per_type = rooms.groupBy("room_type").agg(
+        F.sum(F.col("base_price").cast("decimal(18,2)")).alias("_prices"), F.count(F.lit(1)).alias("_rooms")
+    )
+    ticket = tickets.where(F.col("ticket_type") == ticket_type).select(
+        "ticket_type", F.col("ticket_price").cast("decimal(18,2)").alias("_ticket")
+    )
+    charged = (
+        reservations.where(F.col("ticket_type") == ticket_type)
+        .join(F.broadcast(ticket), "ticket_type")
+        .join(per_type, "room_type")
+        .select((F.col("stay_duration") * F.col("_prices") + F.col("_rooms") * F.col("_ticket")).alias("_cost"))
+    )
+    total = charged.agg(F.sum("_cost").alias("_t"))
+    return total.select(
+        F.lit(ticket_type).alias("ticket_type"),
+        F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost"),
+    )

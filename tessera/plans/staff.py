@@ -217,3 +217,8 @@ def run_apply_staff_changes(spark, base):
         work_path(spark, "staff"),
         work_path(spark, "staff_rejected_batches"),
     )
+
+
+def run_staff_rejected_batches(spark, base):
+    """Change batches rejected whole, with the ops that caused it."""
+    return rejected_batches(read_table(spark, base, "staff_changes"))

@@ -441,3 +441,9 @@ def run_backfill_manifest(spark, base):
 
 def run_extend_place_cache(spark, base):
     return extend_place_cache(read_table(spark, base, "places"), read_table(spark, base, ARRAY_FEED))
+
+
+def run_missing_city_years(spark, base):
+    """City-years present in one feed only, with the feed that lacks them."""
+    a, m = _feeds(spark, base)
+    return missing_city_years(normalize_array_feed(a), normalize_map_feed(m))
