@@ -422,8 +422,31 @@ def raw_order_lines(spark, base: str) -> DataFrame:
     return read_table(spark, base, "order_lines")
 
 
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def _input_signature(spark, path: str) -> tuple:
+    """(file, size, modification time) of every file under ``path``; metadata only."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return tuple(tuple(r) for r in listing.orderBy("path").collect())
+
+
 def clean_lines(spark, base: str) -> DataFrame:
-    return clean_order_lines(raw_order_lines(spark, base))
+    """The clean sales table for the order lines under ``base``.
+
+    It is written once per session and input version (file names, sizes and
+    modification times) to a work folder, and every report reads that table:
+    the deduplicating shuffle runs once, not once per report.
+    """
+    from tessera.session import work_path
+
+    path = f"{base.rstrip('/')}/order_lines.parquet"
+    key = (spark.sparkContext.applicationId, path, _input_signature(spark, path))
+    if key not in _PUBLISHED:
+        out = work_path(spark, "clean_lines")
+        clean_order_lines(raw_order_lines(spark, base)).write.parquet(out)
+        _PUBLISHED[key] = out
+    return spark.read.parquet(_PUBLISHED[key])
 
 
 def run_clean_order_lines(spark, base: str, path: str | None = None, view_name: str = "sales") -> DataFrame:
