@@ -106,7 +106,11 @@ def programmers_knowing(programmers: DataFrame, lang: str = "C") -> DataFrame:
 
 
 def language_knowledge_counts(programmers: DataFrame) -> DataFrame:
-    """Knowing COBOL or PASCAL; knowing neither PASCAL nor C as the source wrote it and as asked."""
+    """Knowing COBOL or PASCAL; knowing neither PASCAL nor C, by the literal test and as meant.
+
+    The literal test checks the second skill with IN (so it counts people whose
+    second skill IS one of the two); the meant test excludes both skills.
+    """
     p1, p2 = F.col("prof1"), F.col("prof2")
     return programmers.agg(
         F.count_if(p1.isin("COBOL", "PASCAL") | p2.isin("COBOL", "PASCAL")).alias("know_cobol_or_pascal"),
