@@ -273,6 +273,18 @@ def current_book_catalog(pages: DataFrame, current: DataFrame | None = None) ->
     return latest_per_book(merged)
 
 
+def merge_current_catalog(pages: DataFrame, current_path: str | None, out_path: str) -> DataFrame:
+    """Merge parsed pages into the stored current catalog and write the new version.
+
+    ``current_path`` holds the previous version (or None for the first run);
+    the merged table is written to ``out_path``, never over the table read.
+    """
+    spark = pages.sparkSession
+    current = spark.read.parquet(current_path) if current_path else None
+    current_book_catalog(pages, current).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # --------------------------------------------------------------------------- record checks
 
 

@@ -165,3 +165,14 @@ def test_current_book_catalog_latest_wins(spark, folder):
     parsed = C.parse_records(C.page_records(pages)).where("book_id is not null")
     latest = parsed.groupBy("book_id").agg({"source_date": "max"}).withColumnRenamed("max(source_date)", "d")
     assert got.join(latest, "book_id").where("source_date <> d").count() == 0
+
+
+def test_merge_current_catalog_in_two_loads(spark, sf001, tmp_out):
+    """Loading pages in two halves gives the same current catalog as one load."""
+    pages = spark.read.parquet(f"{sf001}/book_pages.parquet")
+    first, second = pages.where("landed_at < '2026-05-01'"), pages.where("landed_at >= '2026-05-01'")
+    v1 = C.merge_current_catalog(first, None, os.path.join(tmp_out, "v1"))
+    v2 = C.merge_current_catalog(second, os.path.join(tmp_out, "v1"), os.path.join(tmp_out, "v2"))
+    assert v1.count() > 0
+    once = C.current_book_catalog(pages)
+    assert v2.exceptAll(once).count() == 0 and once.exceptAll(v2).count() == 0
