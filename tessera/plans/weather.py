@@ -127,6 +127,7 @@ def parsed_landings(feed: DataFrame, name: str) -> DataFrame:
     return latest.select(
         "path",
         "landed_at",
+        "payload",
         path_segment(F.col("path"), 3).alias("city"),
         path_segment(F.col("path"), 4).try_cast("int").alias("year"),
         doc.alias("doc"),
@@ -148,20 +149,22 @@ def invalid_payloads(array_feed: DataFrame, map_feed: DataFrame) -> DataFrame:
 
 
 def normalize_array_feed(array_feed: DataFrame) -> DataFrame:
-    """Latest valid array-feed payloads to one canonical row per city and day."""
+    """Latest valid array-feed payloads to one canonical row per city and day.
+
+    The measure arrays are read by name with ``from_json`` as arrays of text
+    (a number keeps its digits, 'n/a' stays text, a nested value becomes its
+    JSON text) and each element is cast afterwards, so one bad element nulls
+    only itself and a missing measure only its column.
+    """
     p = parsed_landings(array_feed, ARRAY_FEED).where("valid")
     names = ["time"] + list(ARRAY_MEASURES) + ARRAY_TIMES
-    # Elements are read as text (numbers keep their digits, 'n/a' stays text)
-    # and cast per element afterwards, so one bad element nulls only itself.
+    schema = "struct<timezone_abbreviation:string, daily:struct<" + ", ".join(f"`{n}`:array<string>" for n in names) + ">>"
     empty = F.array().cast("array<string>")
-    arrays = [
-        F.coalesce(F.try_variant_get("doc", f"$.daily.{n}", "array<string>"), empty).alias(f"a{i}")
-        for i, n in enumerate(names)
-    ]
-    columns = p.select(
+    parsed = p.select("city", F.from_json("payload", schema).alias("_j"))
+    columns = parsed.select(
         "city",
-        F.try_variant_get("doc", "$.timezone_abbreviation", "string").alias("time_zone"),
-        *arrays,
+        F.col("_j.timezone_abbreviation").alias("time_zone"),
+        *[F.coalesce(F.col(f"_j.daily.`{n}`"), empty).alias(f"a{i}") for i, n in enumerate(names)],
     )
     # One element per index of daily.time: longer measure arrays are cut to its
     # length, shorter ones are padded with NULL by arrays_zip.
