@@ -239,6 +239,36 @@ def subcategories_by_line_count(lines: DataFrame, lo: int = 100, hi: int = 500)
     )
 
 
+def ship_date_anomalies(lines: DataFrame) -> DataFrame:
+    """Per ship mode: lines, missing ship dates, lines shipped before their order, mean days to ship.
+
+    The mean is over lines with a ship date on or after the order date.
+    """
+    days = F.datediff("ship_date", "order_date")
+    return lines.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("ship_date").isNull()).alias("missing_ship_date"),
+        F.count_if(days < 0).alias("shipped_before_order"),
+        F.avg(F.when(days >= 0, days)).alias("avg_days_to_ship"),
+    )
+
+
+def customer_name_variants(lines: DataFrame) -> DataFrame:
+    """Customer ids written with more than one name spelling, with the spellings.
+
+    Distinct (id, name) pairs are found first, so a hot customer's lines are
+    reduced per task before the grouping by id.
+    """
+    pairs = lines.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull()).select(
+        "customer_id", "customer_name"
+    ).distinct()
+    return (
+        pairs.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("name_count"), F.sort_array(F.collect_list("customer_name")).alias("names"))
+        .where(F.col("name_count") > 1)
+    )
+
+
 # --------------------------------------------------------------------------- rankings
 
 
@@ -624,3 +654,11 @@ def run_customer_lookup(spark, base, customer: str | None = None):
     if customer is None:
         customer = busiest_customer(clustered).first()["customer_id"]
     return customer_lines(clustered, customer)
+
+
+def run_ship_date_anomalies(spark, base):
+    return ship_date_anomalies(clean_lines(spark, base))
+
+
+def run_customer_name_variants(spark, base):
+    return customer_name_variants(clean_lines(spark, base))

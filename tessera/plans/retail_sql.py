@@ -277,3 +277,18 @@ UNPIVOT (SELECT count(*) - count(row_id) AS row_id, count(*) - count(order_id) A
          FROM order_lines)
 ON COLUMNS(*) INTO NAME column_name VALUE null_count
 """
+
+SHIP_DATE_ANOMALIES_SQL = _with_clean(
+    """SELECT ship_mode, count(*) AS line_count,
+              count(*) FILTER (WHERE ship_date IS NULL) AS missing_ship_date,
+              count(*) FILTER (WHERE ship_date < order_date) AS shipped_before_order,
+              avg(CASE WHEN ship_date >= order_date THEN datediff('day', order_date, ship_date) END) AS avg_days_to_ship
+       FROM clean GROUP BY ship_mode"""
+)
+
+CUSTOMER_NAME_VARIANTS_SQL = _with_clean(
+    """SELECT customer_id, count(*) AS name_count, list_sort(list(customer_name)) AS names
+       FROM (SELECT DISTINCT customer_id, customer_name FROM clean
+             WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL)
+       GROUP BY customer_id HAVING count(*) > 1"""
+)

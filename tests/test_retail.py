@@ -40,6 +40,8 @@ CASES = [
     ("expanding_mean_sales", retail.run_expanding_mean_sales, retail_sql.EXPANDING_MEAN_SALES_SQL),
     ("sales_terciles", retail.run_sales_terciles, retail_sql.SALES_TERCILES_SQL),
     ("clean_order_lines", retail.run_clean_order_lines, retail_sql.CLEAN_ORDER_LINES_SQL),
+    ("ship_date_anomalies", retail.run_ship_date_anomalies, retail_sql.SHIP_DATE_ANOMALIES_SQL),
+    ("customer_name_variants", retail.run_customer_name_variants, retail_sql.CUSTOMER_NAME_VARIANTS_SQL),
 ]
 
 
