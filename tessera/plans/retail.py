@@ -458,9 +458,19 @@ _PUBLISHED: dict[tuple, str] = {}
 
 
 def _input_signature(spark, path: str) -> tuple:
-    """(file, size, modification time) of every file under ``path``; metadata only."""
-    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    return tuple(tuple(r) for r in listing.orderBy("path").collect())
+    """A fingerprint of the files under ``path``: count, total size, newest change, hash.
+
+    Computed on the executors from file metadata only (the content column is
+    never read) and returned as one row, however many files there are.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("newest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
+    ).first()
+    return tuple(row)
 
 
 def clean_lines(spark, base: str) -> DataFrame:

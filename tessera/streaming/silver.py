@@ -44,27 +44,37 @@ def read_payload_streams(spark: SparkSession, array_landing: str, map_landing: s
     return one(array_landing, ARRAY_FEED).unionByName(one(map_landing, MAP_FEED))
 
 
-def rebuild_years(spark: SparkSession, bronze: str, years: DataFrame) -> DataFrame:
-    """Silver rows of the given years, from every landing logged in ``bronze``."""
-    log = spark.read.parquet(bronze).withColumn("_year", path_segment(F.col("path"), 4).try_cast("int"))
-    log = log.join(F.broadcast(years.select(F.col("year").alias("_year"))), "_year", "left_semi")
+def rebuild_years(spark: SparkSession, bronze: str, years: list[int]) -> DataFrame:
+    """Silver rows of the given years, from every landing logged in ``bronze``.
+
+    The log is partitioned by the year in the path, so only those years'
+    files are read (partition pruning), whatever the size of the log.
+    """
+    log = spark.read.parquet(bronze).where(F.col("path_year").isin(years))
     a = log.where(F.col("feed") == ARRAY_FEED).select("path", "landed_at", "payload")
     m = log.where(F.col("feed") == MAP_FEED).select("path", "landed_at", "payload")
-    return build_silver(normalize_array_feed(a), normalize_map_feed(m)).join(
-        F.broadcast(years), "year", "left_semi"
-    )
+    return build_silver(normalize_array_feed(a), normalize_map_feed(m)).where(F.col("year").isin(years))
 
 
 def start_silver(landings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out}/bronze/batch_id={batch_id}")
+        year = F.coalesce(path_segment(F.col("path"), 4).try_cast("int"), F.lit(-1))
+        (
+            batch.withColumn("path_year", year)
+            .write.mode("overwrite")
+            .partitionBy("path_year")
+            .parquet(f"{out}/bronze/batch_id={batch_id}")
+        )
         mine = spark.read.parquet(f"{out}/bronze/batch_id={batch_id}")
         invalid_payloads(
-            mine.where(F.col("feed") == ARRAY_FEED).drop("feed"), mine.where(F.col("feed") == MAP_FEED).drop("feed")
+            mine.where(F.col("feed") == ARRAY_FEED).select("path", "landed_at", "payload"),
+            mine.where(F.col("feed") == MAP_FEED).select("path", "landed_at", "payload"),
         ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        # Years named by this batch's paths: a handful of rows, bounded by the calendar.
-        years = mine.select(path_segment(F.col("path"), 4).try_cast("int").alias("year")).where("year is not null").distinct()
+        # Years named by this batch's paths: a handful of values, bounded by the calendar.
+        years = [r[0] for r in mine.select("path_year").distinct().collect() if r[0] >= 0]
+        if not years:
+            return
         rows = rebuild_years(spark, f"{out}/bronze", years)
         (
             rows.write.mode("overwrite")
