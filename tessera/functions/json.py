@@ -38,4 +38,4 @@ def has_key(doc: Column, path: str) -> Column:
 
 def is_json_object(text: Column, doc: Column) -> Column:
     """The text parsed and its top level is an object."""
-    return doc.isNotNull() & F.ltrim(text).startswith("{")
+    return doc.isNotNull() & text.rlike(r"^\s*\{")
