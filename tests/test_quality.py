@@ -8,16 +8,16 @@ import pandas as pd
 import pytest
 
 from tessera.operators import quality
-from tessera.plans import retail_sql, table_checks
+from tessera.plans import retail_sql, table_health
 from tests.oracle import assert_same_rows
 
 
 def test_null_counts_match_sql(spark, sf001):
-    assert_same_rows(table_checks.run_null_counts(spark, sf001), sf001, retail_sql.NULL_COUNTS_SQL)
+    assert_same_rows(table_health.run_null_counts(spark, sf001), sf001, retail_sql.NULL_COUNTS_SQL)
 
 
 def test_profile_table(spark, sf001):
-    got = table_checks.run_profile_table(spark, sf001).orderBy("position").collect()
+    got = table_health.run_profile_table(spark, sf001).orderBy("position").collect()
     raw = pd.read_parquet(os.path.join(sf001, "order_lines.parquet"))
     assert [r.column_name for r in got] == list(raw.columns)
     assert {r.row_count for r in got} == {len(raw)}
@@ -39,7 +39,7 @@ def test_exact_medians_small(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_auto_clean_equals_pandas(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
-    got = table_checks.run_auto_clean_order_lines(spark, base).toPandas()
+    got = table_health.run_auto_clean_order_lines(spark, base).toPandas()
     raw = pd.read_parquet(os.path.join(base, "order_lines.parquet")).drop_duplicates()
     numeric = ["row_id", "sales", "quantity", "discount", "profit"]
     for c in numeric:
@@ -55,7 +55,7 @@ def test_auto_clean_equals_pandas(spark, data_dir, folder):
 
 
 def test_approx_medians_within_rank_bound(spark, sf001):
-    got = {r.column_name: r.fill_value for r in table_checks.run_approx_impute_medians(spark, sf001).collect()}
+    got = {r.column_name: r.fill_value for r in table_health.run_approx_impute_medians(spark, sf001).collect()}
     raw = pd.read_parquet(os.path.join(sf001, "order_lines.parquet")).drop_duplicates()
     for c, v in got.items():
         vals = np.sort(raw[c].dropna().astype("float64").values)
