@@ -171,3 +171,10 @@ WHERE p_retailprice > (SELECT avg(p_retailprice) FROM part)
 HIGH_PRICED_PRODUCTS_SQL = """
 SELECT p_partkey AS product_id, p_name AS product_name, p_retailprice AS price FROM part WHERE p_retailprice > 100
 """
+
+STAFF_REJECTED_BATCHES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM staff_changes)
+SELECT batch_id, list_sort(list(DISTINCT coalesce(lower(trim(op)), '<null>'))) AS bad_ops
+FROM c WHERE coalesce(lower(trim(op)), '') NOT IN ('insert', 'update', 'delete')
+GROUP BY batch_id
+"""

@@ -292,3 +292,23 @@ CUSTOMER_NAME_VARIANTS_SQL = _with_clean(
              WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL)
        GROUP BY customer_id HAVING count(*) > 1"""
 )
+
+AUTO_CLEAN_ORDER_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+m AS (SELECT median(row_id) AS row_id, median(sales) AS sales, median(quantity) AS quantity,
+             median(discount) AS discount, median(profit) AS profit FROM d)
+SELECT coalesce(CAST(d.row_id AS DOUBLE), m.row_id) AS row_id,
+       coalesce(order_id, 'Unknown') AS order_id, order_date, ship_date,
+       coalesce(ship_mode, 'Unknown') AS ship_mode, coalesce(customer_id, 'Unknown') AS customer_id,
+       coalesce(customer_name, 'Unknown') AS customer_name, coalesce(segment, 'Unknown') AS segment,
+       coalesce(country, 'Unknown') AS country, coalesce(city, 'Unknown') AS city,
+       coalesce(state, 'Unknown') AS state, coalesce(postal_code, 'Unknown') AS postal_code,
+       coalesce(region, 'Unknown') AS region, coalesce(product_id, 'Unknown') AS product_id,
+       coalesce(category, 'Unknown') AS category, coalesce(sub_category, 'Unknown') AS sub_category,
+       coalesce(product_name, 'Unknown') AS product_name,
+       coalesce(CAST(d.sales AS DOUBLE), m.sales) AS sales,
+       coalesce(CAST(d.quantity AS DOUBLE), m.quantity) AS quantity,
+       coalesce(CAST(d.discount AS DOUBLE), m.discount) AS discount,
+       coalesce(CAST(d.profit AS DOUBLE), m.profit) AS profit
+FROM d, m
+"""

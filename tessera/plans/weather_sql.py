@@ -130,3 +130,8 @@ SELECT 'map_feed', path, landed_at FROM lm
 WHERE NOT (json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
            AND json_exists(payload::JSON, '$.properties.parameter'))
 """
+
+MISSING_CITY_YEARS_SQL = SILVER_SQL_BODY + """
+, per AS (SELECT city, year, bool_or(in_array) AS a, bool_or(in_map) AS m FROM silver GROUP BY city, year)
+SELECT city, year, CASE WHEN NOT a THEN 'array_feed' ELSE 'map_feed' END AS missing_feed FROM per WHERE NOT (a AND m)
+"""
