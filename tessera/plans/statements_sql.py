@@ -49,3 +49,27 @@ FROM stmt GROUP BY file
 WORKBOOK_CELLS_SQL = """
 SELECT DISTINCT ON (file, sheet, "row", col) file, sheet, sheet_index, "row", col, value FROM sheet_cells
 """
+
+PROJECT_REVENUE_MATRIX_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (file, sheet, "row", col) * FROM sheet_cells),
+projects AS (
+  SELECT file AS template_file, regexp_extract(file, '^template_(.+)\.xlsx$', 1) AS grp, "row", value AS project,
+         lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS key
+  FROM c WHERE regexp_full_match(file, 'template_(.+)\.xlsx') AND sheet_index = 0 AND col = 1 AND "row" >= 20
+    AND trim(regexp_replace(value, '\s', ' ', 'g')) <> ''),
+months AS (
+  SELECT DISTINCT file, regexp_extract(file, '^projects_(.+)_(\d{4}-\d{2})\.xlsx$', 1) AS grp,
+         regexp_extract(file, '^projects_(.+)_(\d{4}-\d{2})\.xlsx$', 2) AS month
+  FROM c WHERE regexp_full_match(file, 'projects_(.+)_(\d{4}-\d{2})\.xlsx')),
+firsts AS (SELECT * FROM c WHERE regexp_full_match(file, 'projects_(.+)_(\d{4}-\d{2})\.xlsx') AND sheet_index = 0),
+headers AS (
+  SELECT file, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS key, max(col) AS col
+  FROM firsts WHERE "row" = 2 AND col >= 3 GROUP BY 1, 2),
+revenue_row AS (SELECT file, min("row") AS "row" FROM firsts WHERE col = 1 AND contains(lower(value), 'revenue') GROUP BY file),
+vals AS (SELECT f.file, f.col, f.value AS cell FROM firsts f JOIN revenue_row r ON f.file = r.file AND f."row" = r."row"),
+matched AS (SELECT h.file, h.key, v.cell FROM headers h JOIN vals v ON h.file = v.file AND h.col = v.col)
+SELECT p.template_file, p."row", p.project, m.month,
+       TRY_CAST(regexp_replace(replace(replace(x.cell, '£', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) AS revenue
+FROM projects p JOIN months m ON p.grp = m.grp
+LEFT JOIN matched x ON x.file = m.file AND x.key = p.key
+"""

@@ -4,7 +4,10 @@ Payloads are converted with ``json_transform`` into lists and maps of text,
 indexed by position and cast per element, the same rules the Spark jobs use.
 """
 
-from tessera.plans.weather import ARRAY_MEASURES, ARRAY_TIMES, MAP_MEASURES
+from tessera.plans.weather import ARRAY_MEASURES, ARRAY_TIMES, MAP_MEASURES, REQUEST_MEASURES
+
+REQUEST_MEASURES_ARRAY = REQUEST_MEASURES["array_feed"]
+REQUEST_MEASURES_MAP = REQUEST_MEASURES["map_feed"]
 
 _ARRAY_NAMES = ["time"] + list(ARRAY_MEASURES) + ARRAY_TIMES
 _ARRAY_SHAPE = (
@@ -135,3 +138,60 @@ MISSING_CITY_YEARS_SQL = SILVER_SQL_BODY + """
 , per AS (SELECT city, year, bool_or(in_array) AS a, bool_or(in_map) AS m FROM silver GROUP BY city, year)
 SELECT city, year, CASE WHEN NOT a THEN 'array_feed' ELSE 'map_feed' END AS missing_feed FROM per WHERE NOT (a AND m)
 """
+
+_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE', 'INTEGER', 'UINTEGER', 'HUGEINT')"
+
+_LANDED = """
+la AS (SELECT path, arg_max(payload, landed_at) AS payload FROM array_feed GROUP BY path),
+lm AS (SELECT path, arg_max(payload, landed_at) AS payload FROM map_feed GROUP BY path),
+landed AS (
+  SELECT split_part(path, '/', 3) AS city, TRY_CAST(split_part(path, '/', 4) AS INTEGER) AS year, 'array_feed' AS feed
+  FROM la WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' AND json_exists(payload::JSON, '$.daily')
+  UNION
+  SELECT split_part(path, '/', 3), TRY_CAST(split_part(path, '/', 4) AS INTEGER), 'map_feed'
+  FROM lm WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+    AND json_exists(payload::JSON, '$.properties.parameter')),
+first_place AS (
+  SELECT * FROM places
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY cached_at, latitude, longitude) = 1)
+"""
+
+BACKFILL_MANIFEST_SQL = f"""
+WITH {_LANDED},
+grid AS (
+  SELECT p.name AS city, CAST(y.year AS INTEGER) AS year, f.feed, p.latitude, p.longitude
+  FROM first_place p, (SELECT unnest(range(2016, 2025)) AS year) y,
+       (SELECT unnest(['array_feed', 'map_feed']) AS feed) f)
+SELECT g.city, g.year, g.feed, g.latitude, g.longitude,
+       CASE WHEN g.feed = 'array_feed' THEN strftime(make_date(g.year, 1, 1), '%Y-%m-%d')
+            ELSE strftime(make_date(g.year, 1, 1), '%Y%m%d') END AS start_date,
+       CASE WHEN g.feed = 'array_feed' THEN strftime(make_date(g.year, 12, 31), '%Y-%m-%d')
+            ELSE strftime(make_date(g.year, 12, 31), '%Y%m%d') END AS end_date,
+       CASE WHEN g.feed = 'array_feed' THEN '{REQUEST_MEASURES_ARRAY}' ELSE '{REQUEST_MEASURES_MAP}' END AS measures
+FROM grid g ANTI JOIN landed l ON g.city = l.city AND g.year = l.year AND g.feed = l.feed
+"""
+
+EXTEND_PLACE_CACHE_SQL = f"""
+WITH {_LANDED},
+seen AS (
+  SELECT split_part(path, '/', 3) AS name, landed_at,
+         CAST(json_extract(payload::JSON, '$.latitude') AS DOUBLE) AS latitude,
+         CAST(json_extract(payload::JSON, '$.longitude') AS DOUBLE) AS longitude,
+         CASE WHEN json_type(payload::JSON, '$.elevation') IN {_NUMBER}
+              THEN CAST(json_extract(payload::JSON, '$.elevation') AS DOUBLE) END AS elevation
+  FROM (SELECT path, arg_max(payload, landed_at) AS payload, max(landed_at) AS landed_at FROM array_feed GROUP BY path)
+  WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+    AND json_type(payload::JSON, '$.latitude') IN {_NUMBER} AND json_type(payload::JSON, '$.longitude') IN {_NUMBER}),
+incoming AS (
+  SELECT name, latitude, longitude, elevation, landed_at AS cached_at FROM seen
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY landed_at, latitude, longitude) = 1)
+SELECT name, latitude, longitude, elevation, cached_at FROM first_place
+UNION ALL
+SELECT * FROM incoming WHERE name NOT IN (SELECT name FROM first_place)
+"""
+
+BUILD_GOLD_SQL = SILVER_SQL_BODY + """
+SELECT 'city_year_summary' AS table_name, count(DISTINCT (city, year)) AS row_count FROM silver
+UNION ALL
+SELECT 'city_month_summary', count(DISTINCT (city, year, month)) FROM silver
+"""

@@ -22,3 +22,18 @@ CASES = [
 def test_matches_sql(spark, data_dir, folder, name, job, sql):
     base = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, base), base, sql)
+
+
+MORE = [
+    ("backfill_manifest", weather.run_backfill_manifest, weather_sql.BACKFILL_MANIFEST_SQL),
+    ("extend_place_cache", weather.run_extend_place_cache, weather_sql.EXTEND_PLACE_CACHE_SQL),
+    ("build_gold", weather.run_build_gold, weather_sql.BUILD_GOLD_SQL),
+    ("project_revenue_matrix", statements.run_project_revenue_matrix, statements_sql.PROJECT_REVENUE_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_matches_sql(spark, data_dir, folder, name, job, sql):
+    base = os.path.join(data_dir, folder)
+    assert assert_same_rows(job(spark, base), base, sql) > 0
