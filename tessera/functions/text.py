@@ -60,7 +60,8 @@ def first_decimal(s: Column, thousands: bool = True) -> Column:
 def quantity_sold(s: Column) -> Column:
     """First number, times 1000 when 'k' or 'K' directly follows it, truncated to int."""
     number = F.nullif(F.regexp_extract(s, r"(\d+(?:\.\d+)?)", 1), F.lit("")).try_cast("decimal(38,10)")
-    thousands = F.regexp_extract(s, r"\d+(?:\.\d+)?([kK])", 1) != ""
+    # 'k' must follow the first number itself, not a later one.
+    thousands = F.regexp_extract(s, r"^[^0-9]*\d+(?:\.\d+)?([kK])", 1) != ""
     scaled = F.when(thousands, number * F.lit(1000)).otherwise(number)
     return F.floor(scaled).try_cast("int")
 
