@@ -29,6 +29,7 @@ from tessera.functions.text import (
     rating_from_word,
 )
 from tessera.functions.json import json_type
+from tessera.sources.sinks import CSV_READ, CSV_WRITE
 from tessera.sources.tables import read_table
 
 CATALOG_COLUMNS = [
@@ -126,10 +127,10 @@ def publish_catalog(
     """
     raw_records_json(pages).write.mode("overwrite").json(f"{out}/records")
     catalog = clean_catalog(pages, ingestion_time, base)
-    catalog.write.mode("overwrite").option("header", True).csv(f"{out}/catalog")
+    catalog.write.mode("overwrite").options(**CSV_WRITE).csv(f"{out}/catalog")
     rejected_pages(pages).write.mode("overwrite").parquet(f"{out}/rejected")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in catalog.schema.fields)
-    return pages.sparkSession.read.schema(schema).option("header", True).csv(f"{out}/catalog")
+    return pages.sparkSession.read.schema(schema).options(**CSV_READ).csv(f"{out}/catalog")
 
 
 # --------------------------------------------------------------------------- dashboard figures

@@ -21,6 +21,7 @@ from tessera.functions.text import (
     quantity_sold,
     strip_rank_prefix,
 )
+from tessera.sources.sinks import CSV_READ, CSV_WRITE
 from tessera.sources.tables import read_table
 
 OUTPUT_COLUMNS = [
@@ -68,7 +69,7 @@ def publish_listings(rows: DataFrame, path: str, single_file: bool = False) -> t
     out = consolidate_listings(observed).observe(done, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_WRITE).csv(path)
     n_in, n_out = loaded.get["rows"], done.get["rows"]
     spark = rows.sparkSession
     counts = spark.createDataFrame(
@@ -78,7 +79,7 @@ def publish_listings(rows: DataFrame, path: str, single_file: bool = False) -> t
     )
     schema = "category_name string, product_title string, rank int, rank_category string, price_usd float, " \
              "qty_sold int, pct_discount float, color_count int"
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path), counts
+    return spark.read.schema(schema).options(**CSV_READ).csv(path), counts
 
 
 def listing_stage_counts(rows: DataFrame) -> DataFrame:

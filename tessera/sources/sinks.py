@@ -10,13 +10,23 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+# CSV written with a header, text kept exactly (Spark's writer trims leading and
+# trailing spaces unless told not to), quotes escaped by doubling.
+CSV_WRITE = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Matching read options: header, quoted fields may span lines.
+CSV_READ = {"header": True, "escape": '"', "multiLine": True}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with header CSV; ``single_file`` uses one writer task (small outputs only)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def write_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -33,7 +43,7 @@ def write_like_source(df: DataFrame, path: str, fmt: str) -> str:
     fmt = fmt.lower()
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     elif fmt in ("json", "parquet"):
         writer.format(fmt).save(path)
     else:

@@ -126,3 +126,14 @@ def test_csv_folder_with_differing_headers(spark, sf001, tmp_out):
 def test_csv_folder_without_files_fails(spark, tmp_out):
     with pytest.raises(Exception):
         read_csv_folder(spark, tmp_out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_dir, folder):
+    from tessera.plans import listings_sql
+    from tests.oracle import assert_same_rows
+
+    base = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(f"{base}/listing_rows.parquet")
+    assert assert_same_rows(L.consolidate_listings(rows), base, listings_sql.CONSOLIDATE_LISTINGS_SQL) > 0
+    assert_same_rows(L.listing_stage_counts(rows), base, listings_sql.LISTING_STAGE_COUNTS_SQL)
