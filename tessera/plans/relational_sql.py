@@ -178,3 +178,46 @@ SELECT batch_id, list_sort(list(DISTINCT coalesce(lower(trim(op)), '<null>'))) A
 FROM c WHERE coalesce(lower(trim(op)), '') NOT IN ('insert', 'update', 'delete')
 GROUP BY batch_id
 """
+
+APPLY_STAFF_CHANGES_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM staff_changes),
+c AS (SELECT change_id, batch_id, lower(trim(op)) AS op, employee_id, first_name, last_name, email, department,
+             manager_id, changed_at FROM raw),
+bad AS (SELECT DISTINCT batch_id FROM c WHERE op IS NULL OR op NOT IN ('insert', 'update', 'delete')),
+acc AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.batch_id = c.batch_id)),
+ins AS (
+  SELECT (SELECT max(employee_id) FROM staff) + row_number() OVER (ORDER BY batch_id, changed_at, change_id)
+           AS employee_id,
+         first_name, last_name, email, department, manager_id,
+         struct_pack(b := batch_id, t := changed_at, c := change_id) AS s
+  FROM acc WHERE op = 'insert'),
+starts AS (
+  SELECT employee_id, first_name, last_name, email, department, manager_id,
+         CAST(NULL AS STRUCT(b BIGINT, t TIMESTAMP, c BIGINT)) AS s
+  FROM staff
+  UNION ALL SELECT * FROM ins),
+edits AS (
+  SELECT a.employee_id, a.op, a.first_name, a.last_name, a.email, a.department, a.manager_id,
+         struct_pack(b := a.batch_id, t := a.changed_at, c := a.change_id) AS k
+  FROM acc a JOIN starts st ON a.employee_id = st.employee_id
+  WHERE a.op IN ('update', 'delete')
+    AND (st.s IS NULL OR struct_pack(b := a.batch_id, t := a.changed_at, c := a.change_id) > st.s)),
+first_del AS (SELECT employee_id, min(k) AS d FROM edits WHERE op = 'delete' GROUP BY employee_id),
+live AS (
+  SELECT e.* FROM edits e LEFT JOIN first_del f ON e.employee_id = f.employee_id
+  WHERE e.op = 'update' AND (f.d IS NULL OR e.k < f.d)),
+latest AS (
+  SELECT employee_id,
+         arg_max(first_name, k) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+         arg_max(last_name, k) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+         arg_max(email, k) FILTER (WHERE email IS NOT NULL) AS email,
+         arg_max(department, k) FILTER (WHERE department IS NOT NULL) AS department,
+         arg_max(manager_id, k) FILTER (WHERE manager_id IS NOT NULL) AS manager_id
+  FROM live GROUP BY employee_id)
+SELECT s.employee_id,
+       coalesce(l.first_name, s.first_name) AS first_name, coalesce(l.last_name, s.last_name) AS last_name,
+       coalesce(l.email, s.email) AS email, coalesce(l.department, s.department) AS department,
+       coalesce(l.manager_id, s.manager_id) AS manager_id
+FROM starts s LEFT JOIN latest l ON s.employee_id = l.employee_id
+WHERE NOT EXISTS (SELECT 1 FROM first_del f WHERE f.employee_id = s.employee_id)
+"""

@@ -312,3 +312,13 @@ SELECT coalesce(CAST(d.row_id AS DOUBLE), m.row_id) AS row_id,
        coalesce(CAST(d.profit AS DOUBLE), m.profit) AS profit
 FROM d, m
 """
+
+PROFILE_TABLE_SQL = """
+WITH d AS (SELECT row_number() OVER () AS position, column_name, column_type FROM (DESCRIBE order_lines))
+SELECT CAST(position AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' ELSE lower(column_type) END AS column_type,
+       (SELECT count(*) FROM order_lines) AS row_count,
+       CAST(count(*) OVER () AS INTEGER) AS column_count
+FROM d
+"""

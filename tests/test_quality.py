@@ -63,3 +63,7 @@ def test_approx_medians_within_rank_bound(spark, sf001):
         lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
         assert v in set(vals) or math.isclose(v, float(np.median(vals)))
         assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n, c
+
+
+def test_profile_table_matches_sql(spark, sf001):
+    assert assert_same_rows(table_health.run_profile_table(spark, sf001), sf001, retail_sql.PROFILE_TABLE_SQL) == 21

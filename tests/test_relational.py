@@ -102,3 +102,9 @@ def test_apply_staff_changes_equals_replay(spark, data_dir, folder):
         a = [float(x) if isinstance(x, (int, float)) else x for x in a]
         b = [float(x) if isinstance(x, (int, float)) else x for x in b]
         assert a == b, c
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_apply_staff_changes_matches_sql(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    assert assert_same_rows(ST.run_apply_staff_changes(spark, base), base, S.APPLY_STAFF_CHANGES_SQL) > 0
