@@ -21,6 +21,7 @@ from tessera.functions.text import (
     quantity_sold,
     strip_rank_prefix,
 )
+from tessera.operators.tables import ensure_columns
 from tessera.sources.sinks import CSV_READ, CSV_WRITE
 from tessera.sources.tables import read_table
 
@@ -33,15 +34,9 @@ TEXT_FIELDS = [
 ]
 
 
-def ensure_columns(df: DataFrame, names: list[str], type_name: str = "string") -> DataFrame:
-    """Add each absent column as a typed NULL; existing columns are left as they are."""
-    missing = [c for c in names if c not in df.columns]
-    return df.withColumns({c: F.lit(None).cast(type_name) for c in missing}) if missing else df
-
-
 def parse_listings(rows: DataFrame) -> DataFrame:
     """One typed output row per listing row (no deduplication)."""
-    r = ensure_columns(rows, TEXT_FIELDS)
+    r = ensure_columns(rows, {c: "string" for c in TEXT_FIELDS})
     return r.select(
         category_from_filename(F.col("source_file")).alias("category_name"),
         F.coalesce("goods_title_link__jump", "goods_title_link").alias("product_title"),

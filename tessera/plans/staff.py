@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import with_prefix_totals
+from tessera.operators.quality import duplicate_count
 from tessera.sources.tables import read_table
 
 FIELDS = ["first_name", "last_name", "email", "department", "manager_id"]
@@ -85,15 +86,6 @@ def staff_constraint_violations(staff: DataFrame) -> DataFrame:
     return stacked.unionByName(dup).unionByName(orphan)
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each group of identical rows, and the row count."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
-    )
-
-
 def normalized_changes(changes: DataFrame) -> DataFrame:
     """Identical rows once, op trimmed and lower-cased."""
     return changes.dropDuplicates().withColumn("op", F.lower(F.trim(F.col("op"))))
