@@ -50,4 +50,9 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The configured shuffle partition count, or the default parallelism when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return max(spark.sparkContext.defaultParallelism, 1)

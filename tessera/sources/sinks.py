@@ -90,6 +90,8 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None
     Each file then covers a narrow key range, so Parquet min/max statistics let
     a filter on the keys skip most files and row groups.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from tessera.session import shuffle_partitions
+
+    n = files or shuffle_partitions(df.sparkSession)
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
