@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,9 +200,16 @@ def publish_auto_clean(df: DataFrame, path: str, fmt: str = "parquet", exact: bo
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"gaps_{i}") for i, c in enumerate(fillable)],
     )
-    medians = exact_medians(deduped) if exact else approx_medians(deduped)
-    cleaned = impute_missing(deduped, medians)
-    cleaned.write.mode("overwrite").format(fmt).save(path)
+    # The deduplicated rows feed both the medians and the write: keep them
+    # (memory, spilling to disk) for the length of the job instead of
+    # deduplicating twice. Lost blocks are recomputed from the lineage.
+    deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        medians = exact_medians(deduped) if exact else approx_medians(deduped)
+        cleaned = impute_missing(deduped, medians)
+        cleaned.write.mode("overwrite").format(fmt).save(path)
+    finally:
+        deduped.unpersist()
     seen = stats.get
     report = {
         "rows_removed": rows_in.get["rows"] - seen["rows"],
