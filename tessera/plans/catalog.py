@@ -69,14 +69,21 @@ def dated_pages(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Dated files that are not valid JSON ('invalid_json') or not an array ('not_array')."""
-    d = dated_pages(pages)
+    return _rejects_of(dated_pages(pages))
+
+
+def _rejects_of(d: DataFrame) -> DataFrame:
     reason = F.when(F.col("doc").isNull(), "invalid_json").when(F.col("records").isNull(), "not_array")
     return d.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of every readable page, with its position in the file."""
-    d = dated_pages(pages).where(F.col("records").isNotNull())
+    return _records_of(dated_pages(pages))
+
+
+def _records_of(dated: DataFrame) -> DataFrame:
+    d = dated.where(F.col("records").isNotNull())
     return d.select(
         "path", "landed_at", "source_date", "page_number", F.posexplode("records").alias("position", "record")
     )
@@ -125,10 +132,16 @@ def publish_catalog(
 
     Returns the catalog read back from its CSV folder, typed.
     """
-    raw_records_json(pages).write.mode("overwrite").json(f"{out}/records")
-    catalog = clean_catalog(pages, ingestion_time, base)
+    # Each output re-reads the pages: measured, keeping the parsed pages in
+    # memory did not pay for itself (parsing is cheaper than caching it).
+    dated = dated_pages(pages)
+    records = _records_of(dated)
+    records.select(
+        "path", "source_date", "page_number", "position", F.to_json("record").alias("record")
+    ).write.mode("overwrite").json(f"{out}/records")
+    catalog = parse_records(records, ingestion_time, base).select(*CATALOG_COLUMNS)
     catalog.write.mode("overwrite").options(**CSV_WRITE).csv(f"{out}/catalog")
-    rejected_pages(pages).write.mode("overwrite").parquet(f"{out}/rejected")
+    _rejects_of(dated).write.mode("overwrite").parquet(f"{out}/rejected")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in catalog.schema.fields)
     return pages.sparkSession.read.schema(schema).options(**CSV_READ).csv(f"{out}/catalog")
 
