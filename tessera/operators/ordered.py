@@ -34,6 +34,7 @@ def with_prefix_totals(
     order: list[Column],
     measures: list[str] = (),
     num_ranges: int | None = None,
+    maxes: list[str] = (),
 ) -> DataFrame:
     """Add ``position`` (1-based row number in ``order``) and running totals.
 
@@ -41,13 +42,17 @@ def with_prefix_totals(
     each name ``m`` in ``measures`` two columns are added: ``m_running_sum``, the
     sum of the non-null values of this and every earlier row (null while all of
     them are null), and ``m_running_count``, the number of those non-null
-    values. ``total_rows`` holds the row count of the whole input.
+    values. ``total_rows`` holds the row count of the whole input. For each
+    name in ``maxes``, ``m_prior_max`` is the largest non-null value among the
+    rows strictly before this one (null when there is none).
     """
     ranged = _stamp_ranges(df, order, num_ranges)
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     for m in measures:
         aggs += [F.sum(m).alias(f"_s_{m}"), F.count(m).alias(f"_c_{m}")]
+    for m in maxes:
+        aggs += [F.max(m).alias(f"_m_{m}")]
     per_range = ranged.groupBy(PART).agg(*aggs)
 
     before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +67,8 @@ def with_prefix_totals(
             F.sum(f"_s_{m}").over(before).alias(f"_s_before_{m}"),
             F.coalesce(F.sum(f"_c_{m}").over(before), F.lit(0)).alias(f"_c_before_{m}"),
         ]
+    for m in maxes:
+        offset_cols += [F.max(f"_m_{m}").over(before).alias(f"_m_before_{m}")]
     # One row per range: its size is bounded by the number of ranges.
     offsets = F.broadcast(per_range.select(*offset_cols))
 
@@ -79,7 +86,12 @@ def with_prefix_totals(
                 F.coalesce(prior, F.lit(0)) + F.coalesce(local_sum, F.lit(0))
             ),
         ).withColumn(f"{m}_running_count", F.col(f"_c_before_{m}") + F.count(m).over(running))
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    for m in maxes:
+        # greatest() skips nulls: null only when no earlier row has a value.
+        out = out.withColumn(f"{m}_prior_max", F.greatest(F.col(f"_m_before_{m}"), F.max(m).over(earlier)))
     drop = [PART, "_n_before"] + [c for m in measures for c in (f"_s_before_{m}", f"_c_before_{m}")]
+    drop += [f"_m_before_{m}" for m in maxes]
     return out.drop(*drop)
 
 

@@ -269,6 +269,20 @@ def customer_name_variants(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_arriving_lines(raw: DataFrame, min_lag_days: int = 30) -> DataFrame:
+    """Lines that arrived (by row_id) after a line whose order date is more than ``min_lag_days`` later.
+
+    The latest order date among all earlier arrivals comes from a distributed
+    prefix maximum in row_id order; the lag sizes a streaming watermark.
+    """
+    out = with_prefix_totals(raw.select("row_id", "order_id", "order_date"), [F.asc("row_id")], maxes=["order_date"])
+    lag = F.datediff("order_date_prior_max", "order_date")
+    return out.where(lag > min_lag_days).select(
+        "row_id", "order_id", "order_date",
+        F.col("order_date_prior_max").alias("latest_earlier_order_date"), lag.cast("int").alias("lag_days"),
+    )
+
+
 # --------------------------------------------------------------------------- rankings
 
 
@@ -672,3 +686,7 @@ def run_ship_date_anomalies(spark, base):
 
 def run_customer_name_variants(spark, base):
     return customer_name_variants(clean_lines(spark, base))
+
+
+def run_late_arriving_lines(spark, base):
+    return late_arriving_lines(raw_order_lines(spark, base))

@@ -322,3 +322,13 @@ SELECT CAST(position AS INTEGER) AS position, column_name,
        CAST(count(*) OVER () AS INTEGER) AS column_count
 FROM d
 """
+
+LATE_ARRIVING_LINES_SQL = """
+SELECT row_id, order_id, order_date, latest_earlier_order_date,
+       CAST(datediff('day', order_date, latest_earlier_order_date) AS INTEGER) AS lag_days
+FROM (SELECT row_id, order_id, order_date,
+             max(order_date) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS latest_earlier_order_date
+      FROM order_lines)
+WHERE datediff('day', order_date, latest_earlier_order_date) > 30
+"""

@@ -63,3 +63,12 @@ def test_repeat_per_partner(spark):
     df = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("d", 2), ("e", None)], "p string, d int")
     got = sorted(r.p for r in repeat_per_partner(df, "d").collect())
     assert got == ["a", "a", "b", "b", "c", "c"]
+
+
+def test_prior_max_equals_plain_window(spark):
+    df = spark.createDataFrame(_rows(), "id long, day int, amount double").repartition(5)
+    got = with_prefix_totals(df, [F.asc("id")], maxes=["day", "amount"], num_ranges=4)
+    w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("id", F.max("day").over(w).alias("day_prior_max"), F.max("amount").over(w).alias("amount_prior_max"))
+    a = got.select("id", "day_prior_max", "amount_prior_max")
+    assert a.exceptAll(want).count() == 0 and want.exceptAll(a).count() == 0

@@ -42,6 +42,7 @@ CASES = [
     ("clean_order_lines", retail.run_clean_order_lines, retail_sql.CLEAN_ORDER_LINES_SQL),
     ("ship_date_anomalies", retail.run_ship_date_anomalies, retail_sql.SHIP_DATE_ANOMALIES_SQL),
     ("customer_name_variants", retail.run_customer_name_variants, retail_sql.CUSTOMER_NAME_VARIANTS_SQL),
+    ("late_arriving_lines", retail.run_late_arriving_lines, retail_sql.LATE_ARRIVING_LINES_SQL),
 ]
 
 
