@@ -315,6 +315,26 @@ def build_gold(spark: SparkSession, silver_path: str, out: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+# The map feed's documented fill value for a missing measurement.
+FILL_VALUE = -999.0
+
+
+def fill_value_counts(silver: DataFrame, fill: float = FILL_VALUE) -> DataFrame:
+    """Per city, year and measure, how many silver values equal the fill value.
+
+    The measures are unpivoted in one projection (no shuffle) and only the
+    matching cells are grouped.
+    """
+    measures = [c for c, t in silver.dtypes if t == "double"]
+    cells = silver.select(
+        "city", "year",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("_c"),
+    ).select("city", "year", "_c.*")
+    return cells.where(F.col("value") == fill).groupBy("city", "year", "measure").agg(
+        F.count(F.lit(1)).alias("fill_count")
+    )
+
+
 # --------------------------------------------------------------------------- back-fill and place cache
 
 
@@ -450,3 +470,7 @@ def run_missing_city_years(spark, base):
     """City-years present in one feed only, with the feed that lacks them."""
     a, m = _feeds(spark, base)
     return missing_city_years(normalize_array_feed(a), normalize_map_feed(m))
+
+
+def run_fill_value_counts(spark, base):
+    return fill_value_counts(silver_from(spark, base))

@@ -195,3 +195,9 @@ SELECT 'city_year_summary' AS table_name, count(DISTINCT (city, year)) AS row_co
 UNION ALL
 SELECT 'city_month_summary', count(DISTINCT (city, year, month)) FROM silver
 """
+
+FILL_VALUE_COUNTS_SQL = SILVER_SQL_BODY + """
+, silver_cells AS (UNPIVOT (SELECT city, year, temperature_mean, temperature_max, temperature_min, precipitation, relative_humidity, cloud_cover, shortwave_radiation, apparent_temperature, pressure_msl, wind_speed_mean, wind_speed_max, wind_gusts_max, wind_direction, weather_code, rain_sum, snowfall_sum, precipitation_hours, sunshine_duration, daylight_duration, dew_point_temperature, surface_pressure, surface_temperature FROM silver)
+            ON temperature_mean, temperature_max, temperature_min, precipitation, relative_humidity, cloud_cover, shortwave_radiation, apparent_temperature, pressure_msl, wind_speed_mean, wind_speed_max, wind_gusts_max, wind_direction, weather_code, rain_sum, snowfall_sum, precipitation_hours, sunshine_duration, daylight_duration, dew_point_temperature, surface_pressure, surface_temperature INTO NAME measure VALUE value)
+SELECT city, year, measure, count(*) AS fill_count FROM silver_cells WHERE value = -999.0 GROUP BY city, year, measure
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("city_month_summary", W.run_city_month_summary, S.CITY_MONTH_SUMMARY_SQL),
     ("city_year_temperature", W.run_city_year_temperature, S.CITY_YEAR_TEMPERATURE_SQL),
     ("invalid_payloads", W.run_invalid_payloads, S.INVALID_PAYLOADS_SQL),
+    ("fill_value_counts", W.run_fill_value_counts, S.FILL_VALUE_COUNTS_SQL),
 ]
 
 
