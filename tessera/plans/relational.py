@@ -340,3 +340,23 @@ def reservation_cost(reservations: DataFrame, rooms: DataFrame, tickets: DataFra
         F.lit(ticket_type).alias("ticket_type"),
         F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost"),
     )
+
+
+def reservation_cost_by_type(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Total reservation cost for every ticket type in ``tickets`` (0 when none).
+
+    Same charging rule as :func:`reservation_cost`, for all types in one pass.
+    """
+    per_type = rooms.groupBy("room_type").agg(
+        F.sum(F.col("base_price").cast("decimal(18,2)")).alias("_prices"), F.count(F.lit(1)).alias("_rooms")
+    )
+    priced = tickets.select("ticket_type", F.col("ticket_price").cast("decimal(18,2)").alias("_ticket"))
+    costs = (
+        reservations.join(priced, "ticket_type")
+        .join(per_type, "room_type")
+        .groupBy("ticket_type")
+        .agg(F.sum(F.col("stay_duration") * F.col("_prices") + F.col("_rooms") * F.col("_ticket")).alias("_t"))
+    )
+    return priced.select("ticket_type").distinct().join(costs, "ticket_type", "left").select(
+        "ticket_type", F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost")
+    )
