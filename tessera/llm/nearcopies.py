@@ -7,13 +7,14 @@ every band of set sizes, and ``m`` is larger than the bound, so the sketches of
 two similar texts have equal cells. A join on cells therefore finds every similar
 pair; the sets themselves then decide.
 
-Some equal cells say little: those that are empty, and those that very many
-texts share, as they hold a common passage only. ``m`` leaves room for a number
-of these. A text with no more of them than that ignores them, since a similar
-text must share another cell too. What remains are large groups of near copies.
-They are tied together through one text of each group; only texts that are still
-apart after that are compared one by one. So no link between different
-components is missed, and no group is written out as all its pairs.
+A cell that exactly two texts share names a pair to compare. Empty cells and
+cells that more texts share, such as those that hold a common passage only, are
+set aside at first. ``m`` leaves room for a number of them: a text with no more
+than that ignores them for good, since a similar text must share another cell
+with it too. What remains are groups of near copies. They are tied together
+through one text of each group; only texts that are still apart after that are
+compared one by one. So no link between different components is missed, and no
+group is written out as all its pairs.
 """
 
 from __future__ import annotations
@@ -30,16 +31,14 @@ from tessera.llm.components import connected_components, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
 from tessera.sources.tables import read_table
 
-#: A cell that more texts share counts as common.
-COMMON = 12
 #: Times that a group of near copies is tied to one of its texts, each time another.
-LEADERS = 3
+LEADERS = 2
 #: Bits of the filters that spare rows from a shuffle; a power of two.
 FILTER_BITS = 1 << 26
 
 
 class Bands:
-    """Bands of set sizes, and for each the number of cells and how many of them may say little."""
+    """Bands of set sizes, and for each the number of cells and how many of them may be set aside."""
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
@@ -181,14 +180,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     full = cells.where("n > 2").select("key")
     members = _cells_of(texts, width, percent, _filter_of(full, F.col("key"))).join(full, "key").distinct()
     members = written(spark, members, "cell-members")
-    counts = members.groupBy("key").count()
-    few = members.join(counts.where(f"count <= {COMMON}"), "key").groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-    few = few.select(F.posexplode("nodes").alias("at", "a"), "nodes").select("a", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(COMMON))).alias("b"))
-    common = members.join(counts.where(f"count > {COMMON}"), "key")
+    counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
+    common = members.join(counts.where("n > 2").select("key"), "key")
     heavy = common.groupBy("node", "band").agg(F.count("*").alias("n"), F.first("spare").alias("allowed")).where("n > allowed")
     common = written(spark, common.join(heavy.select("node", "band"), ["node", "band"]).select("key", "node"), "common-cells")
 
-    pairs = cells.where("n = 2").select("a", "b").union(few)
+    pairs = cells.where("n = 2").select("a", "b").union(counts.where("n = 2").select("a", "b"))
     for k in range(LEADERS):
         leader = common.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.lit(k))).alias("a"))
         tied = common.join(leader, "key").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
