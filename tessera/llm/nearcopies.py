@@ -9,12 +9,14 @@ pair; the sets themselves then decide.
 
 A cell that exactly two texts share names a pair to compare. Empty cells and
 cells that more texts share, such as those that hold a common passage only, are
-set aside at first. ``m`` leaves room for a number of them: a text with no more
-than that ignores them for good, since a similar text must share another cell
-with it too. What remains are groups of near copies. They are tied together
-through one text of each group; only texts that are still apart after that are
-compared one by one. So no link between different components is missed, and no
-group is written out as all its pairs.
+set aside at first. ``m`` leaves room for a number of them: a similar text must
+share more cells than that. So each text may ignore as many of its cells for
+good, and it ignores those that most texts share. What remains are groups of near
+copies. They are tied together
+through one text of each group. Texts that are still apart after that get larger
+sketches, of which similar texts must share nearly all cells, and are compared
+where these leave it open. So no link between different components is missed, and
+no group is written out as all its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, written
@@ -33,6 +35,8 @@ from tessera.sources.tables import read_table
 
 #: Times that a group of near copies is tied to one of its texts, each time another.
 LEADERS = 2
+#: Cells that may be set aside, as a percentage of those that may differ: in the first sketches and in the larger ones.
+ROOM, MORE_ROOM = 25, 500
 #: Bits of the filters that spare rows from a shuffle; a power of two.
 FILTER_BITS = 1 << 26
 
@@ -40,14 +44,14 @@ FILTER_BITS = 1 << 26
 class Bands:
     """Bands of set sizes, and for each the number of cells and how many of them may be set aside."""
 
-    def __init__(self, percent: int) -> None:
+    def __init__(self, percent: int, room: int = ROOM) -> None:
         self.percent = percent
         lows = [1]
         while lows[-1] < 1 << 40:
             lows.append(max(lows[-1] + 1, lows[-1] * 100 * 100 // percent**2 + 1))
         self.lows = np.array(lows)
         differ = 2 * (self.lows[1:] - 1) * (100 - percent) // (100 + percent)
-        self.spare = np.where(differ > 0, differ // 4 + 2, 0)
+        self.spare = np.where(differ > 0, differ * room // 100 + 2, 0)
         self.cells = np.where(differ > 0, differ + 1 + self.spare, 0)
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +136,34 @@ def _cells_of(texts: DataFrame, width: int, percent: int, passing: np.ndarray |
     return texts.mapInArrow(work, "key long, node long" + ("" if passing is None else ", band int, spare int"))
 
 
+def _larger_sketches(sets: DataFrame, percent: int) -> DataFrame:
+    """Like the filtered result of ``_cells_of``, with more cells, from stored sets."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent, MORE_ROOM)
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            for part in text_slices(batch.column(1)):
+                row, band, key, spare = _filled_cells(np.frombuffer(part.data.tobytes(), np.uint64), part.offsets // 8, bands)
+                yield pa.RecordBatch.from_pydict({"key": key, "node": nodes[part.first + row], "band": band.astype(np.int32), "spare": spare.astype(np.int32)})
+
+    return sets.select("node", "grams").mapInArrow(work, "key long, node long, band int, spare int")
+
+
+def _needed_cells(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key`` and ``node`` of the cells in ``counts``, without those that each set may ignore: its most common ones."""
+    of_set = Window.partitionBy("node", "band")
+    rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
+    cells = members.join(counts.select("key", "n"), "key")
+    return cells.select("key", "node", "spare", rank.alias("rank"), own.alias("own")).where("rank <= own - spare").select("key", "node")
+
+
+def _apart(labelled: DataFrame) -> DataFrame:
+    """The rows whose cell holds sets of more than one component."""
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return labelled.join(mixed.select("key"), "key")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose sets are similar enough."""
 
@@ -181,9 +213,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     members = _cells_of(texts, width, percent, _filter_of(full, F.col("key"))).join(full, "key").distinct()
     members = written(spark, members, "cell-members")
     counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
-    common = members.join(counts.where("n > 2").select("key"), "key")
-    heavy = common.groupBy("node", "band").agg(F.count("*").alias("n"), F.first("spare").alias("allowed")).where("n > allowed")
-    common = written(spark, common.join(heavy.select("node", "band"), ["node", "band"]).select("key", "node"), "common-cells")
+    common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells")
 
     pairs = cells.where("n = 2").select("a", "b").union(counts.where("n = 2").select("a", "b"))
     for k in range(LEADERS):
@@ -197,9 +227,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     links = written(spark, _linked(pairs, sets, percent), "similar-sets")
     found = connected_components(links)
     if not common.isEmpty():
-        labelled = written(spark, common.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "common-cells")
-        apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-        left = labelled.join(apart, "key")
+        label = F.coalesce("component", "node").alias("component")
+        apart = _apart(common.join(found, "node", "left").select("key", "node", label)).select("node").distinct()
+        larger = written(spark, _larger_sketches(sets.join(apart, "node"), percent), "cell-members")
+        larger = _needed_cells(larger, larger.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+        left = written(spark, _apart(larger.join(found, "node", "left").select("key", "node", label)), "common-cells")
         other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
         more = left.withColumnRenamed("node", "a").join(other, "key").where("component < other")
         more = written(spark, more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "candidates")

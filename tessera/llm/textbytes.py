@@ -31,7 +31,7 @@ class TextSlice(NamedTuple):
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into runs of rows of about ``max_bytes``; a null counts as an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    column = pc.fill_null(column, pa.scalar("", column.type)).cast(pa.large_binary())
     if len(column) == 0:
         return
     _, ends, data = column.buffers()
