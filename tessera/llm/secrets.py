@@ -120,6 +120,19 @@ def mask_spans(text: Column, found: Column, mask: str = "[SECRET]") -> Column:
     return F.when(F.size(found) > 0, F.aggregate(found, begin, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.char_length(text))))).otherwise(text)
 
 
+def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """``docs``, all columns and rows, with secrets in ``text`` replaced and ``n_chars``, if there, counted anew.
+
+    ``ledger`` is the table of an earlier scan to go on with; a new one by default.
+    """
+    found = scan_versions(docs, ledger or work_path(docs.sparkSession, "ledger"), ["doc_id"])
+    found = _written(docs.sparkSession, found.where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob"), F.col("found").alias("_found")).distinct(), "findings")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.col("text").cast("binary"), 256) == F.col("_blob"))
+    masked = F.when(F.col("_found").isNotNull(), mask_spans(F.col("text"), F.col("_found"))).otherwise(F.col("text"))
+    out = docs.join(found, same, "left").withColumn("text", masked).drop("_id", "_blob", "_found")
+    return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+
+
 def listed(found: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
