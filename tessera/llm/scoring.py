@@ -177,7 +177,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     spark = docs.sparkSession
     vocabulary = spark.read.schema("word long, shared int, n long").parquet(_written(spark, count_tokens(training, text), "token-counts"))
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = vocabulary.where("word != 0").orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    step = F.floor(F.log2("n") * 16)
+    steps = vocabulary.where("word != 0").groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+    fitting = steps["step"][steps["count"].cumsum() <= HEAD_WORDS]
+    head = vocabulary.where("word != 0").where(step >= (int(fitting.min()) if len(fitting) else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["n"].to_numpy(np.int64)
     own = np.sort(words[:OWN_CLASSES])
     shared_size = np.ones(SHARED_CLASSES)
