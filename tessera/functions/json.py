@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # schema_of_variant names of JSON numbers (integers and decimals alike).
@@ -39,3 +39,14 @@ def has_key(doc: Column, path: str) -> Column:
 def is_json_object(text: Column, doc: Column) -> Column:
     """The text parsed and its top level is an object."""
     return doc.isNotNull() & text.rlike(r"^\s*\{")
+
+
+def parse_document(text: Column) -> Column:
+    """The text as one JSON document, else NULL; of a repeated key the last value counts.
+
+    The parser stops at the end of the first document. Inside brackets, anything
+    that follows it makes the whole text invalid or adds an element.
+    """
+    SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))

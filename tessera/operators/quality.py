@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.sinks import CSV_READ, CSV_WRITE
 from tessera.operators.ordered import with_prefix_totals
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -207,7 +208,7 @@ def publish_auto_clean(df: DataFrame, path: str, fmt: str = "parquet", exact: bo
     try:
         medians = exact_medians(deduped) if exact else approx_medians(deduped)
         cleaned = impute_missing(deduped, medians)
-        cleaned.write.mode("overwrite").format(fmt).save(path)
+        cleaned.write.mode("overwrite").options(**(CSV_WRITE if fmt == "csv" else {})).format(fmt).save(path)
     finally:
         deduped.unpersist()
     seen = stats.get
@@ -215,4 +216,5 @@ def publish_auto_clean(df: DataFrame, path: str, fmt: str = "parquet", exact: bo
         "rows_removed": rows_in.get["rows"] - seen["rows"],
         "cells_filled": sum(seen[f"gaps_{i}"] for i in range(len(fillable))),
     }
-    return df.sparkSession.read.format(fmt).load(path), report
+    reader = df.sparkSession.read.schema(cleaned.schema).options(**(CSV_READ if fmt == "csv" else {}))
+    return reader.format(fmt).load(path), report

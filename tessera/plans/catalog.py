@@ -28,7 +28,7 @@ from tessera.functions.text import (
     in_stock_flag,
     rating_from_word,
 )
-from tessera.functions.json import json_type
+from tessera.functions.json import json_type, parse_document
 from tessera.sources.sinks import CSV_READ, CSV_WRITE
 from tessera.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def dated_pages(pages: DataFrame) -> DataFrame:
     )
     digits = F.nullif(F.regexp_extract(file_stem(F.col("path")), r"(\d+)", 1), F.lit(""))
     page_number = F.nullif(digits.try_cast("int"), F.lit(0))
-    doc = F.try_parse_json("content")
+    doc = parse_document(F.col("content"))
     return (
         pages.select("path", "landed_at", "content", source_date.alias("source_date"), page_number.alias("page_number"))
         .where(F.col("source_date").isNotNull())
@@ -136,9 +136,7 @@ def publish_catalog(
     # memory did not pay for itself (parsing is cheaper than caching it).
     dated = dated_pages(pages)
     records = _records_of(dated)
-    records.select(
-        "path", "source_date", "page_number", "position", F.to_json("record").alias("record")
-    ).write.mode("overwrite").json(f"{out}/records")
+    records.select(F.to_json("record").alias("value")).write.mode("overwrite").text(f"{out}/records")
     catalog = parse_records(records, ingestion_time, base).select(*CATALOG_COLUMNS)
     catalog.write.mode("overwrite").options(**CSV_WRITE).csv(f"{out}/catalog")
     _rejects_of(dated).write.mode("overwrite").parquet(f"{out}/rejected")

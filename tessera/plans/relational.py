@@ -315,48 +315,41 @@ def run_best_selling_package(spark, base):
 # --------------------------------------------------------------------------- reservations
 
 
-def reservation_cost(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame, ticket_type: str) -> DataFrame:
-    """Total cost of the reservations of one ticket type; 0 when there are none.
+def reservation_cost_by_type(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Total reservation cost for every ticket type in ``tickets``, 0 when none.
 
-    Each reservation is charged room price x nights plus the ticket price once
-    per room of its room type (rooms join on the non-unique type). Rooms are
-    summed per type first, so the cost is nights * sum(prices) + rooms * ticket
-    and no reservation is multiplied by the rooms of its type.
+    Each reservation is charged room price x nights plus the ticket price, once
+    per room of its room type. Nights and rooms are summed up first, so that the
+    join sees one row per ticket and room type, however many reservations there
+    are. Rooms without a price and reservations without nights cost nothing.
     """
-    per_type = rooms.groupBy("room_type").agg(
+    per_room_type = rooms.where("base_price IS NOT NULL").groupBy("room_type").agg(
         F.sum(F.col("base_price").cast("decimal(18,2)")).alias("_prices"), F.count(F.lit(1)).alias("_rooms")
     )
-    ticket = tickets.where(F.col("ticket_type") == ticket_type).select(
-        "ticket_type", F.col("ticket_price").cast("decimal(18,2)").alias("_ticket")
+    stays = reservations.where("stay_duration IS NOT NULL").groupBy("ticket_type", "room_type").agg(
+        F.sum(F.col("stay_duration").cast("long")).alias("_nights"), F.count(F.lit(1)).alias("_stays")
     )
-    charged = (
-        reservations.where(F.col("ticket_type") == ticket_type)
-        .join(F.broadcast(ticket), "ticket_type")
-        .join(per_type, "room_type")
-        .select((F.col("stay_duration") * F.col("_prices") + F.col("_rooms") * F.col("_ticket")).alias("_cost"))
+    priced = tickets.select("ticket_type", F.col("ticket_price").cast("decimal(18,2)").alias("_ticket"))
+    cost = F.col("_nights") * F.col("_prices") + F.col("_stays") * F.col("_rooms") * F.col("_ticket")
+    costs = stays.join(per_room_type, "room_type").join(priced, "ticket_type").groupBy("ticket_type").agg(F.sum(cost).alias("_t"))
+    return priced.select("ticket_type").distinct().join(costs, "ticket_type", "left").select(
+        "ticket_type", F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost")
     )
-    total = charged.agg(F.sum("_cost").alias("_t"))
+
+
+def reservation_cost(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame, ticket_type: str) -> DataFrame:
+    """Total cost of the reservations of one ticket type, as :func:`reservation_cost_by_type` has it; 0 for an unknown type."""
+    wanted = F.col("ticket_type") == ticket_type
+    total = reservation_cost_by_type(reservations.where(wanted), rooms, tickets.where(wanted)).agg(F.sum("total_cost").alias("_t"))
     return total.select(
         F.lit(ticket_type).alias("ticket_type"),
         F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost"),
     )
 
 
-def reservation_cost_by_type(reservations: DataFrame, rooms: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Total reservation cost for every ticket type in ``tickets`` (0 when none).
+def run_reservation_cost(spark, base, ticket_type: str = "PREMIUM"):
+    return reservation_cost(*(_t(spark, base, n) for n in ("reservations", "rooms", "tickets")), ticket_type)
 
-    Same charging rule as :func:`reservation_cost`, for all types in one pass.
-    """
-    per_type = rooms.groupBy("room_type").agg(
-        F.sum(F.col("base_price").cast("decimal(18,2)")).alias("_prices"), F.count(F.lit(1)).alias("_rooms")
-    )
-    priced = tickets.select("ticket_type", F.col("ticket_price").cast("decimal(18,2)").alias("_ticket"))
-    costs = (
-        reservations.join(priced, "ticket_type")
-        .join(per_type, "room_type")
-        .groupBy("ticket_type")
-        .agg(F.sum(F.col("stay_duration") * F.col("_prices") + F.col("_rooms") * F.col("_ticket")).alias("_t"))
-    )
-    return priced.select("ticket_type").distinct().join(costs, "ticket_type", "left").select(
-        "ticket_type", F.coalesce(F.col("_t"), F.lit(0)).cast("decimal(38,2)").alias("total_cost")
-    )
+
+def run_reservation_cost_by_type(spark, base):
+    return reservation_cost_by_type(*(_t(spark, base, n) for n in ("reservations", "rooms", "tickets")))

@@ -221,3 +221,15 @@ SELECT s.employee_id,
 FROM starts s LEFT JOIN latest l ON s.employee_id = l.employee_id
 WHERE NOT EXISTS (SELECT 1 FROM first_del f WHERE f.employee_id = s.employee_id)
 """
+
+RESERVATION_COST_BY_TYPE_SQL = """
+SELECT t.ticket_type,
+       CAST(coalesce(sum(CAST(CAST(r.base_price AS VARCHAR) AS DECIMAL(18,2)) * CAST(s.stay_duration AS BIGINT)
+                         + CAST(t.ticket_price AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS total_cost
+FROM tickets t
+LEFT JOIN reservations s ON s.ticket_type = t.ticket_type
+LEFT JOIN rooms r ON r.room_type = s.room_type
+GROUP BY t.ticket_type
+"""
+
+RESERVATION_COST_SQL = f"SELECT * FROM ({RESERVATION_COST_BY_TYPE_SQL}) WHERE ticket_type = 'PREMIUM'"

@@ -25,12 +25,15 @@ RESERVATION_COST_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION total_reservation_cost(wanted STRING)
 RETURNS DECIMAL(38,2)
 RETURN (
-  SELECT CAST(coalesce(sum(CAST(rooms.base_price AS DECIMAL(18,2)) * reservations.stay_duration
-                           + CAST(tickets.ticket_price AS DECIMAL(18,2))), 0) AS DECIMAL(38,2))
-  FROM reservations
-  JOIN rooms ON reservations.room_type = rooms.room_type
-  JOIN tickets ON reservations.ticket_type = tickets.ticket_type
-  WHERE tickets.ticket_type = wanted
+  WITH priced AS (
+    SELECT room_type, count(*) AS n, sum(CAST(base_price AS DECIMAL(18,2))) AS prices
+    FROM rooms WHERE base_price IS NOT NULL GROUP BY room_type
+  ), stays AS (
+    SELECT room_type, count(*) AS n, sum(stay_duration) AS nights
+    FROM reservations WHERE ticket_type = wanted AND stay_duration IS NOT NULL GROUP BY room_type
+  )
+  SELECT CAST(coalesce(sum(stays.nights * priced.prices + stays.n * priced.n * CAST(ticket_price AS DECIMAL(18,2))), 0) AS DECIMAL(38,2))
+  FROM stays JOIN priced USING (room_type) CROSS JOIN (SELECT ticket_price FROM tickets WHERE ticket_type = wanted)
 )
 """
 

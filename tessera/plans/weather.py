@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.json import has_key, is_json_object, json_number
+from tessera.functions.json import has_key, is_json_object, json_number, parse_document
 from tessera.functions.text import path_segment
 from tessera.sources.tables import read_table
 
@@ -123,7 +123,7 @@ def latest_landings(feed: DataFrame) -> DataFrame:
 def parsed_landings(feed: DataFrame, name: str) -> DataFrame:
     """Latest landings with city, year, the parsed document and its validity."""
     latest = latest_landings(feed)
-    doc = F.try_parse_json("payload")
+    doc = parse_document(F.col("payload"))
     return latest.select(
         "path",
         "landed_at",
@@ -176,7 +176,7 @@ def normalize_array_feed(array_feed: DataFrame) -> DataFrame:
     date = F.col("_d.a0").try_cast("date")
     cols = {"city": F.col("city"), "date": date, "time_zone": F.col("time_zone")}
     for i, (src, dst) in enumerate(ARRAY_MEASURES.items(), start=1):
-        cols[dst] = F.col(f"_d.a{i}").try_cast("double")
+        cols[dst] = F.nullif(F.col(f"_d.a{i}").try_cast("double"), F.lit(float("nan")))
     for j, src in enumerate(ARRAY_TIMES, start=1 + len(ARRAY_MEASURES)):
         cols[src] = F.col(f"_d.a{j}").try_cast("timestamp_ntz")
     flat = days.select(*[c.alias(n) for n, c in cols.items()])

@@ -14,6 +14,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import read_table
+
 CELL_SCHEMA = "file string, sheet string, sheet_index int, row int, col int, value string"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -84,10 +87,23 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["file", "sheet", "sheet_index", "row", "col", "value"]
     for batch in batches:
-        rows: list[tuple] = []
         for name, content in zip(batch["name"], batch["content"]):
-            rows.extend(workbook_cells(name, bytes(content)))
-        yield pd.DataFrame(rows, columns=cols).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+            try:
+                rows = workbook_cells(name, bytes(content))
+            except (zipfile.BadZipFile, KeyError, EOFError, zlib.error, ElementTree.ParseError):
+                rows = [(name, None, -1, -1, -1, None)]
+            yield pd.DataFrame(rows, columns=cols).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+
+
+def decode_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of all workbooks (``file``, ``content``), and the names of files that aren't whole workbooks."""
+    cells = files.select(F.col("file").alias("name"), "content").mapInPandas(_decode, CELL_SCHEMA)
+    return cells.where("row > 0"), cells.where("row < 0").select("file")
+
+
+def run_workbook_cells(spark: SparkSession, base: str) -> DataFrame:
+    """One row per cell of all landed workbooks; files that can't be read are left out."""
+    return decode_workbooks(read_table(spark, base, "workbook_files"))[0]
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
@@ -107,4 +123,4 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
             "content",
         )
     )
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+    return decode_workbooks(files.withColumnRenamed("name", "file"))[0]

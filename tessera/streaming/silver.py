@@ -5,9 +5,10 @@ Each micro-batch:
 
 1. appends its landings to a bronze log (``<out>/bronze/batch_id=<n>``);
 2. quarantines its invalid payloads (``<out>/quarantine/batch_id=<n>``);
-3. rebuilds silver for the years it touched, from the latest landing of every
-   path of those years in the bronze log, and replaces just those year
-   partitions (dynamic partition overwrite).
+3. rebuilds silver for the cities it touched, from the latest landing of every
+   path of those cities in the bronze log, and replaces just their partitions
+   (dynamic partition overwrite). Both feeds' rows of a day belong to one city,
+   while their dates may lie outside the year that a path names.
 
 A later landing of a path therefore replaces everything that path contributed
 before. Every step is a pure function of the bronze log, so a replayed batch
@@ -16,7 +17,7 @@ gives the same silver; the checkpoint keeps the source offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,42 +45,39 @@ def read_payload_streams(spark: SparkSession, array_landing: str, map_landing: s
     return one(array_landing, ARRAY_FEED).unionByName(one(map_landing, MAP_FEED))
 
 
-def rebuild_years(spark: SparkSession, bronze: str, years: list[int]) -> DataFrame:
-    """Silver rows of the given years, from every landing logged in ``bronze``.
+def _city_folder() -> Column:
+    """The partition of a path's city; never null, so that every path has one."""
+    return F.concat(F.lit("city-"), F.coalesce(path_segment(F.col("path"), 3), F.lit("")))
 
-    The log is partitioned by the year in the path, so only those years'
-    files are read (partition pruning), whatever the size of the log.
+
+def rebuild_cities(log: DataFrame, cities: DataFrame) -> DataFrame:
+    """Silver rows of the given cities (``city_folder``), from every landing in ``log``, and one empty row per city.
+
+    The empty row replaces what a city had when all of its rows are withdrawn.
     """
-    log = spark.read.parquet(bronze).where(F.col("path_year").isin(years))
-    a = log.where(F.col("feed") == ARRAY_FEED).select("path", "landed_at", "payload")
-    m = log.where(F.col("feed") == MAP_FEED).select("path", "landed_at", "payload")
-    return build_silver(normalize_array_feed(a), normalize_map_feed(m)).where(F.col("year").isin(years))
+    own = log.join(cities, "city_folder", "left_semi")
+    feeds = [own.where(F.col("feed") == name).select("path", "landed_at", "payload") for name in (ARRAY_FEED, MAP_FEED)]
+    rows = build_silver(normalize_array_feed(feeds[0]), normalize_map_feed(feeds[1]))
+    rows = rows.withColumns({"city_folder": F.concat(F.lit("city-"), F.coalesce("city", F.lit(""))), "is_row": F.lit(True)})
+    return rows.unionByName(cities.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
 
 
 def start_silver(landings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        year = F.coalesce(path_segment(F.col("path"), 4).try_cast("int"), F.lit(-1))
-        (
-            batch.withColumn("path_year", year)
-            .write.mode("overwrite")
-            .partitionBy("path_year")
-            .parquet(f"{out}/bronze/batch_id={batch_id}")
-        )
-        mine = spark.read.parquet(f"{out}/bronze/batch_id={batch_id}")
+        own = f"{out}/bronze/batch_id={batch_id}"
+        batch.withColumn("city_folder", _city_folder()).write.mode("overwrite").partitionBy("city_folder").parquet(own)
+        mine = spark.read.parquet(own)
         invalid_payloads(
             mine.where(F.col("feed") == ARRAY_FEED).select("path", "landed_at", "payload"),
             mine.where(F.col("feed") == MAP_FEED).select("path", "landed_at", "payload"),
         ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        # Years named by this batch's paths: a handful of values, bounded by the calendar.
-        years = [r[0] for r in mine.select("path_year").distinct().collect() if r[0] >= 0]
-        if not years:
-            return
-        rows = rebuild_years(spark, f"{out}/bronze", years)
+        rows = rebuild_cities(spark.read.parquet(f"{out}/bronze"), mine.select("city_folder").distinct())
         (
-            rows.write.mode("overwrite")
+            rows.repartition("city_folder")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
+            .partitionBy("city_folder")
             .parquet(f"{out}/silver")
         )
 
@@ -89,4 +87,4 @@ def start_silver(landings: DataFrame, out: str, checkpoint: str, available_now:
 
 
 def read_silver(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/silver").select(*SILVER_COLUMNS)
+    return spark.read.parquet(f"{out}/silver").where("is_row").select(*SILVER_COLUMNS)

@@ -51,7 +51,7 @@ def test_pairs_over_many_cells_equal_brute_force(spark):
     people = [(f"p{i:04d}", "HOT" if i % 4 else f"S{i % 13}") for i in range(600)]
     people += [("nobody", None), ("p9999", "ALONE")]
     df = spark.createDataFrame(people, "pname string, skill string")
-    got = pairs_sharing_value(df, "skill", "pname", rows_per_cell=40, max_cells=8)
+    got = pairs_sharing_value(df, "skill", "pname", rows_per_cell=40)
     rows = sorted(tuple(r) for r in got.collect())
     want = sorted((a[0], b[0], a[1]) for a, b in itertools.combinations(sorted(people), 2)
                   if a[1] is not None and a[1] == b[1])
