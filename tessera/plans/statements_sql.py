@@ -46,10 +46,6 @@ SELECT file, CAST(count(*) AS INTEGER) AS months, CAST(sum(revenue) AS DECIMAL(3
 FROM stmt GROUP BY file
 """
 
-WORKBOOK_CELLS_SQL = """
-SELECT DISTINCT ON (file, sheet, "row", col) file, sheet, sheet_index, "row", col, value FROM sheet_cells
-"""
-
 PROJECT_REVENUE_MATRIX_SQL = r"""
 WITH c AS (SELECT DISTINCT ON (file, sheet, "row", col) * FROM sheet_cells),
 projects AS (
