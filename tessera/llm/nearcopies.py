@@ -13,10 +13,10 @@ set aside at first. ``m`` leaves room for a number of them: a similar text must
 share more cells than that. So each text may ignore as many of its cells for
 good, and it ignores those that most texts share. What remains are groups of near
 copies. They are tied together
-through one text of each group. Texts that are still apart after that get larger
-sketches, of which similar texts must share nearly all cells, and are compared
-where these leave it open. So no link between different components is missed, and
-no group is written out as all its pairs.
+through one text of each group. Texts that are still apart after that differ from
+that text in some n-grams. Two of them that are similar must differ from it in
+partly the same way, so a join on these few n-grams finds them. So no link between
+different components is missed, and no group is written out as all its pairs.
 """
 
 from __future__ import annotations
@@ -33,10 +33,8 @@ from tessera.llm.components import connected_components, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
 from tessera.sources.tables import read_table
 
-#: Times that a group of near copies is tied to one of its texts, each time another.
-LEADERS = 2
-#: Cells that may be set aside, as a percentage of those that may differ: in the first sketches and in the larger ones.
-ROOM, MORE_ROOM = 25, 500
+#: Cells that may be set aside, as a percentage of those that may differ.
+ROOM = 25
 #: Bits of the filters that spare rows from a shuffle; a power of two.
 FILTER_BITS = 1 << 26
 
@@ -44,14 +42,14 @@ FILTER_BITS = 1 << 26
 class Bands:
     """Bands of set sizes, and for each the number of cells and how many of them may be set aside."""
 
-    def __init__(self, percent: int, room: int = ROOM) -> None:
+    def __init__(self, percent: int) -> None:
         self.percent = percent
         lows = [1]
         while lows[-1] < 1 << 40:
             lows.append(max(lows[-1] + 1, lows[-1] * 100 * 100 // percent**2 + 1))
         self.lows = np.array(lows)
         differ = 2 * (self.lows[1:] - 1) * (100 - percent) // (100 + percent)
-        self.spare = np.where(differ > 0, differ * room // 100 + 2, 0)
+        self.spare = np.where(differ > 0, differ * ROOM // 100 + 2, 0)
         self.cells = np.where(differ > 0, differ + 1 + self.spare, 0)
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,26 +134,66 @@ def _cells_of(texts: DataFrame, width: int, percent: int, passing: np.ndarray |
     return texts.mapInArrow(work, "key long, node long" + ("" if passing is None else ", band int, spare int"))
 
 
-def _larger_sketches(sets: DataFrame, percent: int) -> DataFrame:
-    """Like the filtered result of ``_cells_of``, with more cells, from stored sets."""
+def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """One row for each n-gram that a set and its group's ``leader`` do not share: ``key``, ``leader``, ``node``, ``component``, ``differ``, ``linked``, ``early``.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(percent, MORE_ROOM)
-        for batch in batches:
-            nodes = batch.column(0).to_numpy()
-            for part in text_slices(batch.column(1)):
-                row, band, key, spare = _filled_cells(np.frombuffer(part.data.tobytes(), np.uint64), part.offsets // 8, bands)
-                yield pa.RecordBatch.from_pydict({"key": key, "node": nodes[part.first + row], "band": band.astype(np.int32), "spare": spare.astype(np.int32)})
+    Let two similar sets differ from the leader in x and y n-grams, x <= y. They
+    share at least x - (100 - percent) * size / (2 * percent) of these, and more than
+    half of x if only the first is similar to the leader. So one of the first
+    ``early`` of the x n-grams, in any order that holds for all, is among the y.
+    """
 
-    return sets.select("node", "grams").mapInArrow(work, "key long, node long, band int, spare int")
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, sizes, early_of, linked_of = [], [], [], []
+            for leader, x, y in zip(batch["leader"], batch["x"], batch["y"]):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                added, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
+                differ, both = len(added) + len(lost), len(y) - len(added)
+                linked = 100 * both >= percent * (len(x) + len(y) - both)
+                early = (100 - percent) * len(y) // (2 * percent) + 1
+                if linked:
+                    shared = ((100 + percent) * differ + (100 - percent) * (len(x) - len(y))) // (2 * (100 + percent))
+                    early = min(early, differ - shared)
+                keys.append(mix(np.concatenate((added, lost)) ^ mix(np.array([leader]).view(np.uint64))).view(np.int64))
+                sizes.append(differ)
+                early_of.append(early)
+                linked_of.append(linked)
+            if keys:
+                sets_of = batch[["leader", "node", "component"]].assign(differ=sizes, linked=linked_of, early=early_of)
+                yield sets_of.iloc[np.repeat(np.arange(len(batch)), sizes)].assign(key=np.concatenate(keys))
+
+    pairs = around.where("node != leader").join(sets.select(F.col("node").alias("leader"), F.col("grams").alias("x")), "leader")
+    pairs = pairs.join(sets.select("node", F.col("grams").alias("y")), "node")
+    return pairs.select("leader", "node", "component", "x", "y").mapInPandas(work, "leader long, node long, component long, differ int, linked boolean, early int, key long")
+
+
+def _sharing_differences(rows: DataFrame) -> DataFrame:
+    """``a`` and ``b`` of the sets that may be similar by ``_differences``, taking the n-grams that fewest sets have first."""
+    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    of_set = Window.partitionBy("leader", "node")
+    rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
+    first = rows.join(counts, "key").withColumn("rank", rank).withColumn("own", own).where("differ - own + rank <= early")
+    other = rows.select("key", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "differ", "linked")))
+    pairs = first.join(other, "key").where("component != other_component and not (linked and other_linked)")
+    pairs = pairs.where("differ < other_differ or differ = other_differ and node < other_node")
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def _needed_cells(members: DataFrame, counts: DataFrame) -> DataFrame:
-    """``key`` and ``node`` of the cells in ``counts``, without those that each set may ignore: its most common ones."""
+    """``key`` and ``node`` of the cells in ``counts``, without those that each set may ignore: its most common ones.
+
+    ``central`` is higher the more sets share all the cells of ``node``.
+    """
     of_set = Window.partitionBy("node", "band")
     rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
     cells = members.join(counts.select("key", "n"), "key")
-    return cells.select("key", "node", "spare", rank.alias("rank"), own.alias("own")).where("rank <= own - spare").select("key", "node")
+    return cells.select("key", "node", "spare", F.sum("n").over(of_set).alias("central"), rank.alias("rank"), own.alias("own")).where("rank <= own - spare").select("key", "node", "central")
+
+
+def _leaders(common: DataFrame) -> DataFrame:
+    """The most central set of each cell, which is mostly the same one for all cells of a group and close to the text that was copied."""
+    return common.groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("leader"))
 
 
 def _apart(labelled: DataFrame) -> DataFrame:
@@ -216,11 +254,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells")
 
     pairs = cells.where("n = 2").select("a", "b").union(counts.where("n = 2").select("a", "b"))
-    for k in range(LEADERS):
-        leader = common.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.lit(k))).alias("a"))
-        tied = common.join(leader, "key").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-        pairs = pairs.union(tied.where("a != b"))
-    pairs = written(spark, pairs.distinct(), "candidates")
+    leaders = _leaders(common)
+    tied = common.join(leaders, "key").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    pairs = written(spark, pairs.union(tied.where("a != b")).distinct(), "candidates")
 
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(common.select("node")).distinct().join(classes, "node")
     sets = _stored_sets(docs, key, text, width, written(spark, needed, "compared-sets"))
@@ -228,13 +264,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     found = connected_components(links)
     if not common.isEmpty():
         label = F.coalesce("component", "node").alias("component")
-        apart = _apart(common.join(found, "node", "left").select("key", "node", label)).select("node").distinct()
-        larger = written(spark, _larger_sketches(sets.join(apart, "node"), percent), "cell-members")
-        larger = _needed_cells(larger, larger.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-        left = written(spark, _apart(larger.join(found, "node", "left").select("key", "node", label)), "common-cells")
-        other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        more = left.withColumnRenamed("node", "a").join(other, "key").where("component < other")
-        more = written(spark, more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "candidates")
+        apart = _apart(common.join(found, "node", "left").select("key", "node", label))
+        around = apart.join(leaders, "key").select("leader", "node", "component").distinct()
+        rows = written(spark, _differences(around, sets, percent), "differences")
+        more = written(spark, _sharing_differences(rows).join(pairs, ["a", "b"], "left_anti"), "candidates")
         found = connected_components(links.union(_linked(more, sets, percent)))
     first = found.join(classes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
     of_node = found.join(first, "component").select("node", "component_id")

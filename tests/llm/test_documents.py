@@ -47,7 +47,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_copies_equal_brute_force(spark, docs):
+def groups_by_brute_force(docs):
+    """Number of n-grams and smallest linked key of every row, from comparing all pairs."""
     sets = {}
     for key, text in docs:
         w = words((text or "").lower())
@@ -65,8 +66,28 @@ def test_near_copies_equal_brute_force(spark, docs):
             if a < b and both and 100 * both >= 85 * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 least[y] = x
-    found = near_copies(spark.createDataFrame(docs, SCHEMA), 4, 85).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), root(k)) for k in sets}
+    return {k: (len(sets[k]), root(k)) for k in sets}
+
+
+def variants_of_one_text():
+    """Made-up copies of one text with few to many words changed, left out or added, so that many are linked only through others."""
+    draw = random.Random(11)
+    base = [f"w{draw.randrange(2000)}" for _ in range(160)]
+    out = []
+    for _ in range(250):
+        copy = list(base)
+        for _ in range(draw.randint(0, 14)):
+            at = draw.randrange(len(copy))
+            copy[at : at + draw.randint(0, 1)] = [f"n{draw.randrange(30)}"] * draw.randint(0, 1)
+        out.append(" ".join(copy))
+    return [*enumerate(out)]
+
+
+@pytest.mark.parametrize("rows", [None, variants_of_one_text()], ids=["mixed", "variants"])
+def test_near_copies_equal_brute_force(spark, docs, rows):
+    rows = rows or docs
+    found = near_copies(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows)
 
 
 def test_one_text_of_each_group_stays_with_all_columns(spark):
