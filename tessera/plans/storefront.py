@@ -16,10 +16,8 @@ from tessera.sources.tables import read_table
 
 
 def _located(customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """Customers with their nation name. nation is a fixed 25-row dimension."""
-    return customer.join(
-        F.broadcast(nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name"))), "c_nationkey", "left"
-    )
+    """Customers with their nation name."""
+    return customer.join(nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name")), "c_nationkey", "left")
 
 
 def orders_with_customers(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
