@@ -14,6 +14,8 @@ backslash from each such place gives the text back exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,20 +77,27 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     spark = messages.sparkSession
     nodes = messages.select("tree", "message", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
-    reach = nodes.join(known, ["tree", "parent"], "left").select(
-        "tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length")
+    sizes = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
+    reach = nodes.join(known, ["tree", "parent"], "left").join(sizes, "tree", "left").select(
+        "tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length"), F.coalesce("size", F.lit(1)).alias("size")
     )
+    # Level k holds each message's ancestor 2**k steps up. A tree of n messages
+    # leaves after the first level with 2**k >= n, so that only deep trees go on.
     levels = [_written(spark, reach, "replies")]
-    longest = max(levels[0].groupBy("tree").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0], 1)
+    done = []
+    longest = levels[0].agg(F.coalesce(F.max("size"), F.lit(1))).first()[0]
     while 2 ** (len(levels) - 1) < longest and not levels[-1].where("up IS NOT NULL").isEmpty():
-        now = levels[-1]
+        steps = 2 ** (len(levels) - 1)
+        done.append(levels[-1].where(F.col("size") <= steps))
+        now = levels[-1].where(F.col("size") > steps)
         above = now.select("tree", F.col("message").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("length").alias("_length"))
-        further = now.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"), (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")
+        further = now.where("up IS NOT NULL").join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("length") + F.col("_length")).alias("length"), "size"
         )
-        levels.append(_written(spark, further, "replies"))
+        levels.append(_written(spark, further.unionByName(now.where("up IS NULL")), "replies"))
     answered = levels[0].where("up IS NOT NULL").select("tree", F.col("up").alias("message")).distinct()
-    ends = levels[-1].where("up IS NULL").join(answered, ["tree", "message"], "left_anti")
+    totals = reduce(DataFrame.unionByName, done, levels[-1])
+    ends = totals.where("up IS NULL").join(answered, ["tree", "message"], "left_anti")
     if branches == 1:
         best = F.struct((-F.col("score")).alias("score"), "message", "length")
         chosen = ends.groupBy("tree").agg(F.min(best).alias("best")).select("tree", F.lit(1).alias("branch"), "best.message", "best.length")
@@ -96,12 +105,16 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "message"))
         chosen = ends.select("tree", rank.alias("branch"), "message", "length")
         chosen = chosen if branches is None else chosen.where(F.col("branch") <= branches)
-    path = chosen.select("tree", "branch", (F.col("length") - 1).alias("depth"), "message")
-    for k in range(len(levels) - 1, -1, -1):
+    # From the last message of a branch, ever shorter jumps find all the others.
+    # A branch joins in at the first jump that it is long enough for.
+    last = _written(spark, chosen.select("tree", "branch", (F.col("length") - 1).alias("depth"), "message"), "branch-ends")
+    path = last.where("depth < 0")
+    for k in range(len(levels) - 2, -1, -1):
+        path = path.unionByName(last.where(F.col("depth").between(2**k, 2 ** (k + 1) - 1)))
         jumps = levels[k].where("up IS NOT NULL").select("tree", "message", "up")
         higher = path.join(jumps, ["tree", "message"]).select("tree", "branch", (F.col("depth") - 2**k).alias("depth"), F.col("up").alias("message"))
         path = _written(spark, path.unionByName(higher), "branch-messages")
-    return path
+    return path.unionByName(last.where("depth = 0"))
 
 
 def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:

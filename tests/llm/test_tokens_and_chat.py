@@ -72,3 +72,27 @@ def test_conversations_with_gaps_ties_and_nulls(spark):
     found = {r.conv_id: r for r in format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert (found[1].n_turns, found[1].loss_chars, found[2].n_turns, found[2].loss_chars) == (3, 2, 1, 0)
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_branches_of_long_chains_and_bushy_trees(spark):
+    """Chains of many lengths and random trees: every message of the best branch, found by walking up."""
+    rng = random.Random(7)
+    parents = {("chain", n): {m: m - 1 if m else None for m in range(n)} for n in (1, 2, 3, 4, 5, 8, 9, 33)}
+    parents.update({("bush", n): {m: rng.randrange(m) if m else None for m in range(n)} for n in (6, 17, 40)})
+    score = {(t, m): rng.randrange(-3, 9) for t, up in parents.items() for m in up}
+    rows = [(f"{t[0]}{t[1]}", m, p, float(score[t, m])) for t, up in parents.items() for m, p in up.items()]
+    want = {}
+    for t, up in parents.items():
+        ways = []
+        for end in set(up) - set(up.values()):
+            way = [end]
+            while up[way[-1]] is not None:
+                way.append(up[way[-1]])
+            ways.append((-sum(score[t, m] for m in way), end, way[::-1]))
+        want[f"{t[0]}{t[1]}"] = min(ways)[2]
+    messages = spark.createDataFrame(rows, "tree string, message int, parent int, score double")
+    got = {}
+    for r in best_branches(messages).orderBy("tree", "depth").collect():
+        got.setdefault(r.tree, []).append(r.message)
+        assert r.depth == len(got[r.tree]) - 1
+    assert got == want
