@@ -4,10 +4,10 @@ All reports are DataFrames. Each scans the table once where it can: null
 counts are one aggregate over every column, not a job per column.
 
 Exact medians (:func:`exact_medians`) are computed without holding a column's
-values in one task: the distinct values of every numeric column are counted
-(a partial aggregate), ranked with a distributed prefix count, and the value
-at the middle rank is picked. :func:`approx_medians` uses the fixed-size
-quantile sketch instead, for a single cheap pass on very large tables.
+values in one task: quantile sketches bracket every column's median, the values
+below the bracket are only counted, and the few inside it are ranked with a
+distributed prefix count. :func:`approx_medians` stops at the sketch, for a
+single cheap pass on very large tables.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.sinks import CSV_READ, CSV_WRITE
+from tessera.sources.sinks import CSV_READ, CSV_WRITE, append_counts
 from tessera.operators.ordered import with_prefix_totals
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -103,46 +103,88 @@ def duplicate_groups(df: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("repeat_count")).where(F.col("repeat_count") > 1)
 
 
-# --------------------------------------------------------------------------- medians and imputation
+NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def validate_table(df: DataFrame) -> DataFrame:
+    """Nulls, repeated rows and text columns of mixed content, as (check, column_name, value).
+
+    ``nulls`` has a row for each column with nulls, ``duplicates`` one row with
+    the number of rows beyond the first of their kind, and ``mixed_types`` a row
+    for each text column that holds numbers and other text, with how many of each.
+    Nulls and contents are counted in one pass; only identical rows are shuffled.
+    """
+    texts = string_columns(df)
+    nulls = [F.struct(F.lit("nulls").alias("check"), F.lit(c).alias("column_name"), F.count_if(F.col(f"`{c}`").isNull()).alias("a"), F.lit(1).cast("bigint").alias("b")) for c in df.columns]
+    mixed = [
+        F.struct(F.lit("mixed_types").alias("check"), F.lit(c).alias("column_name"), F.count_if(F.col(f"`{c}`").rlike(NUMBER_TEXT)).alias("a"), F.count_if(~F.col(f"`{c}`").rlike(NUMBER_TEXT)).alias("b"))
+        for c in texts
+    ]
+    found = df.agg(F.array(*nulls, *mixed).alias("r")).select(F.explode("r").alias("r")).select("r.*").where("a > 0 AND b > 0")
+    shown = F.when(F.col("check") == "nulls", F.col("a").cast("string")).otherwise(F.format_string("number:%d,text:%d", "a", "b"))
+    repeats = duplicate_count(df).select(
+        F.lit("duplicates").alias("check"), F.lit(None).cast("string").alias("column_name"), F.coalesce("duplicate_rows", F.lit(0)).cast("string").alias("value")
+    )
+    return found.select("check", "column_name", shown.alias("value")).unionByName(repeats)
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every non-null numeric cell, as double."""
-    cells = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns])
-        ).alias("_c")
-    ).select("_c.*")
-    return cells.where(F.col("value").isNotNull())
+# --------------------------------------------------------------------------- medians and imputation
+
 
+def _median_brackets(df: DataFrame, columns: list[str], accuracy: int) -> list[tuple]:
+    """(column, low, high, values, values below low) with the median's ranks between low and high.
 
-def exact_medians(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    Columns without values are left out. Where a sketch missed the middle ranks,
+    the bracket is open (None) and holds all values.
+    """
+    values = [F.col(f"`{c}`").cast("double") for c in columns]
+    around = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    sketched = df.agg(*[F.percentile_approx(v, around, accuracy).alias(f"c{i}") for i, v in enumerate(values)]).first()
+    found = [(c, v, *ends) for c, v, ends in zip(columns, values, sketched) if ends]
+    if not found:
+        return []
+    counts = df.agg(*[
+        F.struct(F.count(v), F.count_if(v < F.lit(low)), F.count_if(v <= F.lit(high))).alias(f"c{i}")
+        for i, (_, v, low, high) in enumerate(found)
+    ]).first()
+    out = []
+    for (c, _, low, high), (n, below, upto) in zip(found, counts):
+        held = below < (n + 1) // 2 and n // 2 + 1 <= upto
+        out.append((c, low, high, n, below) if held else (c, None, None, n, 0))
+    return out
+
+
+def exact_medians(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """(column_name, median) with the exact median of each numeric column.
 
     For n values the median is the value at rank (n + 1) / 2, or the mean of the
     two middle values when n is even. All-null columns give a null median.
+    ``accuracy`` is that of the sketches; it changes the work, not the result.
     """
     columns = columns if columns is not None else numeric_columns(df)
-    counted = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
-    ranked = with_prefix_totals(counted, [F.asc("column_name"), F.asc("value")], ["_k"])
-    # Cumulative counts run across columns; subtract the rows of earlier columns.
-    per_col = ranked.groupBy("column_name").agg(
-        F.min(F.col("_k_running_sum") - F.col("_k")).alias("_before"), F.sum("_k").alias("_n")
-    )
-    within = ranked.join(F.broadcast(per_col), "column_name").select(
-        "column_name", "value",
-        (F.col("_k_running_sum") - F.col("_before") - F.col("_k") + 1).alias("_first"),
-        (F.col("_k_running_sum") - F.col("_before")).alias("_last"),
-        "_n",
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    picks = within.where(((F.col("_first") <= lo) & (lo <= F.col("_last"))) | ((F.col("_first") <= hi) & (hi <= F.col("_last"))))
-    found = picks.groupBy("column_name").agg(
-        ((F.max(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")), F.col("value")))
-          + F.max(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")), F.col("value")))) / 2).alias("median")
-    )
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    brackets = _median_brackets(df, columns, accuracy)
+    if not brackets:
+        return names.withColumn("median", F.lit(None).cast("double"))
+
+    def cell(c: str, low: float | None, high: float | None) -> Column:
+        v = F.col(f"`{c}`").cast("double")
+        inside = v.isNotNull() if low is None else v.between(F.lit(low), F.lit(high))
+        return F.when(inside, F.struct(F.lit(c).alias("column_name"), v.alias("value")))
+
+    cells = df.select(F.explode(F.array_compact(F.array(*[cell(c, low, high) for c, low, high, _, _ in brackets]))).alias("_c")).select("_c.*")
+    counted = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
+    ranked = with_prefix_totals(counted, [F.asc("column_name"), F.asc("value")], ["_k"])
+    # Cumulative counts run across columns: take off those of earlier columns, add the values below the bracket.
+    start = ranked.groupBy("column_name").agg(F.min(F.col("_k_running_sum") - F.col("_k")).alias("_before"))
+    sizes = df.sparkSession.createDataFrame([(c, n, below) for c, _, _, n, below in brackets], "column_name string, _n bigint, _below bigint")
+    last = F.col("_k_running_sum") - F.col("_before") + F.col("_below")
+    first = last - F.col("_k") + 1
+    lower = F.when(F.floor((F.col("_n") + 1) / 2).between(first, last), F.col("value"))
+    upper = F.when((F.floor(F.col("_n") / 2) + 1).between(first, last), F.col("value"))
+    # One row per column on the broadcast sides.
+    placed = ranked.join(F.broadcast(start), "column_name").join(F.broadcast(sizes), "column_name")
+    found = placed.groupBy("column_name").agg(((F.max(lower) + F.max(upper)) / 2).alias("median"))
     return F.broadcast(names).join(found, "column_name", "left")
 
 
@@ -190,7 +232,8 @@ def auto_clean(df: DataFrame, exact: bool = True) -> DataFrame:
 def publish_auto_clean(df: DataFrame, path: str, fmt: str = "parquet", exact: bool = True) -> tuple[DataFrame, dict]:
     """Run :func:`auto_clean`, write the result in ``fmt`` and report what changed.
 
-    Rows removed and cells filled are gathered while the table is written.
+    Rows removed and cells filled are gathered while the table is written, and
+    logged in ``<path>_counts``.
     """
     rows_in, stats = Observation("rows_in"), Observation("gaps")
     observed = df.observe(rows_in, F.count(F.lit(1)).alias("rows"))
@@ -216,5 +259,6 @@ def publish_auto_clean(df: DataFrame, path: str, fmt: str = "parquet", exact: bo
         "rows_removed": rows_in.get["rows"] - seen["rows"],
         "cells_filled": sum(seen[f"gaps_{i}"] for i in range(len(fillable))),
     }
+    append_counts(df.sparkSession, report, f"{path.rstrip('/')}_counts")
     reader = df.sparkSession.read.schema(cleaned.schema).options(**(CSV_READ if fmt == "csv" else {}))
     return reader.format(fmt).load(path), report

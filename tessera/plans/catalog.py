@@ -30,7 +30,7 @@ from tessera.functions.text import (
 )
 from tessera.functions.json import json_type, parse_document
 from tessera.sources.sinks import CSV_READ, CSV_WRITE
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored_once
 
 CATALOG_COLUMNS = [
     "book_id", "title", "price", "rating", "availability", "url", "page_number", "source_date", "ingestion_time",
@@ -354,6 +354,11 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "book_pages")
 
 
+def _catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The typed catalog of the pages under ``base``, written once and read by every dashboard figure."""
+    return stored_once(spark, base, "catalog_rows", ["book_pages"], lambda path: clean_catalog(_pages(spark, base)).write.parquet(path))
+
+
 def run_clean_catalog(spark, base):
     """Parse the pages, write records, catalog and rejects to a work folder, return the catalog."""
     from tessera.session import work_path
@@ -366,27 +371,30 @@ def run_rejected_pages(spark, base):
 
 
 def run_catalog_overview(spark, base):
-    return catalog_overview(clean_catalog(_pages(spark, base)))
+    return catalog_overview(_catalog(spark, base))
 
 
 def run_top_rated_books(spark, base):
-    return top_rated_books(clean_catalog(_pages(spark, base)))
+    return top_rated_books(_catalog(spark, base))
 
 
 def run_rating_counts(spark, base):
-    return rating_counts(clean_catalog(_pages(spark, base)))
+    return rating_counts(_catalog(spark, base))
 
 
 def run_price_histogram(spark, base):
-    return price_histogram(clean_catalog(_pages(spark, base)))
+    return price_histogram(_catalog(spark, base))
 
 
 def run_price_tiers(spark, base):
-    return price_tiers(clean_catalog(_pages(spark, base)))
+    return price_tiers(_catalog(spark, base))
 
 
 def run_current_book_catalog(spark, base):
-    return current_book_catalog(_pages(spark, base)).select(*CURRENT_COLUMNS)
+    """Merge the pages into a first version of the stored current catalog."""
+    from tessera.session import work_path
+
+    return merge_current_catalog(_pages(spark, base), None, work_path(spark, "current_books")).select(*CURRENT_COLUMNS)
 
 
 def run_mixed_type_fields(spark, base):

@@ -22,7 +22,7 @@ from tessera.functions.text import (
     strip_rank_prefix,
 )
 from tessera.operators.tables import ensure_columns
-from tessera.sources.sinks import CSV_READ, CSV_WRITE
+from tessera.sources.sinks import CSV_READ, CSV_WRITE, append_counts
 from tessera.sources.tables import read_table
 
 OUTPUT_COLUMNS = [
@@ -57,7 +57,7 @@ def consolidate_listings(rows: DataFrame) -> DataFrame:
 def publish_listings(rows: DataFrame, path: str, single_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the consolidated listings as CSV with a header; return them and the stage counts.
 
-    ``single_file`` coalesces to one writer task (only for small outputs).
+    The row counts are also logged in ``<path>_counts``. ``single_file`` coalesces to one writer task (only for small outputs).
     """
     loaded, done = Observation("loaded"), Observation("deduplicated")
     observed = rows.observe(loaded, F.count(F.lit(1)).alias("rows"))
@@ -72,6 +72,7 @@ def publish_listings(rows: DataFrame, path: str, single_file: bool = False) -> t
          ("deduplicated", n_out, len(OUTPUT_COLUMNS))],
         "stage string, row_count bigint, column_count int",
     )
+    append_counts(spark, {"loaded": n_in, "transformed": n_in, "deduplicated": n_out}, f"{path.rstrip('/')}_counts")
     schema = "category_name string, product_title string, rank int, rank_category string, price_usd float, " \
              "qty_sold int, pct_discount float, color_count int"
     return spark.read.schema(schema).options(**CSV_READ).csv(path), counts

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import mean_half_away, ratio_half_away
 from tessera.operators.ordered import equal_count_bands, with_prefix_totals
+from tessera.sources.sinks import append_counts
 
 KEY_COLUMNS = [
     "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
@@ -68,7 +69,8 @@ def publish_clean_order_lines(raw: DataFrame, path: str, view_name: str = "sales
     """Clean the raw lines, overwrite the table at ``path`` and register a view.
 
     Returns the table read back from ``path`` and the row counts before and
-    after deduplication, gathered during the write itself (no extra pass).
+    after deduplication, gathered during the write itself (no extra pass) and
+    logged in ``<path>_counts``.
     """
     before, after = Observation("raw_lines"), Observation("clean_lines")
     observed_raw = raw.observe(before, F.count(F.lit(1)).alias("rows"))
@@ -78,6 +80,7 @@ def publish_clean_order_lines(raw: DataFrame, path: str, view_name: str = "sales
     table.createOrReplaceTempView(view_name)
     counts = {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
     counts["repeats_removed"] = counts["rows_before"] - counts["rows_after"]
+    append_counts(raw.sparkSession, counts, f"{path.rstrip('/')}_counts")
     return table, counts
 
 
@@ -414,12 +417,16 @@ def product_sales_rank(lines: DataFrame) -> DataFrame:
 def region_total_per_line(lines: DataFrame) -> DataFrame:
     """Each line with its region's total sales and its share of that total.
 
-    The region totals are a partial-then-final aggregate; joining them back is
-    a many-to-one join on a small table, which adaptive execution turns into a
-    broadcast once it has measured that table. A window partitioned by region
-    would instead put every line of a hot region into one task.
+    The region totals are a partial-then-final aggregate, written and read back,
+    so that the planner knows how small they are and joins them without moving
+    the lines. A window partitioned by region would instead put every line of a
+    hot region into one task.
     """
-    totals = lines.groupBy("region").agg(F.sum("sales").cast(DEC_TOTAL).alias("region_sales"))
+    from tessera.session import work_path
+
+    path = work_path(lines.sparkSession, "region_totals")
+    lines.groupBy("region").agg(F.sum("sales").cast(DEC_TOTAL).alias("region_sales")).coalesce(1).write.parquet(path)
+    totals = lines.sparkSession.read.parquet(path)
     joined = lines.alias("l").join(totals.alias("t"), F.col("l.region").eqNullSafe(F.col("t.region")), "left")
     return joined.select(
         F.col("l.row_id").alias("row_id"),
@@ -468,41 +475,14 @@ def raw_order_lines(spark, base: str) -> DataFrame:
     return read_table(spark, base, "order_lines")
 
 
-_PUBLISHED: dict[tuple, str] = {}
-
-
-def _input_signature(spark, path: str) -> tuple:
-    """A fingerprint of the files under ``path``: count, total size, newest change, hash.
-
-    Computed on the executors from file metadata only (the content column is
-    never read) and returned as one row, however many files there are.
-    """
-    listing = spark.read.format("binaryFile").load(path)
-    row = listing.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").alias("newest"),
-        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
-    ).first()
-    return tuple(row)
-
-
 def clean_lines(spark, base: str) -> DataFrame:
-    """The clean sales table for the order lines under ``base``.
+    """The clean sales table for the order lines under ``base``, written once and read by every report."""
+    from tessera.sources.tables import stored_once
 
-    It is written once per session and input version (file names, sizes and
-    modification times) to a work folder, and every report reads that table:
-    the deduplicating shuffle runs once, not once per report.
-    """
-    from tessera.session import work_path
+    def write(path: str) -> None:
+        clean_order_lines(raw_order_lines(spark, base)).write.parquet(path)
 
-    path = f"{base.rstrip('/')}/order_lines.parquet"
-    key = (spark.sparkContext.applicationId, path, _input_signature(spark, path))
-    if key not in _PUBLISHED:
-        out = work_path(spark, "clean_lines")
-        clean_order_lines(raw_order_lines(spark, base)).write.parquet(out)
-        _PUBLISHED[key] = out
-    return spark.read.parquet(_PUBLISHED[key])
+    return stored_once(spark, base, "clean_lines", ["order_lines"], write)
 
 
 def run_clean_order_lines(spark, base: str, path: str | None = None, view_name: str = "sales") -> DataFrame:
@@ -660,8 +640,8 @@ def run_compact_order_lines(spark, base):
     from tessera.session import work_path
     from tessera.sources.sinks import compact_table
 
-    table, _ = publish_clean_order_lines(raw_order_lines(spark, base), work_path(spark, "clean_lines"))
-    src = table.inputFiles()[0].rsplit("/", 1)[0]
+    src = work_path(spark, "clean_lines")
+    publish_clean_order_lines(raw_order_lines(spark, base), src)
     return compact_table(spark, src, work_path(spark, "clean_lines_compacted"))
 
 

@@ -125,6 +125,14 @@ def insert_staff_with_ids(staff: DataFrame, changes: DataFrame) -> DataFrame:
     return assign_identity(inserts, CHANGE_ORDER, mark, "employee_id").select(*STAFF_COLUMNS)
 
 
+def append_new_staff(spark: SparkSession, staff_path: str, changes: DataFrame) -> DataFrame:
+    """Append the inserts of the change feed to the staff table at ``staff_path``; return the added rows."""
+    staff = spark.read.parquet(staff_path)
+    last = staff.agg(F.coalesce(F.max("employee_id"), F.lit(0)).alias("last")).first()["last"]
+    insert_staff_with_ids(staff, changes).write.mode("append").parquet(staff_path)
+    return spark.read.parquet(staff_path).where(F.col("employee_id") > last)
+
+
 def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Final staff rows after applying every accepted batch, and the rejected batches."""
     accepted = accepted_changes(changes)
@@ -196,7 +204,12 @@ def run_duplicate_count(spark, base):
 
 
 def run_insert_staff_with_ids(spark, base):
-    return insert_staff_with_ids(read_table(spark, base, "staff"), read_table(spark, base, "staff_changes"))
+    """Append new employees to a stored copy of the staff table and return them."""
+    from tessera.session import work_path
+
+    path = work_path(spark, "staff")
+    read_table(spark, base, "staff").select(*STAFF_COLUMNS).write.parquet(path)
+    return append_new_staff(spark, path, read_table(spark, base, "staff_changes"))
 
 
 def run_apply_staff_changes(spark, base):

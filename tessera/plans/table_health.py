@@ -19,6 +19,11 @@ def run_null_counts(spark: SparkSession, base: str) -> DataFrame:
     return quality.null_counts(read_table(spark, base, "order_lines"))
 
 
+def run_validate_listing_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls, repeated rows and mixed contents of the listing rows, whose fields are all text."""
+    return quality.validate_table(read_table(spark, base, "listing_rows"))
+
+
 def run_auto_clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Clean the raw order lines and write them as Parquet (the input's format)."""
     from tessera.session import work_path

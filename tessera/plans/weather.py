@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import has_key, is_json_object, json_number, parse_document
 from tessera.functions.text import path_segment
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored_once
 
 ARRAY_FEED = "array_feed"
 MAP_FEED = "map_feed"
@@ -254,12 +254,17 @@ def missing_city_years(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 def publish_silver(array_feed: DataFrame, map_feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validate, flatten, merge and overwrite silver at ``path`` partitioned by year.
 
-    Returns (silver read back, quarantined payloads, city-years missing from a feed).
+    Payloads that are not valid go to ``<path>_quarantine`` and city-years that
+    one feed lacks to ``<path>_missing``. Returns the three tables read back.
     """
+    spark, path = array_feed.sparkSession, path.rstrip("/")
     primary, secondary = normalize_array_feed(array_feed), normalize_map_feed(map_feed)
-    build_silver(primary, secondary).write.mode("overwrite").partitionBy("year").parquet(path)
-    silver = array_feed.sparkSession.read.parquet(path).select(*SILVER_COLUMNS)
-    return silver, invalid_payloads(array_feed, map_feed), missing_city_years(primary, secondary)
+    # Rows of one year come together first, else every task writes a file for each year.
+    build_silver(primary, secondary).hint("rebalance", F.col("year")).write.mode("overwrite").partitionBy("year").parquet(path)
+    silver = spark.read.parquet(path).select(*SILVER_COLUMNS)
+    invalid_payloads(array_feed, map_feed).write.mode("overwrite").parquet(f"{path}_quarantine")
+    missing_city_years(primary, secondary).write.mode("overwrite").parquet(f"{path}_missing")
+    return silver, spark.read.parquet(f"{path}_quarantine"), spark.read.parquet(f"{path}_missing")
 
 
 def feed_overlap_counts(primary: DataFrame, secondary: DataFrame) -> DataFrame:
@@ -382,9 +387,8 @@ def backfill_manifest(
     )
 
 
-def extend_place_cache(places: DataFrame, array_feed: DataFrame) -> DataFrame:
-    """Insert-only merge: cached names unchanged, new cities from landed payloads appended."""
-    cache = earliest_places(places)
+def new_places(cache: DataFrame, array_feed: DataFrame) -> DataFrame:
+    """Cities of landed payloads whose names the cache lacks, each as its earliest landing gives it."""
     p = parsed_landings(array_feed, ARRAY_FEED)
     lat, lon = json_number(F.col("doc"), "$.latitude"), json_number(F.col("doc"), "$.longitude")
     seen = p.where(F.col("is_object") & lat.isNotNull() & lon.isNotNull()).select(
@@ -396,8 +400,16 @@ def extend_place_cache(places: DataFrame, array_feed: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct("latitude", "longitude", "elevation", "landed_at"), F.struct("landed_at", "latitude", "longitude")).alias("_p"))
         .select("name", "_p.latitude", "_p.longitude", "_p.elevation", F.col("_p.landed_at").alias("cached_at"))
     )
-    new = incoming.join(cache.select("name"), "name", "left_anti")
-    return cache.select("name", "latitude", "longitude", "elevation", "cached_at").unionByName(new)
+    return incoming.join(cache.select("name"), "name", "left_anti")
+
+
+def extend_place_cache(spark: SparkSession, cache_path: str, array_feed: DataFrame) -> DataFrame:
+    """Append the new cities of landed payloads to the cache table at ``cache_path``; return the table.
+
+    Rows already in the table are never changed.
+    """
+    new_places(spark.read.parquet(cache_path), array_feed).write.mode("append").parquet(cache_path)
+    return spark.read.parquet(cache_path)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
@@ -408,8 +420,8 @@ def _feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def silver_from(spark: SparkSession, base: str) -> DataFrame:
-    a, m = _feeds(spark, base)
-    return build_silver(normalize_array_feed(a), normalize_map_feed(m))
+    """The silver table for the feeds under ``base``, written once and read by every summary."""
+    return stored_once(spark, base, "silver", [ARRAY_FEED, MAP_FEED], lambda path: publish_silver(*_feeds(spark, base), path)).select(*SILVER_COLUMNS)
 
 
 def run_invalid_payloads(spark, base):
@@ -463,7 +475,13 @@ def run_backfill_manifest(spark, base):
 
 
 def run_extend_place_cache(spark, base):
-    return extend_place_cache(read_table(spark, base, "places"), read_table(spark, base, ARRAY_FEED))
+    """Store the cached places, one row per name, then append the cities that the payloads add."""
+    from tessera.session import work_path
+
+    path = work_path(spark, "places")
+    cached = earliest_places(read_table(spark, base, "places"))
+    cached.select("name", "latitude", "longitude", "elevation", "cached_at").write.parquet(path)
+    return extend_place_cache(spark, path, read_table(spark, base, ARRAY_FEED))
 
 
 def run_missing_city_years(spark, base):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV written with a header, text kept exactly (Spark's writer trims leading and
 # trailing spaces unless told not to), quotes escaped by doubling.
@@ -38,6 +39,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def append_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Add a run's counts (``measure``, ``value``, ``written_at``) to the log at ``path``."""
+    rows = spark.createDataFrame(list(counts.items()), "measure string, value bigint").coalesce(1)
+    rows.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
 def write_like_source(df: DataFrame, path: str, fmt: str) -> str:
     """Write in the input's format ('csv', 'json' or 'parquet') and return the path."""
     fmt = fmt.lower()
