@@ -1,11 +1,12 @@
 """Benchmark decontamination: find passages of benchmark items in texts, even when they were edited a little.
 
-Items are cut into overlapping pieces. A piece of n bytes that occurs with at
+A passage is any stretch of ``PIECE`` bytes of an item, from whatever byte it
+begins, or the whole of a shorter item. A passage of n bytes that occurs with at
 most e edits shares at least ``n - q + 1 - q * e`` of its q-grams with the place
 where it occurs, and they lie on diagonals (position in the text minus position
-in the piece) no more than e apart. So the shared q-grams are counted in
-overlapping bands of diagonals, only bands that reach that number are kept, and
-an alignment inside the band decides.
+in the item) no more than e apart. So the q-grams that a text shares with an item
+are put into overlapping bands of diagonals, only passages that have that number
+in one band are kept, and an alignment inside the band decides.
 """
 
 from __future__ import annotations
@@ -21,100 +22,141 @@ from pyspark.sql import functions as F
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, text_slices
 from tessera.sources.tables import read_table
 
-#: Bytes of a piece, bytes of it for each edit allowed, and bytes of a q-gram.
+#: Bytes of a passage, bytes of it for each edit allowed, and bytes of a q-gram.
 PIECE, PER_EDIT, Q = 80, 16, 10
 #: Bytes of items that are compared in one pass over the texts.
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 1 << 24
+#: Passages that are aligned at once.
+ALIGNED = 4096
 
 
-class Pieces(NamedTuple):
-    """Pieces of items side by side in ``data``, and all their q-grams sorted by hash."""
+class Items(NamedTuple):
+    """Items side by side in ``data``, and all their q-grams sorted by hash.
 
-    item: np.ndarray
+    ``lengths`` and ``edits`` are the bytes of an item's passages and the edits
+    allowed in one; ``owner`` and ``place`` say where a q-gram stands.
+    """
+
+    ids: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    lengths: np.ndarray
     edits: np.ndarray
     grams: np.ndarray
-    piece: np.ndarray
+    owner: np.ndarray
     place: np.ndarray
     filter: np.ndarray
 
 
-def cut_items(items: list[tuple[int, str]]) -> Pieces:
-    """Pieces of ``PIECE`` bytes, each half a piece after the one before it, the last one at the end of its item."""
-    owner, texts = [], []
-    for item, text in items:
-        raw = lower_ascii(np.frombuffer(text.encode(), np.uint8))
-        last = max(len(raw) - PIECE, 0)
-        for at in sorted({*range(0, last, PIECE // 2), last}) if len(raw) >= Q else []:
-            owner.append(item)
-            texts.append(raw[at : at + PIECE])
-    sizes = np.array([len(t) for t in texts], np.int64)
+class Passages(NamedTuple):
+    """Passages that a text may have: its row, the item, the passage's first byte in the item and the band's first diagonal."""
+
+    row: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+    diagonal: np.ndarray
+
+
+def index_items(items: list[tuple[int, str]]) -> Items:
+    """All q-grams of the items that have at least one."""
+    raw = [(item, lower_ascii(np.frombuffer(text.encode(), np.uint8))) for item, text in items]
+    raw = [(item, text) for item, text in raw if len(text) >= Q]
+    sizes = np.array([len(text) for _, text in raw], np.int64)
     starts = np.cumsum(sizes) - sizes
-    data = np.concatenate(texts) if texts else np.empty(0, np.uint8)
+    data = np.concatenate([text for _, text in raw]) if raw else np.empty(0, np.uint8)
     hasher = SpanHasher()
-    piece = np.repeat(np.arange(len(texts)), sizes - Q + 1)
-    place = np.arange(len(piece)) - np.repeat(np.cumsum(sizes - Q + 1) - (sizes - Q + 1), sizes - Q + 1)
-    at = starts[piece] + place
+    owner, place = _counted(sizes - Q + 1)
+    at = starts[owner] + place
     grams = hasher.spans(hasher.prefix(data), at, at + Q)
     order = np.argsort(grams, kind="stable")
     bits = np.zeros(FILTER_BITS, bool)
     bits[grams & np.uint64(FILTER_BITS - 1)] = True
-    return Pieces(np.array(owner, np.int64), data, starts, sizes, sizes // PER_EDIT, grams[order], piece[order], place[order], bits)
+    lengths = np.minimum(sizes, PIECE)
+    return Items(np.array([item for item, _ in raw], np.int64), data, starts, sizes, lengths, lengths // PER_EDIT, grams[order], owner[order], place[order], bits)
+
 
+def _counted(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each k, ``n[k]`` times k, and beside it the numbers from 0 to ``n[k] - 1``."""
+    return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
-def _candidates(part: TextSlice, data: np.ndarray, pieces: Pieces, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, piece and first diagonal of every band that shares enough q-grams with a piece."""
-    none = np.empty(0, np.int64)
+
+def _candidates(part: TextSlice, data: np.ndarray, items: Items, hasher: SpanHasher) -> Passages:
+    """Every passage that shares enough q-grams with a text in one band."""
     grams = hasher.windows(hasher.prefix(data), Q)
-    at = np.flatnonzero(pieces.filter[grams & np.uint64(FILTER_BITS - 1)])
-    low, high = np.searchsorted(pieces.grams, grams[at], "left"), np.searchsorted(pieces.grams, grams[at], "right")
+    at = np.flatnonzero(items.filter[grams & np.uint64(FILTER_BITS - 1)])
+    low, high = np.searchsorted(items.grams, grams[at], "left"), np.searchsorted(items.grams, grams[at], "right")
     row = np.searchsorted(part.offsets, at, "right") - 1
     found = (high > low) & (at + Q <= part.offsets[row + 1])
     at, low, n, row = at[found], low[found], (high - low)[found], row[found]
     if not len(at):
-        return none, none, none
-    hit = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    piece, row = pieces.piece[hit], np.repeat(row, n)
+        return Passages(*[np.empty(0, np.int64)] * 4)
+    which, nth = _counted(n)
+    hit = low[which] + nth
+    item, place, row = items.owner[hit], items.place[hit], row[which]
     # Bands are twice as wide as the edits allowed and begin half a band apart.
-    half = pieces.edits[piece] + 1
-    band = (np.repeat(at, n) - pieces.place[hit] + PIECE) // half
-    band, piece, row = np.concatenate((band, band - 1)), np.tile(piece, 2), np.tile(row, 2)
-    order = np.lexsort((band, piece, row))
-    band, piece, row = band[order], piece[order], row[order]
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(band) != 0) | (np.diff(piece) != 0) | (np.diff(row) != 0))))
-    count = np.diff(np.append(new, len(band)))
-    band, piece, row = band[new], piece[new], row[new]
-    enough = count >= np.maximum(pieces.sizes[piece] - Q + 1 - Q * pieces.edits[piece], 1)
-    band, piece, row = band[enough], piece[enough], row[enough]
-    return row, piece, band * (pieces.edits[piece] + 1) - PIECE
-
-
-def banded_edits(text: np.ndarray, pattern: np.ndarray, first: int, width: int) -> int:
-    """Fewest edits between ``pattern`` and a stretch of ``text``, over alignments on diagonals ``first`` to ``first + width - 1``."""
-    padded = np.full(len(pattern) + width, 256, np.int32)
-    low, high = max(first, 0), min(first + len(padded), len(text))
-    if low < high:
-        padded[low - first : high - first] = text[low:high]
-    steps = np.arange(width)
-    edits = np.zeros(width, np.int64)
-    for k, byte in enumerate(pattern):
-        same = edits + (padded[k : k + width] != byte)
-        skipped = np.append(edits[1:] + 1, len(pattern) + 1)
-        edits = np.minimum.accumulate(np.minimum(same, skipped) - steps) + steps
-    return int(edits.min())
+    band = (at[which] - place) // (items.edits[item] + 1)
+    band, item, place, row = np.concatenate((band, band - 1)), np.tile(item, 2), np.tile(place, 2), np.tile(row, 2)
+    order = np.lexsort((place, band, item, row))
+    band, item, place, row = band[order], item[order], place[order], row[order]
+    group = np.cumsum(np.concatenate(([0], (np.diff(band) != 0) | (np.diff(item) != 0) | (np.diff(row) != 0))))
+    # The q-grams from one to the last one needed must fit into a passage; all passages that have them are kept.
+    length, edits = items.lengths[item], items.edits[item]
+    last = np.arange(len(group)) + np.maximum(length - Q + 1 - Q * edits, 1) - 1
+    inside = last < len(group)
+    last = np.where(inside, last, 0)
+    k = np.flatnonzero(inside & (group[last] == group) & (place[last] - place <= length - Q))
+    first = np.maximum(place[last[k]] - (length[k] - Q), 0)
+    end = np.minimum(place[k], items.sizes[item[k]] - length[k]) + 1
+    again = np.flatnonzero(np.diff(group[k]) == 0) + 1
+    first[again] = np.maximum(first[again], end[again - 1])
+    which, nth = _counted(np.maximum(end - first, 0))
+    k = k[which]
+    return Passages(row[k], item[k], first[which] + nth, band[k] * (edits[k] + 1))
+
+
+def banded_edits(texts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For each column, the fewest edits between the pattern and a stretch of the text.
+
+    Row k of ``texts`` is the byte that the first diagonal pairs with row k of
+    ``patterns``. ``texts`` has one row more than ``patterns`` for each diagonal.
+    """
+    width = len(texts) - len(patterns)
+    steps = np.arange(width, dtype=np.int16)[:, None]
+    edits = np.zeros((width, texts.shape[1]), np.int16)
+    for k, byte in enumerate(patterns):
+        best = edits + (texts[k : k + width] != byte)
+        best[:-1] = np.minimum(best[:-1], edits[1:] + 1)
+        edits = np.minimum.accumulate(best - steps, axis=0) + steps
+    return edits.min(axis=0)
+
+
+def _edits(part: TextSlice, data: np.ndarray, items: Items, found: Passages) -> np.ndarray:
+    """The fewest edits with which each text has its passage near the band."""
+    out = np.zeros(len(found.row), np.int64)
+    lengths = items.lengths[found.item]
+    for n in np.unique(lengths):
+        own = np.flatnonzero(lengths == n)
+        e = n // PER_EDIT
+        for k in np.split(own, range(ALIGNED, len(own), ALIGNED)):
+            row, item, place = found.row[k], found.item[k], found.place[k]
+            at = found.diagonal[k] + place - e + np.arange(n + 4 * e + 2)[:, None]
+            inside = (at >= part.offsets[row]) & (at < part.offsets[row + 1])
+            texts = np.where(inside, data[np.where(inside, at, 0)], np.int16(256))
+            out[k] = banded_edits(texts, items.data[items.starts[item] + place + np.arange(n)[:, None]])
+    return out
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``item_id``, ``start`` and ``edits`` for every item of which a text has a piece.
-
-    ``items`` has ``item_id`` and ``text``. ``start`` is about the byte of the text
-    at which the first such piece begins, ``edits`` the fewest edits of any. One
-    edit is allowed per 16 bytes; the case of A to Z doesn't count. Items of fewer
-    than 10 bytes and null texts match nothing. The items are read in blocks of
-    bounded size, each compared with all texts.
+    """``key``, ``item_id``, ``start`` and ``edits`` for every item of which a text has a passage.
+
+    ``items`` has ``item_id`` and ``text``. A passage is any 80 bytes of an item, or
+    a shorter item as a whole. ``start`` is about the byte of the text at which the
+    first passage begins, ``edits`` the fewest edits of any. One edit is allowed per
+    16 bytes; the case of A to Z doesn't count. Items of fewer than 10 bytes and
+    null texts match nothing. The items are read in blocks of bounded size, each
+    compared with all texts.
     """
     spark = docs.sparkSession
     items = items.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
@@ -124,33 +166,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        here = rows.mapInArrow(_search(spark.sparkContext.broadcast(cut_items([tuple(r) for r in own])), key), schema)
+        here = rows.mapInArrow(_search(spark.sparkContext.broadcast(index_items([tuple(r) for r in own])), key), schema)
         found = here if found is None else found.union(here)
     return found.groupBy(key, "item_id").agg(F.min("start").alias("start"), F.min("edits").alias("edits"))
 
 
 def _search(shared, key: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, pieces = SpanHasher(), shared.value
+        hasher, items = SpanHasher(), shared.value
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 data = lower_ascii(part.data)
-                out = []
-                for row, piece, first in zip(*_candidates(part, data, pieces, hasher)):
-                    begin, end, e = part.offsets[row], part.offsets[row + 1], pieces.edits[piece]
-                    pattern = pieces.data[pieces.starts[piece] : pieces.starts[piece] + pieces.sizes[piece]]
-                    edits = banded_edits(data[begin:end], pattern, first - begin - e, 4 * e + 2)
-                    if edits <= e:
-                        out.append((part.first + row, pieces.item[piece], max(first - begin, 0), edits))
-                if out:
-                    rows, item, start, edits = map(np.array, zip(*out))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *(pa.array(x.astype(np.int64)) for x in (item, start, edits))], [key, "item_id", "start", "edits"])
+                found = _candidates(part, data, items, hasher)
+                edits = _edits(part, data, items, found)
+                ok = edits <= items.edits[found.item]
+                if ok.any():
+                    row, item, place, diagonal = (x[ok] for x in found)
+                    start = np.maximum(diagonal + place - part.offsets[row], 0)
+                    columns = [pa.array(x.astype(np.int64)) for x in (items.ids[item], start, edits[ok])]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + row)), *columns], [key, "item_id", "start", "edits"])
 
     return work
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has no piece of any item."""
+    """The rows of ``docs``, all columns, whose text has no passage of any item."""
     return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
 
 

@@ -130,6 +130,20 @@ def test_leaks_survive_small_edits_only(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_quotes_from_every_byte_of_an_item(spark):
+    """Quotes of 80 bytes, as they are and with five edits, are found wherever they begin; those with eight are not."""
+    draw = random.Random(4)
+    item = "".join(draw.choice("abcdefghij ") for _ in range(230))
+    changed = lambda quote, places: "".join("#" if k in places else c for k, c in enumerate(quote))
+    rows = []
+    for at in range(len(item) - 79):
+        quote = item[at : at + 80]
+        versions = (quote, changed(quote, {6, 22, 38, 54, 70}), changed(quote, range(4, 80, 10)))
+        rows += [(10 * at + k, f"{'<' * 30}{text}{'>' * 30}") for k, text in enumerate(versions)]
+    found = find_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.edits for r in found} == {10 * at + k: 5 * k for at in range(len(item) - 79) for k in (0, 1)}
+
+
 def test_language_of_held_out_texts(spark):
     parts = {"aa": ["the", "ing", "was", "tion"], "bb": ["sch", "ung", "über", "ich"]}
     draw = random.Random(1)
