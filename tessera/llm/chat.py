@@ -64,6 +64,13 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``tree``, where null equals null, and on ``keys``."""
+    other = {k: f"_right_{k}" for k in ["tree", *keys]}
+    same = reduce(Column.__and__, (F.col(k) == F.col(other[k]) for k in keys), F.col("tree").eqNullSafe(F.col(other["tree"])))
+    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
+
+
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages of the ``branches`` best branches of every tree (None: of all branches).
 
@@ -72,13 +79,14 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     scores go to the smaller last message), ``depth`` (from 0) and ``message``.
     A message whose parent is null or missing begins a tree of its own within
     ``tree``. Messages whose replies run in a circle have no first message and
-    are left out. A null score counts as 0.
+    are left out. A null score counts as 0. Messages with a null ``tree`` belong to
+    one tree, as in a grouping.
     """
     spark = messages.sparkSession
     nodes = messages.select("tree", "message", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
     sizes = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-    reach = nodes.join(known, ["tree", "parent"], "left").join(sizes, "tree", "left").select(
+    reach = _joined(_joined(nodes, known, ["parent"], "left"), sizes, [], "left").select(
         "tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length"), F.coalesce("size", F.lit(1)).alias("size")
     )
     # Level k holds each message's ancestor 2**k steps up. A tree of n messages
@@ -91,13 +99,13 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         done.append(levels[-1].where(F.col("size") <= steps))
         now = levels[-1].where(F.col("size") > steps)
         above = now.select("tree", F.col("message").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("length").alias("_length"))
-        further = now.where("up IS NOT NULL").join(above, ["tree", "up"]).select(
+        further = _joined(now.where("up IS NOT NULL"), above, ["up"]).select(
             "tree", "message", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("length") + F.col("_length")).alias("length"), "size"
         )
         levels.append(_written(spark, further.unionByName(now.where("up IS NULL")), "replies"))
     answered = levels[0].where("up IS NOT NULL").select("tree", F.col("up").alias("message")).distinct()
     totals = reduce(DataFrame.unionByName, done, levels[-1])
-    ends = totals.where("up IS NULL").join(answered, ["tree", "message"], "left_anti")
+    ends = _joined(totals.where("up IS NULL"), answered, ["message"], "left_anti")
     if branches == 1:
         best = F.struct((-F.col("score")).alias("score"), "message", "length")
         chosen = ends.groupBy("tree").agg(F.min(best).alias("best")).select("tree", F.lit(1).alias("branch"), "best.message", "best.length")
@@ -112,7 +120,7 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     for k in range(len(levels) - 2, -1, -1):
         path = path.unionByName(last.where(F.col("depth").between(2**k, 2 ** (k + 1) - 1)))
         jumps = levels[k].where("up IS NOT NULL").select("tree", "message", "up")
-        higher = path.join(jumps, ["tree", "message"]).select("tree", "branch", (F.col("depth") - 2**k).alias("depth"), F.col("up").alias("message"))
+        higher = _joined(path, jumps, ["message"]).select("tree", "branch", (F.col("depth") - 2**k).alias("depth"), F.col("up").alias("message"))
         path = _written(spark, path.unionByName(higher), "branch-messages")
     return path.unionByName(last.where("depth = 0"))
 
@@ -126,7 +134,7 @@ def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     path = best_branches(messages, branches)
     turns = messages.select("tree", "message", (F.col("role") == ASSISTANT).alias("said"), format_turn(F.col("role"), F.coalesce("text", F.lit(""))).alias("turn"))
-    rows = path.join(turns, ["tree", "message"]).groupBy("tree", "branch").agg(F.sort_array(F.collect_list(F.struct("depth", "message", "said", "turn"))).alias("turns"))
+    rows = _joined(path, turns, ["message"]).groupBy("tree", "branch").agg(F.sort_array(F.collect_list(F.struct("depth", "message", "said", "turn"))).alias("turns"))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("mask"))
 
     def add(done: Column, t: Column) -> Column:
@@ -140,6 +148,7 @@ def conversations_as_trees(conversations: DataFrame) -> DataFrame:
     """Conversations as trees without branches: each turn answers the one before it.
 
     Turns with equal numbers follow each other by role and text; nulls come first.
+    All turns with a null ``conv_id`` make up one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = conversations.select("conv_id", F.col("role").cast("string"), F.col("text").cast("string"), F.row_number().over(order).alias("message"))

@@ -74,6 +74,14 @@ def test_conversations_with_gaps_ties_and_nulls(spark):
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (1, 0, "user", "b"), (None, 2, "user", "c"), (None, 1, "assistant", "de")]
+    found = {r.conv_id: r for r in format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert {k: (r.n_turns, r.loss_chars) for k, r in found.items()} == {None: (3, 2), 1: (1, 0)}
+    assert found[None].formatted == "[INST]user\na[/INST]<s>de</s>[INST]user\nc[/INST]"
+
+
 def test_branches_of_long_chains_and_bushy_trees(spark):
     """Chains of many lengths and random trees: every message of the best branch, found by walking up."""
     rng = random.Random(7)
