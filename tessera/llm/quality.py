@@ -126,14 +126,15 @@ def _all(rule: tuple[Condition, ...], values: Column) -> Column:
 
 
 def learn_decision_list(
-    labelled: DataFrame, features: list[str], max_rules: int = 8, max_conditions: int = 3, intervals: int = 50, min_precision: float = 0.95, min_covered: int = 5
+    labelled: DataFrame, features: list[str], max_conditions: int = 3, intervals: int = 50, min_precision: float = 0.95, min_covered: int = 5
 ) -> DecisionList:
     """Learn rules for the rows whose ``poor`` is true.
 
     ``labelled`` has ``poor`` (boolean), ``aside`` (boolean: rows used to prune
     and to judge rules, not to grow them) and a struct ``values`` of the
     features. Rows with a null ``poor`` are left out. Without poor rows, or when
-    no rule is precise, the list is empty and covers nothing. Thresholds lie half
+    no rule is precise, the list is empty and covers nothing. Rules are added as long
+    as a new one is precise and covers enough poor rows. Thresholds lie half
     way between values that occur, so that a rule keeps its distance from both
     sides.
     """
@@ -145,7 +146,7 @@ def learn_decision_list(
     seen = {f: sorted({*(first[f] or []), *(rest[f] or [])}) for f in features}
     cuts = {f: [(a + b) / 2 for a, b in zip(seen[f], seen[f][1:])] for f in features}
     rules: list[tuple[Condition, ...]] = []
-    while len(rules) < max_rules:
+    while True:
         left = rows.where(~DecisionList(tuple(rules)).poor(value))
         rule: tuple[Condition, ...] = ()
         while len(rule) < max_conditions:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm.language import identify_language, train_context_trees
 from tessera.llm.leaks import find_leaks, without_leaks
 from tessera.llm.nearcopies import near_copies, one_of_each_group
-from tessera.llm.quality import base_failed, keep_good_texts, text_statistics
+from tessera.llm.quality import base_failed, keep_good_texts, learn_decision_list, text_statistics
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.scoring import score_texts
 from tessera.llm.secrets import RULES, mask_secrets, scan_versions
@@ -198,6 +198,15 @@ def test_rules_drop_what_labels_call_poor(spark):
     assert docs.select(base_failed(F.lit(49), F.lit(0)).alias("x")).first().x
 
 
+def test_every_kind_of_poor_row_gets_a_rule(spark):
+    kinds = [f"f{k}" for k in range(10)]
+    flags = F.struct(*((F.col("id") % 20 == k).cast("double").alias(f) for k, f in enumerate(kinds)))
+    rows = spark.range(400).select((F.col("id") % 20 < 10).alias("poor"), (F.col("id") % 3 == 0).alias("aside"), flags.alias("values")).cache()
+    rules = learn_decision_list(rows, kinds)
+    assert {rule[0].feature for rule in rules.rules} == set(kinds)
+    assert rows.where(rules.poor(F.col("values")) != F.col("poor")).count() == 0
+
+
 def test_secrets_are_found_once_per_content_and_masked(spark, tmp_out):
     # Invented credentials.
     rows = [(1, 'x password = "abcdefghijkl" y'), (2, 'x password = "abcdefghijkl" y'), (3, "AKIA" + "B" * 14), (4, "token: short"), (5, None), (6, "0123456789abcdef é")]
