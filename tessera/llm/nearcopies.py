@@ -35,8 +35,8 @@ from tessera.sources.tables import read_table
 
 #: Cells that may be set aside, as a percentage of those that may differ.
 ROOM = 25
-#: Bits of the filters that spare rows from a shuffle; a power of two.
-FILTER_BITS = 1 << 26
+#: Bits for each key in the filters that spare rows from a shuffle, and bits that a filter has at most (64 MB).
+BITS_PER_KEY, MOST_BITS = 8, 1 << 29
 
 
 class Bands:
@@ -100,18 +100,19 @@ def _filled_cells(grams: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[n
 
 
 def _filter_of(keys: DataFrame, column: Column) -> np.ndarray:
-    """A bit map of fixed size that has the bit of every key; it lets some others through."""
-    bit = F.pmod(column, F.lit(FILTER_BITS))
-    words = keys.select(F.shiftright(bit, 5).cast("int").alias("word"), F.expr("1L").alias("one"), F.pmod(bit, F.lit(32)).cast("int").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    """A bit map that has the bit of every key; it lets some others through. Its size, a power of two, follows the number of ``keys``."""
+    size = min(max(1 << (BITS_PER_KEY * keys.count()).bit_length(), 64), MOST_BITS)
+    bit = F.pmod(column, F.lit(size))
+    words = keys.select(F.shiftright(bit, 6).cast("int").alias("word"), F.expr("1L").alias("one"), F.pmod(bit, F.lit(64)).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
+    out = np.zeros(size // 64, np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys & (FILTER_BITS - 1)
-    return (bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+    bit = keys & (64 * len(bits) - 1)
+    return (bits[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
 def _cells_of(texts: DataFrame, width: int, percent: int, passing: np.ndarray | None = None) -> DataFrame:

@@ -163,7 +163,7 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
 
         return work
 
-    grams = texts.mapInArrow(owners(), "gram long").groupBy("gram").count().where("count > 1")
+    grams = written(spark, texts.mapInArrow(owners(), "gram long").groupBy("gram").count().where("count > 1"), "repeated-grams")
     shared = spark.sparkContext.broadcast(_filter_of(grams, F.col("gram")))
     strings = texts.mapInArrow(owners(shared), "gram long, id long, start long, context binary")
 
