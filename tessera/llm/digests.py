@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import written
-from tessera.session import shuffle_partitions, work_path
+from tessera.session import work_path
+from tessera.sources.sinks import create_bucketed_table
 from tessera.sources.tables import read_table
 
 #: Texts that differ only in these characters are equal.
@@ -30,11 +31,7 @@ def open_index(spark: SparkSession, name: str, path: str, key_type: str = "bigin
     ``buckets`` is fixed when the index is made (default: the number of shuffle
     partitions). Choose it so that a bucket's digests fit a task's memory.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id {key_type}) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets or shuffle_partitions(spark)} BUCKETS "
-        "LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'"))
-    )
+    create_bucketed_table(spark, name, f"digest BINARY, keep_id {key_type}", "digest", path, buckets)
     return name
 
 
