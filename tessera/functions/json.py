@@ -44,9 +44,15 @@ def is_json_object(text: Column, doc: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """The text as one JSON document, else NULL; of a repeated key the last value counts.
 
-    The parser stops at the end of the first document. Inside brackets, anything
-    that follows it makes the whole text invalid or adds an element.
+    The parser stops at the end of the first document, so the text is read inside
+    brackets and again as a member of an object. A text that closes one of them
+    early, to hide what follows, leaves the other one invalid.
+
+    Repeated keys need ``spark.sql.variant.allowDuplicateKeys``, which this
+    switches on for the session.
     """
     SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    whole = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))

@@ -188,6 +188,23 @@ def exact_medians(df: DataFrame, columns: list[str] | None = None, accuracy: int
     return F.broadcast(names).join(found, "column_name", "left")
 
 
+def group_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(``key``, median) with the exact median of the non-null values of every group that has any.
+
+    Equal values are counted first, and running totals over all distinct values
+    place the middle ones, so a group of any size is spread over many tasks.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(F.col(key), F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_k"))
+    ranked = with_prefix_totals(counted, [F.asc(key), F.asc("_v")], ["_k"])
+    sizes = ranked.groupBy(key).agg(F.sum("_k").alias("_n"), F.max("_k_running_sum").alias("_end"))
+    rows = ranked.join(sizes.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")))
+    last = F.col("_k_running_sum") - F.col("_end") + F.col("_n")
+    first = last - F.col("_k") + 1
+    lower = F.when(F.expr("(_n + 1) div 2").between(first, last), F.col("_v"))
+    upper = F.when(F.expr("_n div 2 + 1").between(first, last), F.col("_v"))
+    return rows.groupBy(key).agg(((F.max(lower) + F.max(upper)) / 2).alias("median"))
+
+
 def approx_medians(df: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """(column_name, median) from the quantile sketch; rank error about n / accuracy.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -297,6 +297,28 @@ def merge_current_catalog(pages: DataFrame, current_path: str | None, out_path:
     return spark.read.parquet(out_path)
 
 
+def book_price_history(rows: DataFrame) -> DataFrame:
+    """One row per book and period in which its price and availability stayed the same.
+
+    ``rows`` are parsed records with their file. Each book has one observation
+    per date, from the file that landed last (then the greatest path), the last
+    record in it. Dates without an observation don't end a period; null prices
+    equal each other. ``price_change`` is the difference from the period before.
+    A book has at most one observation per date, so its windows stay small.
+    """
+    latest = F.max_by(F.struct("price", "availability"), F.struct("landed_at", "path", "position"))
+    seen = rows.where("book_id is not null").groupBy("book_id", "source_date").agg(latest.alias("now")).select("book_id", "source_date", "now.*")
+    in_order = Window.partitionBy("book_id").orderBy("source_date")
+    before = F.lag(F.struct("price", "availability")).over(in_order)
+    begins = ~before.eqNullSafe(F.struct("price", "availability"))
+    numbered = seen.withColumn("begins", begins).withColumn("period", F.sum(F.col("begins").cast("int")).over(in_order).cast("int"))
+    periods = numbered.groupBy("book_id", "period").agg(
+        F.first("price").alias("price"), F.first("availability").alias("availability"),
+        F.min("source_date").alias("first_seen"), F.max("source_date").alias("last_seen"), F.count("*").alias("observations"),
+    )
+    return periods.withColumn("price_change", F.col("price") - F.lag("price").over(Window.partitionBy("book_id").orderBy("period")))
+
+
 # --------------------------------------------------------------------------- record checks
 
 
@@ -403,3 +425,7 @@ def run_mixed_type_fields(spark, base):
 
 def run_validate_book_records(spark, base):
     return validate_book_records(_pages(spark, base))
+
+
+def run_book_price_history(spark, base):
+    return book_price_history(parse_records(page_records(_pages(spark, base))))

@@ -21,9 +21,10 @@ from tessera.functions.text import (
     quantity_sold,
     strip_rank_prefix,
 )
+from tessera.operators.quality import group_medians
 from tessera.operators.tables import ensure_columns
 from tessera.sources.sinks import CSV_READ, CSV_WRITE, append_counts
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored_once
 
 OUTPUT_COLUMNS = [
     "category_name", "product_title", "rank", "rank_category", "price_usd", "qty_sold", "pct_discount", "color_count",
@@ -90,6 +91,20 @@ def listing_stage_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def listing_category_report(products: DataFrame) -> DataFrame:
+    """Size, median price, mean discount, estimated sales and best seller of every category of consolidated listings."""
+    both = F.col("price_usd").cast("double") * F.col("qty_sold")
+    sold = F.when(F.col("product_title").isNotNull() & F.col("qty_sold").isNotNull(), F.struct(-F.col("qty_sold"), "product_title"))
+    figures = products.groupBy("category_name").agg(
+        F.count("*").alias("products"), F.avg("pct_discount").alias("avg_discount"), F.coalesce(F.sum("qty_sold"), F.lit(0)).alias("units_sold"),
+        F.coalesce(F.sum(both), F.lit(0.0)).alias("estimated_sales"), F.min(sold).alias("best"),
+    )
+    medians = group_medians(products, "category_name", "price_usd").withColumnRenamed("median", "median_price")
+    return figures.join(medians, "category_name", "left").select(
+        "category_name", "products", "median_price", "avg_discount", "units_sold", "estimated_sales", F.col("best.product_title").alias("best_seller")
+    )
+
+
 # --------------------------------------------------------------------------- jobs over a table folder
 
 
@@ -103,3 +118,8 @@ def run_consolidate_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def run_listing_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return listing_stage_counts(read_table(spark, base, "listing_rows"))
+
+
+def run_listing_category_report(spark: SparkSession, base: str) -> DataFrame:
+    rows = read_table(spark, base, "listing_rows")
+    return listing_category_report(stored_once(spark, base, "listings", ["listing_rows"], lambda path: consolidate_listings(rows).write.parquet(path)))

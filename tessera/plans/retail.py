@@ -16,7 +16,7 @@ sort. Running totals and bands over the global line order use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import mean_half_away, ratio_half_away
@@ -47,6 +47,12 @@ def drop_repeats_ignoring(df: DataFrame, id_col: str) -> DataFrame:
     return df.groupBy(*rest).agg(F.min(id_col).alias(id_col)).select(*df.columns)
 
 
+def typed_columns() -> list[Column]:
+    """The columns of clean lines, cast from those of raw lines."""
+    types = {"row_id": "bigint", "sales": "decimal(18,2)", "quantity": "int", "discount": "decimal(5,4)", "profit": "decimal(18,4)"}
+    return [F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in CLEAN_COLUMNS]
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Raw order lines to clean lines: deduplicated and typed.
 
@@ -54,15 +60,7 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     from zero; discount decimal(5,4); quantity int. Other columns keep their
     values.
     """
-    deduped = drop_repeats_ignoring(raw.select(*CLEAN_COLUMNS), "row_id")
-    return deduped.select(
-        F.col("row_id").cast("bigint"),
-        *[F.col(c) for c in KEY_COLUMNS[:16]],
-        F.col("sales").cast("decimal(18,2)").alias("sales"),
-        F.col("quantity").cast("int").alias("quantity"),
-        F.col("discount").cast("decimal(5,4)").alias("discount"),
-        F.col("profit").cast("decimal(18,4)").alias("profit"),
-    )
+    return drop_repeats_ignoring(raw.select(*CLEAN_COLUMNS), "row_id").select(*typed_columns())
 
 
 def publish_clean_order_lines(raw: DataFrame, path: str, view_name: str = "sales") -> tuple[DataFrame, dict]:

@@ -19,9 +19,10 @@ state depends only on its own changes, so the work partitions by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.hierarchy import reporting_lines
 from tessera.operators.ordered import with_prefix_totals
 from tessera.operators.quality import duplicate_count
 from tessera.sources.tables import read_table
@@ -133,46 +134,77 @@ def append_new_staff(spark: SparkSession, staff_path: str, changes: DataFrame) -
     return spark.read.parquet(staff_path).where(F.col("employee_id") > last)
 
 
-def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final staff rows after applying every accepted batch, and the rejected batches."""
+def _starts_and_edits(staff: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every id's first row, and the updates and deletes that found it present.
+
+    ``_start`` is the place in the change order of the insert that made a row,
+    null for stored rows. ``_at`` is that of an edit, and ``_deleted`` that of
+    the delete that ends the row, null if there is none; ``_at`` never exceeds it.
+    """
     accepted = accepted_changes(changes)
     when = F.struct(*[F.col(c) for c in CHANGE_ORDER])
 
     # Inserts: new ids continue from the largest existing id, in change order.
     inserts = accepted.where(F.col("op") == "insert").select(*CHANGE_ORDER, *FIELDS)
     mark = staff.agg(F.max("employee_id").alias("_max"))
-    inserted = assign_identity(inserts, CHANGE_ORDER, mark, "employee_id")
-
-    # Starting state of every id: the stored row (before all changes) or its insert.
-    inserted_start = inserted.select(*STAFF_COLUMNS, when.alias("_start"))
+    inserted_start = assign_identity(inserts, CHANGE_ORDER, mark, "employee_id").select(*STAFF_COLUMNS, when.alias("_start"))
     start_type = inserted_start.schema["_start"].dataType
-    stored_start = staff.select(*STAFF_COLUMNS, F.lit(None).cast(start_type).alias("_start"))
-    starts = stored_start.unionByName(inserted_start)
+    starts = staff.select(*STAFF_COLUMNS, F.lit(None).cast(start_type).alias("_start")).unionByName(inserted_start)
 
     # Updates and deletes keyed by id, compared with the start in change order.
     edits = accepted.where(F.col("op").isin("update", "delete") & F.col("employee_id").isNotNull()).select(
         "employee_id", "op", *[F.col(f).alias(f"_new_{f}") for f in FIELDS], when.alias("_at")
     )
     started = edits.join(starts.select("employee_id", "_start"), "employee_id")
-    after_start = started.where(F.col("_start").isNull() | (F.col("_at") > F.col("_start")))
+    after_start = started.where(F.col("_start").isNull() | (F.col("_at") > F.col("_start"))).drop("_start")
     first_delete = after_start.where(F.col("op") == "delete").groupBy("employee_id").agg(F.min("_at").alias("_deleted"))
-    live_updates = (
-        after_start.where(F.col("op") == "update")
-        .join(first_delete, "employee_id", "left")
-        .where(F.col("_deleted").isNull() | (F.col("_at") < F.col("_deleted")))
-    )
-    latest = live_updates.groupBy("employee_id").agg(
-        *[F.max_by(F.col(f"_new_{f}"), F.when(F.col(f"_new_{f}").isNotNull(), F.col("_at"))).alias(f"_upd_{f}")
-          for f in FIELDS]
+    found = after_start.join(first_delete, "employee_id", "left").where(F.col("_deleted").isNull() | (F.col("_at") <= F.col("_deleted")))
+    return starts, found
+
+
+def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Final staff rows after applying every accepted batch, and the rejected batches."""
+    starts, edits = _starts_and_edits(staff, changes)
+    # A delete gives no new values, so it can be among the edits whose latest values are taken.
+    latest = edits.groupBy("employee_id").agg(
+        F.bool_or(F.col("op") == "delete").alias("_gone"),
+        *[F.max_by(F.col(f"_new_{f}"), F.when((F.col("op") == "update") & F.col(f"_new_{f}").isNotNull(), F.col("_at"))).alias(f"_upd_{f}")
+          for f in FIELDS],
     )
     final = (
-        starts.join(first_delete, "employee_id", "left_anti")
-        .join(latest, "employee_id", "left")
+        starts.join(latest, "employee_id", "left")
+        .where(~F.coalesce("_gone", F.lit(False)))
         .select("employee_id", *[F.coalesce(F.col(f"_upd_{f}"), F.col(f)).alias(f) for f in FIELDS])
     )
     return final, rejected_batches(changes)
 
 
+def staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every employee's row, with the changes that began and ended it.
+
+    Version 1 is the stored or inserted row. Each update that finds the employee
+    present begins the next version, even if no value differs; a delete ends the
+    last one. ``from_change`` is null for stored rows, ``to_change`` while a
+    version is current, so the current versions are the rows of
+    :func:`apply_staff_changes`. One employee's changes are put in order by one
+    task, which spills to disk if they are many.
+    """
+    starts, edits = _starts_and_edits(staff, changes)
+    first = starts.select("employee_id", F.lit("start").alias("op"), F.col("_start").alias("_at"), *[F.col(f).alias(f"_new_{f}") for f in FIELDS])
+    events = first.unionByName(edits.drop("_deleted"))
+    of_employee = Window.partitionBy("employee_id").orderBy(F.asc_nulls_first("_at"))
+    so_far = of_employee.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = events.select(
+        "employee_id",
+        "op",
+        F.row_number().over(of_employee).alias("version"),
+        *[F.last(f"_new_{f}", ignorenulls=True).over(so_far).alias(f) for f in FIELDS],
+        F.col("_at.change_id").alias("from_change"),
+        F.lead("_at.change_id").over(of_employee).alias("to_change"),
+    )
+    return versions.where(F.col("op") != "delete").select("employee_id", "version", *FIELDS, "from_change", "to_change")
+
+
 def publish_staff_changes(staff: DataFrame, changes: DataFrame, path: str, rejects_path: str) -> DataFrame:
     """Apply the changes and write the new table and the rejects to new paths.
 
@@ -227,3 +259,13 @@ def run_apply_staff_changes(spark, base):
 def run_staff_rejected_batches(spark, base):
     """Change batches rejected whole, with the ops that caused it."""
     return rejected_batches(read_table(spark, base, "staff_changes"))
+
+
+def run_staff_history(spark, base):
+    """All versions of all employees' rows."""
+    return staff_history(read_table(spark, base, "staff"), read_table(spark, base, "staff_changes"))
+
+
+def run_staff_reporting_lines(spark, base):
+    """The organisation chart after all changes."""
+    return reporting_lines(apply_staff_changes(read_table(spark, base, "staff"), read_table(spark, base, "staff_changes"))[0])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import money_or_zero
 from tessera.functions.text import normalize_key
+from tessera.operators.tables import pivot_months
 from tessera.sources.tables import read_table
 
 # Fiscal months in order: April is month 1, March month 12.
@@ -109,6 +110,35 @@ def statement_year_totals(cells: DataFrame) -> DataFrame:
     )
 
 
+SIGNED_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+# Lines of the yearly sheet: which have a year total.
+SHEET_LINES = {
+    "revenue": True, "revenue_pct": False, "workforce_cost": True, "workforce_pct": False, "allocation": True, "allocation_pct": False,
+}
+
+
+def cost_statement_sheet(statement: DataFrame) -> DataFrame:
+    """The yearly cost sheet of every statement file: six lines, a column per fiscal month and a year total.
+
+    ``statement`` has the rows of :func:`monthly_cost_statement`. Figures copied as
+    text are read as numbers, null where they aren't one. Percentages have no total.
+    """
+    def number(c: str, signs: str) -> F.Column:
+        text = F.translate(c, signs, "")
+        return F.when(text.rlike(SIGNED_DECIMAL), text.cast("double"))
+
+    values = {c: F.col(c).cast("double") for c in SHEET_LINES}
+    values |= {"allocation": number("allocation", "£,"), "revenue_pct": number("revenue_pct", "£,%"), "allocation_pct": number("allocation_pct", "£,%")}
+    cells = statement.select("file", F.lower("month_name").alias("month"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("line"), v.alias("value")) for c, v in values.items()
+    ])).alias("c")).select("file", "month", "c.*")
+    months = [m.lower() for m in FISCAL_MONTHS]
+    wide = pivot_months(cells, ["file", "line"], "month", "value", months)
+    total = sum((F.coalesce(F.col(m).cast("decimal(30,6)"), F.lit(0)) for m in months), F.lit(0).cast("decimal(30,6)")).cast("double")
+    has_total = F.col("line").isin(*[c for c, totalled in SHEET_LINES.items() if totalled])
+    return wide.select("file", "line", *months, F.when(has_total, total).alias("total"))
+
+
 def project_revenue_matrix(cells: DataFrame) -> DataFrame:
     """Revenue per template project row and cross-tab month of its group.
 
@@ -162,3 +192,7 @@ def run_statement_year_totals(spark, base):
 
 def run_project_revenue_matrix(spark, base):
     return project_revenue_matrix(read_table(spark, base, "sheet_cells"))
+
+
+def run_cost_statement_sheet(spark, base):
+    return cost_statement_sheet(run_monthly_cost_statement(spark, base))

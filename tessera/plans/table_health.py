@@ -6,8 +6,10 @@ The operators themselves (:mod:`tessera.operators.quality`) work on any table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import quality
+from tessera.sources.files import null_tokens_to_null
 from tessera.sources.tables import read_table
 
 
@@ -36,3 +38,19 @@ def run_approx_impute_medians(spark: SparkSession, base: str) -> DataFrame:
     """Approximate fill values for the numeric columns of the deduplicated lines."""
     deduped = quality.snake_case_names(read_table(spark, base, "order_lines")).dropDuplicates()
     return quality.approx_medians(deduped).withColumnRenamed("median", "fill_value")
+
+
+def validate_text_table(df: DataFrame) -> DataFrame:
+    """Missing values, repeated records and columns mixing numbers with text, for a table of text.
+
+    A value is missing if it is null, empty or a usual word for it, such as N/A.
+    Missing values equal each other; other text is compared exactly.
+    """
+    found = quality.validate_table(null_tokens_to_null(df))
+    shown = F.when(F.col("check") == "mixed_types", "number,string").otherwise(F.col("value"))
+    return found.select("check", F.col("column_name").alias("field"), shown.alias("value"))
+
+
+def run_validate_text_table(spark, base):
+    """Validate the text fields of the listing rows."""
+    return validate_text_table(read_table(spark, base, "listing_rows").drop("source_file", "line_no"))

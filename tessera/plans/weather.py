@@ -102,6 +102,8 @@ PRIMARY_ONLY = [
 ]
 SECONDARY_ONLY = ["dew_point_temperature", "surface_pressure", "surface_temperature"]
 SILVER_COLUMNS = ["city", "date", "year", "month"] + SHARED + PRIMARY_ONLY + SECONDARY_ONLY
+# What the feeds send for a missing value.
+FILL_VALUE = -999.0
 
 
 # --------------------------------------------------------------------------- bronze
@@ -282,6 +284,23 @@ def feed_overlap_counts(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- gold
 
 
+def feed_agreement(primary: DataFrame, secondary: DataFrame, fill: float = FILL_VALUE) -> DataFrame:
+    """Per city and shared measure: days that both feeds have, mean difference (primary minus secondary) and correlation.
+
+    Nulls and the fill value count as missing. Cities without a common date are
+    left out. A series with fewer than two different values has no correlation.
+    """
+    measure = lambda side, m: F.nullif(F.col(f"{side}.{m}"), F.lit(fill))
+    both = primary.alias("a").join(secondary.alias("b"), ["city", "date"])
+    cells = both.select("city", F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), measure("a", m).alias("x"), measure("b", m).alias("y")) for m in SHARED])).alias("c"))
+    known = cells.select("city", "c.measure", F.when(F.col("c.y").isNotNull(), F.col("c.x")).alias("x"), F.when(F.col("c.x").isNotNull(), F.col("c.y")).alias("y"))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return known.groupBy("city", "measure").agg(
+        F.count("x").alias("days"), F.avg(F.col("x") - F.col("y")).alias("mean_difference"), F.avg(F.abs(F.col("x") - F.col("y"))).alias("mean_abs_difference"),
+        F.when(varies, F.covar_pop("x", "y") / (F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
+    )
+
+
 def city_year_summary(silver: DataFrame) -> DataFrame:
     return silver.groupBy("city", "year").agg(
         F.avg("temperature_mean").alias("average_temperature"),
@@ -321,9 +340,6 @@ def build_gold(spark: SparkSession, silver_path: str, out: str) -> DataFrame:
 
 
 # The map feed's documented fill value for a missing measurement.
-FILL_VALUE = -999.0
-
-
 def fill_value_counts(silver: DataFrame, fill: float = FILL_VALUE) -> DataFrame:
     """Per city, year and measure, how many silver values equal the fill value.
 
@@ -419,6 +435,15 @@ def _feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, ARRAY_FEED), read_table(spark, base, MAP_FEED)
 
 
+def normalized_feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Both feeds under ``base`` with one row per city and day, parsed once and stored."""
+    a, m = _feeds(spark, base)
+    return (
+        stored_once(spark, base, "array_days", [ARRAY_FEED], lambda path: normalize_array_feed(a).write.parquet(path)),
+        stored_once(spark, base, "map_days", [MAP_FEED], lambda path: normalize_map_feed(m).write.parquet(path)),
+    )
+
+
 def silver_from(spark: SparkSession, base: str) -> DataFrame:
     """The silver table for the feeds under ``base``, written once and read by every summary."""
     return stored_once(spark, base, "silver", [ARRAY_FEED, MAP_FEED], lambda path: publish_silver(*_feeds(spark, base), path)).select(*SILVER_COLUMNS)
@@ -492,3 +517,8 @@ def run_missing_city_years(spark, base):
 
 def run_fill_value_counts(spark, base):
     return fill_value_counts(silver_from(spark, base))
+
+
+def run_feed_agreement(spark, base):
+    """How closely the two feeds agree, per city and measure."""
+    return feed_agreement(*normalized_feeds(spark, base))

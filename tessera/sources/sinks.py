@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import shuffle_partitions
+
 # CSV written with a header, text kept exactly (Spark's writer trims leading and
 # trailing spaces unless told not to), quotes escaped by doubling.
 CSV_WRITE = {
@@ -58,12 +60,31 @@ def write_like_source(df: DataFrame, path: str, fmt: str) -> str:
     return path
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Save as a named Parquet table in the current catalog and return it."""
-    df.write.mode(mode).format("parquet").saveAsTable(name)
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None) -> DataFrame:
+    """Save as a named Parquet table in the current catalog and return it.
+
+    The files go to ``path`` if one is given, else to the warehouse. An
+    overwritten table's old files at another path stay there.
+    """
+    df.write.mode(mode).format("parquet").saveAsTable(name, **({"path": path} if path else {}))
     return df.sparkSession.table(name)
 
 
+def create_bucketed_table(spark: SparkSession, name: str, columns: str, key: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
+    """A named Parquet table bucketed and sorted by ``key``, so that joins on it move the other side only.
+
+    Nothing happens if the session knows the table; files already at ``path``
+    belong to it again. ``columns`` are given as in SQL. The number of buckets is
+    fixed for good (default: the shuffle partitions).
+    """
+    place = "LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'")) if path else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets or shuffle_partitions(spark)} BUCKETS {place}"
+    )
+    return spark.table(name)
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
@@ -97,8 +118,6 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None
     Each file then covers a narrow key range, so Parquet min/max statistics let
     a filter on the keys skip most files and row groups.
     """
-    from tessera.session import shuffle_partitions
-
     n = files or shuffle_partitions(df.sparkSession)
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

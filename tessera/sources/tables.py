@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,12 +77,16 @@ def stored_once(spark: SparkSession, base: str, name: str, inputs: list[str], wr
 
     ``write`` puts it into the work folder that it is given. That happens once
     per session and input version (file names, sizes and modification times),
-    so reports that share a derived table do not compute it again.
+    so reports that share a derived table do not compute it again. A table whose
+    folder was deleted is written anew.
     """
     paths = [f"{base.rstrip('/')}/{table}.parquet" for table in inputs]
     key = (spark.sparkContext.applicationId, name, *((p, _input_signature(spark, p)) for p in paths))
-    if key not in _STORED:
-        out = work_path(spark, name)
-        write(out)
-        _STORED[key] = out
+    if key in _STORED:
+        try:
+            return spark.read.parquet(_STORED[key])
+        except AnalysisException:  # deleted since
+            pass
+    _STORED[key] = work_path(spark, name)
+    write(_STORED[key])
     return spark.read.parquet(_STORED[key])

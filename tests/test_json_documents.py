@@ -6,7 +6,7 @@ from tessera.functions.json import parse_document
 
 
 def test_trailing_text_is_invalid_and_repeated_keys_are_not(spark):
-    texts = ['[1]', '[1] <html>', '{"a": 1, "a": 2}', '1, 2', '', None, ' {"b": []}\n']
+    texts = ['[1]', '[1] <html>', '{"a": 1, "a": 2}', '1, 2', '', None, ' {"b": []}\n', '[1]] <html>', '{"a": 1}} x', '{"a": 1}] , x', '1, "b": 2', '1} x', '[{"t": "]} x"}]']
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     found = [r.doc for r in rows.orderBy("n").select(F.to_json(parse_document(F.col("text"))).alias("doc")).collect()]
-    assert found == ["[1]", None, '{"a":2}', None, None, None, '{"b":[]}']
+    assert found == ["[1]", None, '{"a":2}', None, None, None, '{"b":[]}', None, None, None, None, None, '[{"t":"]} x"}]']

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -67,3 +68,31 @@ def test_approx_medians_within_rank_bound(spark, sf001):
 
 def test_profile_table_matches_sql(spark, sf001):
     assert assert_same_rows(table_health.run_profile_table(spark, sf001), sf001, retail_sql.PROFILE_TABLE_SQL) == 21
+
+
+def text_report_by_hand(rows, columns):
+    missing = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+    rows = [tuple(None if v in missing else v for v in r) for r in rows]
+    out = {("duplicates", None, str(len(rows) - len(set(rows))))}
+    for c, values in zip(columns, zip(*rows)):
+        present = [v for v in values if v is not None]
+        numbers = sum(bool(re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", v, re.A)) for v in present)
+        if len(present) < len(values):
+            out.add(("nulls", c, str(len(values) - len(present))))
+        if 0 < numbers < len(present):
+            out.add(("mixed_types", c, "number,string"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_table_report(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(f"{base}/listing_rows.parquet").drop("source_file", "line_no")
+    assert set(map(tuple, table_health.run_validate_text_table(spark, base).collect())) == text_report_by_hand(map(tuple, rows.collect()), rows.columns)
+
+
+def test_text_table_report_of_small_rows(spark):
+    """Made-up cells: words for missing values, numbers of all forms, and text that only looks like one."""
+    rows = [("1", " 2.5 ", "$5", None), ("x", "-.5e3", "1,000", ""), ("NA", "1e5", "1.2.3", "n/a"), ("x", "-.5e3", "1,000", "NULL"), ("n/A", "7", "5", "nan")]
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    assert set(map(tuple, table_health.validate_text_table(table).collect())) == text_report_by_hand(rows, table.columns)

@@ -118,3 +118,31 @@ def test_project_revenue_matrix(spark, cells):
         g = got[k]
         assert g[0] == w[0]
         assert (g[1] is None and w[1] is None) or math.isclose(g[1], w[1]), k
+
+
+def test_yearly_sheet(spark, cells):
+    """Every line of the sheet against the monthly statement, figures read as numbers by hand."""
+    base, _ = cells
+    months = [m.lower() for m in S.FISCAL_MONTHS]
+
+    def number(text, signs):
+        text = "".join(c for c in text or "" if c not in signs)
+        return float(text) if re.fullmatch(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *", text) else None
+
+    expected = {}
+    for r in S.run_monthly_cost_statement(spark, base).collect():
+        lines = {
+            "revenue": float(r.revenue), "workforce_cost": float(r.workforce_cost), "workforce_pct": r.workforce_pct,
+            "allocation": number(r.allocation, "£,"), "revenue_pct": number(r.revenue_pct, "£,%"), "allocation_pct": number(r.allocation_pct, "£,%"),
+        }
+        for line, value in lines.items():
+            expected.setdefault((r.file, line), {})[r.month_name.lower()] = value
+    found = S.run_cost_statement_sheet(spark, base).collect()
+    assert {(r.file, r.line) for r in found} == expected.keys() and len(found) == len(expected)
+    for r in found:
+        values = [expected[r.file, r.line].get(m) for m in months]
+        assert [r[m] for m in months] == values
+        total = None if r.line.endswith("_pct") else sum(v for v in values if v is not None)
+        assert r.total == (total if total is None else pytest.approx(total))
+    totals = {r.file: r for r in S.run_statement_year_totals(spark, base).collect()}
+    assert all(r.total == pytest.approx(float(totals[r.file].allocation_total)) for r in found if r.line == "allocation")
