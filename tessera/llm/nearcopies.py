@@ -7,7 +7,8 @@ every band of set sizes, and ``m`` is larger than the bound, so the sketches of
 two similar texts have equal cells. A join on cells therefore finds every similar
 pair; the sets themselves then decide.
 
-A cell that exactly two texts share names a pair to compare. Empty cells and
+Cells that one text alone has are sorted out first, by a pass that sends a few bytes
+of each cell only. A cell that exactly two texts share names a pair to compare. Empty cells and
 cells that more texts share, such as those that hold a common passage only, are
 set aside at first. ``m`` leaves room for a number of them: a similar text must
 share more cells than that. So each text may ignore as many of its cells for
@@ -17,10 +18,15 @@ through one text of each group. Texts that are still apart after that differ fro
 that text in some n-grams. Two of them that are similar must differ from it in
 partly the same way, so a join on these few n-grams finds them. So no link between
 different components is missed, and no group is written out as all its pairs.
+
+A pair is first compared by one parity bit for every few n-grams: each n-gram flips
+one bit, so the bits in which two sets differ are no more than the n-grams in which
+they do. Few pairs that are not similar pass, and only then are the sets sent.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +37,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
+from tessera.session import work_path
+from tessera.sources.sinks import create_bucketed_table
 from tessera.sources.tables import read_table
 
 #: Cells that may be set aside, as a percentage of those that may differ.
 ROOM = 25
 #: Bits for each key in the filters that spare rows from a shuffle, and bits that a filter has at most (64 MB).
-BITS_PER_KEY, MOST_BITS = 8, 1 << 29
+BITS_PER_KEY, MOST_BITS = 16, 1 << 29
+#: Cells that a task holds before it sends them on, and at most about so many that one task compares at once.
+HELD_CELLS = 1 << 21
 
 
 class Bands:
@@ -115,24 +125,110 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _cells_of(texts: DataFrame, width: int, percent: int, passing: np.ndarray | None = None) -> DataFrame:
-    """``key`` and ``node`` of each cell of each sketch; with a filter only what it passes, and with ``band`` and ``spare``."""
-    shared = texts.sparkSession.sparkContext.broadcast(passing)
+def _parts(cells: int) -> int:
+    """Leading bits of a cell's key by which cells are dealt out, so that a part holds about half of ``HELD_CELLS``."""
+    return min(max((2 * cells // HELD_CELLS).bit_length(), 8), 23)
+
+
+def _short(key: np.ndarray, parts: int) -> np.ndarray:
+    """The first 40 bits of each key after those that name its part, with them. Few different keys look alike."""
+    return (key.view(np.uint64) >> np.uint64(24 - parts)).view(np.int64)
+
+
+def _packed(keys: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """``part`` and ``cells``, five bytes for each cell of the part; of more than two equal ones, two."""
+    short = np.sort(np.concatenate(keys))
+    again = np.zeros(len(short), bool)
+    again[2:] = short[2:] == short[:-2]
+    short = short[~again]
+    part = short >> 40
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    low = short.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+    ends = np.append(first, len(short)).astype(np.int32) * 5
+    cells = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(low)])
+    return pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), cells], ["part", "cells"])
+
+
+def _repeated(part: int, cells: list[bytes]) -> pa.RecordBatch:
+    """The cells that occur more than once among those of one part."""
+    low = np.frombuffer(b"".join(cells), np.uint8).reshape(-1, 5)
+    short = np.zeros((len(low), 8), np.uint8)
+    short[:, 3:] = low
+    short = np.sort(short.view(">i8")[:, 0].astype(np.int64))
+    return pa.RecordBatch.from_pydict({"key": np.unique(short[1:][short[1:] == short[:-1]]) | part << 40})
+
+
+def _shared_cells(texts: DataFrame, width: int, percent: int, firsts: np.ndarray, parts: int) -> DataFrame:
+    """``key``, the short keys of cells that more than one set may have."""
+    chosen = texts.sparkSession.sparkContext.broadcast(firsts)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, bands, held = SpanHasher(), Bands(percent), []
+        for batch in batches:
+            batch = batch.filter(pa.array(_passes(chosen.value, batch.column(0).to_numpy())))
+            for part in text_slices(batch.column(1)):
+                held.append(_short(_filled_cells(*_sets(part, width, hasher), bands)[2], parts))
+                if sum(map(len, held)) > HELD_CELLS:
+                    yield _packed(held, parts)
+                    held = []
+        if sum(map(len, held)):
+            yield _packed(held, parts)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            for part, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if part != now and held:
+                    yield _repeated(now, held)
+                    held = []
+                now = part
+                held.append(cells)
+        if held:
+            yield _repeated(now, held)
+
+    packed = texts.mapInArrow(send, "part int, cells binary")
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "key long")
+
+
+def _cells_of(texts: DataFrame, width: int, percent: int, firsts: np.ndarray, shared: np.ndarray, parts: int) -> DataFrame:
+    """``key``, ``node``, ``band`` and ``spare`` of each cell that the filter of shared ones passes."""
+    context = texts.sparkSession.sparkContext
+    chosen, passing = context.broadcast(firsts), context.broadcast(shared)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bands, bits = SpanHasher(), Bands(percent), shared.value
+        hasher, bands = SpanHasher(), Bands(percent)
         for batch in batches:
-            for part in text_slices(batch.column(0)):
+            batch = batch.filter(pa.array(_passes(chosen.value, batch.column(0).to_numpy())))
+            for part in text_slices(batch.column(1)):
                 grams, edges = _sets(part, width, hasher)
                 row, band, key, spare = _filled_cells(grams, edges, bands)
-                node = _names(grams, edges)[row]
-                if bits is None:
-                    yield pa.RecordBatch.from_pydict({"key": key, "node": node})
-                    continue
-                keep = _passes(bits, key)
-                yield pa.RecordBatch.from_pydict({"key": key[keep], "node": node[keep], "band": band[keep].astype(np.int32), "spare": spare[keep].astype(np.int32)})
+                keep = _passes(passing.value, _short(key, parts))
+                node = _names(grams, edges)[row[keep]]
+                yield pa.RecordBatch.from_pydict({"key": key[keep], "node": node, "band": band[keep].astype(np.int32), "spare": spare[keep].astype(np.int32)})
 
-    return texts.mapInArrow(work, "key long, node long" + ("" if passing is None else ", band int, spare int"))
+    return texts.mapInArrow(work, "key long, node long, band int, spare int")
+
+
+def _parity_bits(grams: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """For each set two to four bits an n-gram, each flipped by the n-grams that fall on it."""
+    sizes = np.diff(edges)
+    bits = np.left_shift(1, np.maximum(np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64), 6))
+    first = np.cumsum(bits) - bits
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place = (mix(grams) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    flipped = np.packbits((np.bincount(first[row] + place, minlength=int(bits.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return [flipped[a:b] for a, b in zip((first // 8).tolist(), ((first + bits) // 8).tolist())]
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """In how many parity bits two sets differ; the longer row of bits is folded to the length of the other."""
+    if len(x) < len(y):
+        x, y = y, x
+    a, b, length = int.from_bytes(x, "little"), int.from_bytes(y, "little"), 8 * len(x)
+    while length > 8 * len(y):
+        length //= 2
+        a = (a >> length) ^ (a & ((1 << length) - 1))
+    return (a ^ b).bit_count()
 
 
 def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,7 +260,9 @@ def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 sets_of = batch[["leader", "node", "component"]].assign(differ=sizes, linked=linked_of, early=early_of)
                 yield sets_of.iloc[np.repeat(np.arange(len(batch)), sizes)].assign(key=np.concatenate(keys))
 
-    pairs = around.where("node != leader").join(sets.select(F.col("node").alias("leader"), F.col("grams").alias("x")), "leader")
+    around = around.where("node != leader")
+    leaders = _some_of(sets, around.select(F.col("leader").alias("node")))
+    pairs = around.join(leaders.select(F.col("node").alias("leader"), F.col("grams").alias("x")), "leader")
     pairs = pairs.join(sets.select("node", F.col("grams").alias("y")), "node")
     return pairs.select("leader", "node", "component", "x", "y").mapInPandas(work, "leader long, node long, component long, differ int, linked boolean, early int, key long")
 
@@ -203,9 +301,22 @@ def _apart(labelled: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("key"), "key")
 
 
+def _some_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``sets`` for ``nodes``, as a table of its own: unlike the bucketed one, a join can split it where one node has many partners."""
+    return written(sets.sparkSession, sets.join(nodes.distinct(), "node", "left_semi"), "some-sets")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose sets are similar enough."""
 
+    def compare_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = [
+                (100 + percent) * differing_bits(x, y) <= (100 - percent) * (m + n)
+                for x, y, m, n in zip(batch["x"], batch["y"], batch["m"], batch["n"])
+            ]
+            yield batch.loc[keep, ["a", "b"]]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -215,11 +326,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    # What the length of the two sets rules out needs no comparison.
-    near = F.least(F.length("x"), F.length("y")) * 100 >= F.greatest(F.length("x"), F.length("y")) * percent
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-    both = both.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-    return both.where(near).select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
+    def joined(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+        for side, name, size in (("a", "x", "m"), ("b", "y", "n")):
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col(value).alias(name), F.col("size").alias(size)), side)
+        return pairs
+
+    spark = pairs.sparkSession
+    sketches = written(spark, sets.select("node", "size", "bits"), "parity-bits")
+    near = joined(pairs, sketches, "bits").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
+    near = written(spark, near.select("a", "b", "x", "y", "m", "n").mapInPandas(compare_bits, "a long, b long"), "likely-pairs")
+    needed = _some_of(sets, near.select(F.col("a").alias("node")).union(near.select("b")))
+    return joined(near, needed, "grams").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,7 +349,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     null, is linked with nothing; so is a row without a key.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.xxhash64(key).alias("bit"), F.col(text).cast("string").alias("text"))
 
     def start():
         hasher = SpanHasher()
@@ -246,15 +363,16 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     named = written(spark, map_texts(docs, [key], text, "n_shingles long, node long", start), "named-sets")
     classes = written(spark, named.where(f"n_shingles > 0").groupBy("node").agg(F.min(key).alias("first")), "set-classes")
 
-    cells = _cells_of(texts, width, percent).groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
-    cells = written(spark, cells.where("a != b"), "shared-cells")
-    full = cells.where("n > 2").select("key")
-    members = _cells_of(texts, width, percent, _filter_of(full, F.col("key"))).join(full, "key").distinct()
-    members = written(spark, members, "cell-members")
+    # Equal sets have equal cells, so one text of each is enough.
+    firsts = _filter_of(classes, F.xxhash64("first"))
+    parts = _parts(named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
+    shared = written(spark, _shared_cells(texts, width, percent, firsts, parts), "shared-cells")
+    members = written(spark, _cells_of(texts, width, percent, firsts, _filter_of(shared, F.col("key")), parts).distinct(), "cell-members")
     counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
+    counts = written(spark, counts.where("n > 1"), "cell-counts")
     common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells")
 
-    pairs = cells.where("n = 2").select("a", "b").union(counts.where("n = 2").select("a", "b"))
+    pairs = counts.where("n = 2").select("a", "b")
     leaders = _leaders(common)
     tied = common.join(leaders, "key").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
     pairs = written(spark, pairs.union(tied.where("a != b")).distinct(), "candidates")
@@ -277,29 +395,44 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 
 
 def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataFrame) -> DataFrame:
-    """``node`` and ``grams`` of the needed sets, each from the first row that has it."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(needed, F.xxhash64("first")))
-    fields = docs.select(key).schema
+    """``node``, ``size``, ``bits`` and ``grams`` of the needed sets and some others, bucketed by node so that joins leave them where they are."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(_filter_of(needed, F.xxhash64("first")))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bits = SpanHasher(), shared.value
         for batch in batches:
-            batch = batch.filter(pa.array(_passes(bits, batch.column(1).to_numpy())))
-            for part in text_slices(batch.column(2)):
+            batch = batch.filter(pa.array(_passes(bits, batch.column(0).to_numpy())))
+            for part in text_slices(batch.column(1)):
                 grams, edges = _sets(part, width, hasher)
                 stored = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64) * 8), pa.py_buffer(grams)])
-                kept = batch.column(0).slice(part.first, len(edges) - 1)
-                yield pa.RecordBatch.from_arrays([kept, pa.array(_names(grams, edges)), stored.cast(pa.binary())], ["first", "node", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(_names(grams, edges)), pa.array(np.diff(edges)), pa.array(_parity_bits(grams, edges), pa.binary()), stored.cast(pa.binary())], ["node", "size", "bits", "grams"])
 
-    rows = docs.select(key, F.xxhash64(key).alias("_bit"), F.col(text).cast("string").alias("_text"))
-    sets = rows.mapInArrow(work, f"first {fields[0].dataType.simpleString()}, node long, grams binary")
-    return written(docs.sparkSession, sets.join(needed, ["first", "node"]).select("node", "grams").dropDuplicates(["node"]), "sets")
+    columns = "node long, size long, bits binary, grams binary"
+    sets = docs.select(F.xxhash64(key).alias("bit"), F.col(text).cast("string").alias("text")).mapInArrow(work, columns)
+    table = f"sets_{uuid.uuid4().hex}"
+    create_bucketed_table(spark, table, columns, "node", work_path(spark, "sets"))
+    sets.dropDuplicates(["node"]).write.insertInto(table)
+    return spark.table(table)
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, that come first in their group of near copies by ``doc_id``."""
-    groups = near_copies(docs, width, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti")
+    """One row of each group of near copies, with all columns of ``docs``.
+
+    The row with the smallest ``doc_id`` stays, one without an id last. Rows are
+    numbered first, so repeated rows and rows without an id are handled like all
+    others. Rows without words stay.
+    """
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    rows = written(docs.sparkSession, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+    found = near_copies(rows, width, percent, key=number).join(rows.select(number, F.col("doc_id").alias("_id")), number)
+    found = written(docs.sparkSession, found.select(F.col(number).alias("row"), "component_id", "_id"), "grouped-rows")
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "row")).alias("first")
+    stays = found.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", F.col("first.row").alias("stays"))
+    copies = found.join(stays, "component_id").where("row != stays").select(F.col("row").alias(number))
+    return rows.join(copies, number, "left_anti").drop(number)
 
 
 def run_near_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -5,12 +5,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.language import identify_language, train_context_trees
 from tessera.llm.leaks import find_leaks, without_leaks
-from tessera.llm.nearcopies import near_copies, one_of_each_group
+from tessera.llm.nearcopies import _parity_bits, differing_bits, near_copies, one_of_each_group
 from tessera.llm.quality import base_failed, keep_good_texts, learn_decision_list, text_statistics
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.scoring import score_texts
@@ -98,6 +99,25 @@ def test_one_text_of_each_group_stays_with_all_columns(spark):
     assert near_copies(empty(spark)).count() == 0
 
 
+def test_one_row_of_a_group_stays_whatever_its_id(spark):
+    """Made-up rows: repeated ones, two texts under one id, and near copies without an id."""
+    text = " ".join(f"a{k}" for k in range(40))
+    rows = [(5, text), (5, text), (None, text + " b"), (6, "an other text of some words"), (6, text + " c"), (None, "no id"), (None, "no id")]
+    kept = one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, text), (6, "an other text of some words"), (0, "no id")])
+
+
+def test_parity_bits_never_exceed_the_difference():
+    draw = np.random.default_rng(8)
+    for _ in range(50):
+        x = draw.integers(0, 2**63, draw.integers(1, 900)).astype(np.uint64)
+        y = np.concatenate((x[: draw.integers(0, len(x) + 1)], draw.integers(0, 2**63, draw.integers(0, 300)).astype(np.uint64)))
+        bits = _parity_bits(np.concatenate((np.unique(x), np.unique(y))), np.array([0, len(np.unique(x)), len(np.unique(x)) + len(np.unique(y))]))
+        assert differing_bits(*bits) <= len(np.setxor1d(x, y))
+    x, y = (np.sort(draw.integers(0, 2**63, 500).astype(np.uint64)) for _ in range(2))
+    assert differing_bits(*_parity_bits(np.concatenate((x, y)), np.array([0, 500, 1000]))) > 300
+
+
 def test_repeated_strings_equal_brute_force(spark, docs):
     rows = [*docs[:120], *ODD, (905, "ab" * 150), (906, "a" * 99), (907, docs[0][1])]
     rows = list({key: (key, text) for key, text in rows}.values())
