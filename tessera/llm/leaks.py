@@ -11,11 +11,12 @@ in one band are kept, and an alignment inside the band decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,40 +159,69 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     null texts match nothing. The items are read in blocks of bounded size, each
     compared with all texts.
     """
-    spark = docs.sparkSession
-    items = items.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    blocks = int(items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]) // BLOCK_BYTES + 1
     rows = docs.select(key, F.col(text).cast("string").alias("_text"))
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id long, start long, edits long"
     found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        here = rows.mapInArrow(_search(spark.sparkContext.broadcast(index_items([tuple(r) for r in own])), key), schema)
+    for block in _item_blocks(items):
+        here = rows.mapInArrow(_search(block, key), schema)
         found = here if found is None else found.union(here)
     return found.groupBy(key, "item_id").agg(F.min("start").alias("start"), F.min("edits").alias("edits"))
 
 
-def _search(shared, key: str):
+def _item_blocks(items: DataFrame) -> Iterator[Broadcast]:
+    """The indexed items, a block of bounded size at a time."""
+    items = items.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    blocks = int(items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]) // BLOCK_BYTES + 1
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in own]))
+
+
+def _passages(texts: pa.Array, items: Items, hasher: SpanHasher) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, item, first byte and edits of the passages found, for some rows at a time."""
+    for part in text_slices(texts):
+        data = lower_ascii(part.data)
+        found = _candidates(part, data, items, hasher)
+        edits = _edits(part, data, items, found)
+        ok = edits <= items.edits[found.item]
+        if ok.any():
+            row, item, place, diagonal = (x[ok] for x in found)
+            yield part.first + row, item, np.maximum(diagonal + place - part.offsets[row], 0), edits[ok]
+
+
+def _search(shared: Broadcast, key: str) -> Callable:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, items = SpanHasher(), shared.value
         for batch in batches:
-            for part in text_slices(batch.column(1)):
-                data = lower_ascii(part.data)
-                found = _candidates(part, data, items, hasher)
-                edits = _edits(part, data, items, found)
-                ok = edits <= items.edits[found.item]
-                if ok.any():
-                    row, item, place, diagonal = (x[ok] for x in found)
-                    start = np.maximum(diagonal + place - part.offsets[row], 0)
-                    columns = [pa.array(x.astype(np.int64)) for x in (items.ids[item], start, edits[ok])]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + row)), *columns], [key, "item_id", "start", "edits"])
+            for row, item, start, edits in _passages(batch.column(1), items, hasher):
+                columns = [pa.array(x.astype(np.int64)) for x in (items.ids[item], start, edits)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], [key, "item_id", "start", "edits"])
 
     return work
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has no passage of any item."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has no passage of any item.
+
+    Every row is judged by its own text while it is read, so repeated ids and
+    rows without one make no difference.
+    """
+    at = docs.columns.index(text)
+
+    def clean(shared: Broadcast) -> Callable:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher, items = SpanHasher(), shared.value
+            for batch in batches:
+                keep = np.ones(len(batch), bool)
+                for row, *_ in _passages(batch.column(at), items, hasher):
+                    keep[row] = False
+                yield batch.filter(pa.array(keep))
+
+        return work
+
+    for block in _item_blocks(items):
+        docs = docs.mapInArrow(clean(block), docs.schema)
+    return docs
 
 
 def run_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, written
+from tessera.llm.components import connected_components, unused, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
 from tessera.session import work_path
 from tessera.sources.sinks import create_bucketed_table
@@ -45,8 +45,10 @@ from tessera.sources.tables import read_table
 ROOM = 25
 #: Bits for each key in the filters that spare rows from a shuffle, and bits that a filter has at most (64 MB).
 BITS_PER_KEY, MOST_BITS = 16, 1 << 29
-#: Cells that a task holds before it sends them on, and at most about so many that one task compares at once.
-HELD_CELLS = 1 << 21
+#: Cells that a task holds before it sends them on, and about so many that are compared at once.
+HELD_CELLS = 1 << 19
+#: Pairs of sets whose differences are written out at once.
+PAIRS_AT_ONCE = 256
 
 
 class Bands:
@@ -126,8 +128,8 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _parts(cells: int) -> int:
-    """Leading bits of a cell's key by which cells are dealt out, so that a part holds about half of ``HELD_CELLS``."""
-    return min(max((2 * cells // HELD_CELLS).bit_length(), 8), 23)
+    """Leading bits of a cell's key by which cells are dealt out, so that a part holds at most about ``HELD_CELLS``."""
+    return min(max((cells // HELD_CELLS).bit_length(), 8), 23)
 
 
 def _short(key: np.ndarray, parts: int) -> np.ndarray:
@@ -241,7 +243,7 @@ def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[k : k + PAIRS_AT_ONCE] for b in batches for k in range(0, len(b), PAIRS_AT_ONCE)):
             keys, sizes, early_of, linked_of = [], [], [], []
             for leader, x, y in zip(batch["leader"], batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -423,9 +425,7 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     numbered first, so repeated rows and rows without an id are handled like all
     others. Rows without words stay.
     """
-    number = "_row"
-    while number in docs.columns:
-        number += "_"
+    number = unused(docs, "_row")
     rows = written(docs.sparkSession, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
     found = near_copies(rows, width, percent, key=number).join(rows.select(number, F.col("doc_id").alias("_id")), number)
     found = written(docs.sparkSession, found.select(F.col(number).alias("row"), "component_id", "_id"), "grouped-rows")

@@ -19,6 +19,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import unused
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 
@@ -211,10 +212,11 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame) -> DecisionList:
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that pass the base limits and the rules learned from ``labels``."""
-    rules = learn_quality_rules(docs.select("doc_id", text_statistics(F.col(text)).alias("values")), labels)
-    judged = docs.withColumn("_values", text_statistics(F.col(text)))
-    value = F.col("_values")
-    return judged.where(~base_failed(value["n_words"], value["n_repeat_words"]) & ~rules.poor(value)).drop("_values")
+    name = unused(docs, "_values")
+    # As the output of a generator the statistics are worked out once, not for every condition on them.
+    judged = docs.withColumn(name, text_statistics(F.col(text))).withColumn(name, F.explode(F.array(name)))
+    rules, value = learn_quality_rules(judged.select("doc_id", F.col(name).alias("values")), labels), F.col(name)
+    return judged.where(~base_failed(value["n_words"], value["n_repeat_words"]) & ~rules.poor(value)).drop(name)
 
 
 def run_quality_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import unused
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 
@@ -126,10 +127,12 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     ``ledger`` is the table of an earlier scan to go on with; a new one by default.
     """
     found = scan_versions(docs, ledger or work_path(docs.sparkSession, "ledger"), ["doc_id"])
-    found = _written(docs.sparkSession, found.where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob"), F.col("found").alias("_found")).distinct(), "findings")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.col("text").cast("binary"), 256) == F.col("_blob"))
-    masked = F.when(F.col("_found").isNotNull(), mask_spans(F.col("text"), F.col("_found"))).otherwise(F.col("text"))
-    out = docs.join(found, same, "left").withColumn("text", masked).drop("_id", "_blob", "_found")
+    key, blob, spans = (unused(docs, name) for name in ("_id", "_blob", "_found"))
+    found = found.where(F.size("found") > 0).select(F.col("doc_id").alias(key), F.col("blob").alias(blob), F.col("found").alias(spans)).distinct()
+    found = _written(docs.sparkSession, found, "findings")
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.sha2(F.col("text").cast("binary"), 256) == F.col(blob))
+    masked = F.when(F.col(spans).isNotNull(), mask_spans(F.col("text"), F.col(spans))).otherwise(F.col("text"))
+    out = docs.join(found, same, "left").withColumn("text", masked).drop(key, blob, spans)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

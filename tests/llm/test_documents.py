@@ -247,3 +247,18 @@ def test_secrets_are_found_once_per_content_and_masked(spark, tmp_out):
 def test_digest_of_masked_texts_is_stable(spark):
     docs = spark.createDataFrame([(1, "secret=" + "a" * 20)], SCHEMA)
     assert hashlib.sha256(mask_secrets(docs).first().text.encode()).hexdigest() == hashlib.sha256(b"[SECRET]").hexdigest()
+
+
+def test_stages_judge_rows_by_their_text_and_keep_clashing_columns(spark):
+    """Made-up rows: repeated and missing ids, and columns named like those that the operators add."""
+    item = " ".join(f"question{k}" for k in range(30))
+    docs = spark.createDataFrame(
+        [(1, "so " + item, 1, 2, 3), (1, "clean text", 1, 2, 3), (None, item, 1, 2, 3), (None, "password = abcdefghijklmnop1", 1, 2, 3)], SCHEMA + ", _id int, _values int, _row int"
+    )
+    clean = without_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.text for r in clean.collect()) == ["clean text", "password = abcdefghijklmnop1"]
+    masked = mask_secrets(clean)
+    assert masked.columns == docs.columns and sorted("[SECRET]" in r.text for r in masked.collect()) == [False, True]
+    good = spark.createDataFrame([(k, " ".join(f"w{j}" for j in range(k, k + 80)), 1, 2, 3) for k in range(9)], docs.schema)
+    kept = keep_good_texts(good, spark.createDataFrame([(k, 1) for k in range(9)], "doc_id long, quality int"))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, good.collect()))
