@@ -30,6 +30,8 @@ from tessera.sources.tables import read_table
 Q, SHALLOW = 32, 48
 #: Strings that a task sorts at once, unless one q-gram has more.
 SORTED = 1 << 20
+#: Stands for a null key, so that such rows come last.
+NO_KEY = (1 << 63) - 1
 
 
 def _owners(part: TextSlice, size: int, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,9 +111,10 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray, size:
 
 def _repeats_in(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     """Byte ranges of strings that an earlier row has, or the same row earlier; rows are in order within each ``gram``."""
+    rows = rows.drop_duplicates(["gram", "id", "mark", "start"])
     again = rows.duplicated(["gram", "context"]).to_numpy()
     whole = rows[again]
-    out = [pd.DataFrame({"id": whole["id"], "start": whole["start"], "end": whole["start"] + whole["context"].map(len)})]
+    out = [pd.DataFrame({"id": whole["id"], "mark": whole["mark"], "start": whole["start"], "end": whole["start"] + whole["context"].map(len)})]
     rows = rows[~again]
     rows = rows[rows.duplicated("gram", keep=False)]
     if len(rows):
@@ -124,8 +127,8 @@ def _repeats_in(rows: pd.DataFrame, size: int) -> pd.DataFrame:
         found = np.flatnonzero(first != np.arange(len(first)))
         new = np.concatenate(([True], (np.diff(found) != 1) | (np.diff(row[found]) != 0))) if len(found) else np.empty(0, bool)
         begin, end = found[new], found[np.append(new[1:], True)] if len(found) else found
-        ids, at = rows["id"].to_numpy(), rows["start"].to_numpy()
-        out.append(pd.DataFrame({"id": ids[row[begin]], "start": at[row[begin]] + shift[begin], "end": at[row[end]] + shift[end] + size}))
+        ids, marks, at = (rows[name].to_numpy() for name in ("id", "mark", "start"))
+        out.append(pd.DataFrame({"id": ids[row[begin]], "mark": marks[row[begin]], "start": at[row[begin]] + shift[begin], "end": at[row[end]] + shift[end] + size}))
     return pd.concat(out)
 
 
@@ -133,23 +136,26 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) for every row.
 
     A byte goes if any string of ``size`` bytes that covers it also starts earlier:
-    in a row with a smaller key, or before in the same text. Keys are integers and
-    unique. A null text counts as empty. Strings never reach across rows.
+    in a row with a smaller key, or before in the same text. Keys are integers; null
+    ones come last. Rows that share key and text are one document, and each shows what
+    is left of it. Different texts with one key follow each other in a fixed order. A
+    null text counts as empty. Strings never reach across rows.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    known = written(spark, rows.select("id", F.sha2(F.col("text").cast("binary"), 256).alias("blob"), F.octet_length("text").cast("long").alias("end")), "addresses")
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("mark", F.xxhash64("text"))
+    known = written(spark, rows.select("id", "mark", F.sha2(F.col("text").cast("binary"), 256).alias("blob"), F.octet_length("text").cast("long").alias("end")), "addresses")
     firsts = written(spark, known.groupBy("blob").agg(F.min("id").alias("first")), "first-copies")
-    copies = known.join(firsts, "blob").where(f"id != first AND end >= {size}").select("id", F.lit(0).cast("long").alias("start"), "end")
+    copies = known.join(firsts, "blob").where(f"id != first AND end >= {size}").select("id", "mark", F.lit(0).cast("long").alias("start"), "end")
     some = spark.sparkContext.broadcast(_filter_of(firsts, F.xxhash64("first")))
-    texts = rows.select("id", F.xxhash64("id").alias("bit"), "text")
+    texts = rows.select("id", F.xxhash64("id").alias("bit"), "text", "mark")
 
     def owners(shared=None):
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = SpanHasher()
             for batch in batches:
                 batch = batch.filter(pa.array(_passes(some.value, batch.column(1).to_numpy())))
-                ids = batch.column(0).to_numpy()
+                ids, marks = batch.column(0).to_numpy(), batch.column(3).to_numpy()
                 for part in text_slices(batch.column(2)):
                     gram, row, start, n = _owners(part, size, hasher)
                     if shared is None:
@@ -159,13 +165,14 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
                     gram, row, start, n = gram[keep], row[keep], start[keep], n[keep]
                     raw = part.data.tobytes()
                     context = pa.array([raw[a:b] for a, b in zip(start.tolist(), (start + n + size - 1).tolist())], pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(ids[part.first + row]), pa.array(start - part.offsets[row]), context], ["gram", "id", "start", "context"])
+                    row, start = part.first + row, start - part.offsets[row]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (gram, ids[row], marks[row], start)), context], ["gram", "id", "mark", "start", "context"])
 
         return work
 
     grams = written(spark, texts.mapInArrow(owners(), "gram long").groupBy("gram").count().where("count > 1"), "repeated-grams")
     shared = spark.sparkContext.broadcast(_filter_of(grams, F.col("gram")))
-    strings = texts.mapInArrow(owners(shared), "gram long, id long, start long, context binary")
+    strings = texts.mapInArrow(owners(shared), "gram long, id long, mark long, start long, context binary")
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -181,8 +188,8 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
         if held:
             yield _repeats_in(pd.concat(held, ignore_index=True), size)
 
-    found = strings.repartition("gram").sortWithinPartitions("gram", "id", "start").mapInPandas(repeats, "id long, start long, end long")
-    spans = found.union(copies).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    found = strings.repartition("gram").sortWithinPartitions("gram", "id", "mark", "start").mapInPandas(repeats, "id long, mark long, start long, end long")
+    spans = found.union(copies).groupBy("id", "mark").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     spans = written(spark, spans, "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +207,7 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
                     out.append((len(raw), len(raw) - len(kept), n, kept))
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*out))], [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(spans, "id", "left").select(F.col("id").alias(key), "text", "spans").mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.join(spans, ["id", "mark"], "left").select(F.nullif("id", F.lit(NO_KEY)).alias(key), "text", "spans").mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def run_repeat_removal(spark: SparkSession, base: str) -> DataFrame:

@@ -136,6 +136,16 @@ def test_repeated_strings_equal_brute_force(spark, docs):
     assert remove_repeats(empty(spark)).count() == 0
 
 
+def test_repeated_and_missing_keys_lose_no_string(spark):
+    """Made-up rows: a repeated one, two texts under one key, and rows without a key."""
+    a, b, c = ("".join(chr(97 + (k * k * step) % 26) + str(k) for k in range(80)) for step in (1, 3, 5))
+    rows = [(5, a), (5, a), (6, b), (6, "-" + b), (None, a), (None, c), (None, c)]
+    found = [(r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert found.count((5, len(a), a)) == 2 and found.count((None, len(c), c)) == 2
+    assert (None, len(a), "") in found
+    assert sorted(len(kept) for key, _, kept in found if key == 6) in ([0, len(b) + 1], [1, len(b)])
+
+
 def test_leaks_survive_small_edits_only(spark):
     draw = random.Random(2)
     item = "".join(draw.choice("abcdefg ") for _ in range(150))
