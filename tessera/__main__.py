@@ -18,7 +18,7 @@ from tessera.session import RECOMMENDED_CONF
 from tessera.sources.sinks import CSV_WRITE
 
 PLAN_MODULES = ["retail", "relational", "staff", "storefront", "table_health", "catalog", "listings", "weather",
-                "statements", "customers", "sales_tables"]
+                "statements", "customers", "sales_tables", "climate", "sql_functions"]
 
 
 def find_job(name: str):

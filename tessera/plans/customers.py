@@ -1,10 +1,10 @@
-"""Reports on what customers buy: products ordered together and customer scores."""
+"""Reports on what customers buy: products ordered together, customer scores and how many come back."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import with_prefix_totals
@@ -72,6 +72,31 @@ def customer_rfm_scores(lines: DataFrame) -> DataFrame:
     return customers.select("customer_id", "recency_days", "frequency", "monetary", *[score(k, f) for k, f in enumerate(FIGURES)])
 
 
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Of the customers won in each month, how many buy again in every later month, and for how much.
+
+    A customer belongs to the month of the first order. Lines are summed per customer
+    and month before anything else, so even a customer with most of the lines
+    becomes one row a month. Months without a sale are filled in for each cohort up
+    to the month of the latest order.
+    """
+    monthly = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales").alias("sales"))
+    first = monthly.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "first_month").cast("int")
+    cells = first.groupBy("first_month", later.alias("months_since")).agg(F.count("*").alias("active"), F.sum("sales").alias("sales"))
+    # Every customer is active in the first month, so that count is the size of the cohort.
+    newest = F.broadcast(lines.agg(F.trunc(F.max("order_date"), "month").alias("newest")))  # one row
+    last = F.months_between("newest", "first_month").cast("int")
+    grid = cells.where("months_since = 0").crossJoin(newest).select(
+        "first_month", F.col("active").alias("cohort_size"), F.explode(F.sequence(F.lit(0), last)).alias("months_since")
+    )
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(cells, ["first_month", "months_since"], "left").select(
+        "first_month", "months_since", "cohort_size", active.alias("active_customers"), (active / F.col("cohort_size")).alias("retention"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(38,2)").alias("sales"),
+    )
+
+
 # --------------------------------------------------------------------------- jobs over a table folder
 
 
@@ -81,3 +106,7 @@ def run_products_bought_together(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
     return customer_rfm_scores(clean_lines(spark, base))
+
+
+def run_customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return customer_retention(clean_lines(spark, base))

@@ -42,3 +42,23 @@ products AS (
 SELECT row_id, order_date, customer_id, c.customer_name, c.segment, product_id, p.product_name, p.category, p.sub_category, sales
 FROM clean JOIN customers c USING (customer_id) JOIN products p USING (product_id)
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+won AS (SELECT customer_id, date_trunc('month', min(order_date)) AS first_month FROM clean GROUP BY customer_id),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM won GROUP BY first_month),
+months AS (
+  SELECT first_month, cohort_size,
+         unnest(range(0, date_diff('month', first_month, (SELECT max(order_date) FROM clean)) + 1)) AS months_since
+  FROM sizes
+),
+bought AS (
+  SELECT first_month, date_diff('month', first_month, order_date) AS months_since,
+         count(DISTINCT customer_id) AS active, sum(sales) AS sales
+  FROM clean JOIN won USING (customer_id) GROUP BY ALL
+)
+SELECT CAST(first_month AS DATE) AS first_month, CAST(months_since AS INTEGER) AS months_since, cohort_size,
+       coalesce(active, 0) AS active_customers, coalesce(active, 0) / cohort_size AS retention,
+       CAST(coalesce(sales, 0) AS DECIMAL(38,2)) AS sales
+FROM months LEFT JOIN bought USING (first_month, months_since)
+"""

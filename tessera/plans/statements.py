@@ -139,6 +139,35 @@ def cost_statement_sheet(statement: DataFrame) -> DataFrame:
     return wide.select("file", "line", *months, F.when(has_total, total).alias("total"))
 
 
+TEMPLATE, CROSSTAB = r"^template_(.+)\.xlsx$", r"^projects_(.+)_(\d{4}-\d{2})\.xlsx$"
+
+
+def _group_and_month() -> list[F.Column]:
+    return [F.regexp_extract("file", CROSSTAB, 1).alias("group"), F.regexp_extract("file", CROSSTAB, 2).alias("month")]
+
+
+def template_projects(c: DataFrame) -> DataFrame:
+    """The projects that every template lists, one row each."""
+    listed = c.where(
+        F.col("file").rlike(TEMPLATE) & (F.col("sheet_index") == 0) & (F.col("col") == 1)
+        & (F.col("row") >= 20) & (F.trim(F.regexp_replace("value", r"\s", " ")) != "")
+    )
+    return listed.select(
+        F.col("file").alias("template_file"), F.regexp_extract("file", TEMPLATE, 1).alias("group"),
+        "row", F.col("value").alias("project"), normalize_key(F.col("value")).alias("key"),
+    )
+
+
+def crosstab_columns(c: DataFrame) -> DataFrame:
+    """Every project column of every cross-tab: header text, the key by which names match, and revenue, null if it isn't a number."""
+    first = c.where(F.col("file").rlike(CROSSTAB) & (F.col("sheet_index") == 0))
+    headers = first.where((F.col("row") == 2) & (F.col("col") >= 3))
+    revenue_row = first.where((F.col("col") == 1) & F.lower("value").contains("revenue")).groupBy("file").agg(F.min("row").alias("row"))
+    number = F.regexp_replace(F.translate("value", "£,", ""), r"^\s+|\s+$", "").try_cast("double")
+    values = first.join(revenue_row, ["file", "row"]).select("file", "col", number.alias("revenue"))
+    return headers.select("file", "col", F.col("value").alias("project"), normalize_key(F.col("value")).alias("key")).join(values, ["file", "col"], "left")
+
+
 def project_revenue_matrix(cells: DataFrame) -> DataFrame:
     """Revenue per template project row and cross-tab month of its group.
 
@@ -148,35 +177,27 @@ def project_revenue_matrix(cells: DataFrame) -> DataFrame:
     Cross-tab projects missing from the template are dropped.
     """
     c = distinct_cells(cells)
-    template_re, crosstab_re = r"^template_(.+)\.xlsx$", r"^projects_(.+)_(\d{4}-\d{2})\.xlsx$"
-    projects = c.where(
-        F.col("file").rlike(template_re) & (F.col("sheet_index") == 0) & (F.col("col") == 1)
-        & (F.col("row") >= 20) & (F.trim(F.regexp_replace("value", r"\s", " ")) != "")
-    ).select(
-        F.col("file").alias("template_file"), F.regexp_extract("file", template_re, 1).alias("group"),
-        "row", F.col("value").alias("project"), normalize_key(F.col("value")).alias("key"),
-    )
-    first = c.where(F.col("file").rlike(crosstab_re) & (F.col("sheet_index") == 0))
-    months = (
-        c.where(F.col("file").rlike(crosstab_re))
-        .select("file", F.regexp_extract("file", crosstab_re, 1).alias("group"),
-                F.regexp_extract("file", crosstab_re, 2).alias("month"))
-        .distinct()
-    )
-    headers = (
-        first.where((F.col("row") == 2) & (F.col("col") >= 3))
-        .groupBy("file", normalize_key(F.col("value")).alias("key"))
-        .agg(F.max("col").alias("col"))
-    )
-    revenue_row = (
-        first.where((F.col("col") == 1) & F.lower("value").contains("revenue"))
-        .groupBy("file").agg(F.min("row").alias("row"))
-    )
-    values = first.join(revenue_row, ["file", "row"]).select("file", "col", F.col("value").alias("cell"))
-    matched = headers.join(values, ["file", "col"]).select("file", "key", "cell")
-    number = F.regexp_replace(F.translate("cell", "£,", ""), r"^\s+|\s+$", "").try_cast("double")
-    grid = projects.join(months, "group").join(matched, ["file", "key"], "left")
-    return grid.select("template_file", "row", "project", "month", number.alias("revenue"))
+    months = c.where(F.col("file").rlike(CROSSTAB)).select("file", *_group_and_month()).distinct()
+    columns = crosstab_columns(c)
+    matched = columns.groupBy("file", "key").agg(F.max_by("revenue", "col").alias("revenue"))
+    grid = template_projects(c).join(months, "group").join(matched, ["file", "key"], "left")
+    return grid.select("template_file", "row", "project", "month", "revenue")
+
+
+def reconcile_project_revenue(cells: DataFrame) -> DataFrame:
+    """Cross-tab revenue that the filled template leaves out (``template_rows`` 0) or counts more than once.
+
+    One row per project column with a revenue other than 0 that isn't taken over by
+    exactly one template row. Names match as in :func:`project_revenue_matrix`. Of
+    several columns with one name only the rightmost reaches the template.
+    """
+    c = distinct_cells(cells)
+    columns = crosstab_columns(c)
+    taken = columns.groupBy("file", "key").agg(F.max("col").alias("col"))
+    listed = template_projects(c).groupBy("group", "key").agg(F.count("*").alias("listed"))
+    reached = taken.withColumns({"group": _group_and_month()[0]}).join(listed, ["group", "key"]).select("file", "col", "listed")
+    rows = columns.where("revenue != 0").join(reached, ["file", "col"], "left")
+    return rows.select("file", "col", "project", "revenue", F.coalesce("listed", F.lit(0)).alias("template_rows")).where("template_rows != 1")
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
@@ -196,3 +217,7 @@ def run_project_revenue_matrix(spark, base):
 
 def run_cost_statement_sheet(spark, base):
     return cost_statement_sheet(run_monthly_cost_statement(spark, base))
+
+
+def run_reconcile_project_revenue(spark, base):
+    return reconcile_project_revenue(read_table(spark, base, "sheet_cells"))

@@ -70,6 +70,19 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | No
     return df.sparkSession.table(name)
 
 
+def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Make ``df``, which may read the named table itself, that table's new content; return the table.
+
+    The rows are written to the new folder ``path`` first, and then the name moves
+    there in one step. The old files stay.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    df.sparkSession.catalog.refreshTable(name)
+    return df.sparkSession.table(name)
+
+
 def create_bucketed_table(spark: SparkSession, name: str, columns: str, key: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
     """A named Parquet table bucketed and sorted by ``key``, so that joins on it move the other side only.
 

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 CASES = {
     "products_bought_together": (customers.run_products_bought_together, customers_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_rfm_scores": (customers.run_customer_rfm_scores, customers_sql.CUSTOMER_RFM_SCORES_SQL),
+    "customer_retention": (customers.run_customer_retention, customers_sql.CUSTOMER_RETENTION_SQL),
     "build_sales_star": (sales_tables.run_build_sales_star, customers_sql.SALES_STAR_SQL),
 }
 
@@ -59,3 +60,15 @@ def test_star_tables_are_named_and_replaced(spark, sf001, tmp_out):
     assert spark.table("kept_sales").count() == star.count() == lines.where("row_id % 2 = 0").count()
     assert spark.table("kept_customers").columns == ["customer_id", "customer_name", "segment"]
     assert spark.table("kept_products").count() == spark.table("kept_products").select("product_id").distinct().count()
+
+
+def test_every_later_month_of_a_cohort_has_a_row(spark):
+    """Made-up lines: a customer who comes back once, one without sales, and a cohort in the last month."""
+    rows = [("a", "2023-11-30", 5), ("a", "2024-02-01", -2), ("b", "2023-11-01", None), ("c", "2024-02-29", 7)]
+    lines = spark.createDataFrame(rows, "customer_id string, day string, n int").selectExpr("customer_id", "date(day) order_date", "cast(n as decimal(18,2)) sales")
+    found = sorted((str(r.first_month), r.months_since, r.cohort_size, r.active_customers, r.retention, int(r.sales)) for r in customers.customer_retention(lines).collect())
+    assert found == [
+        ("2023-11-01", 0, 2, 2, 1.0, 5), ("2023-11-01", 1, 2, 0, 0.0, 0), ("2023-11-01", 2, 2, 0, 0.0, 0), ("2023-11-01", 3, 2, 1, 0.5, -2),
+        ("2024-02-01", 0, 1, 1, 1.0, 7),
+    ]
+    assert customers.customer_retention(lines.limit(0)).count() == 0

@@ -146,3 +146,33 @@ def test_yearly_sheet(spark, cells):
         assert r.total == (total if total is None else pytest.approx(total))
     totals = {r.file: r for r in S.run_statement_year_totals(spark, base).collect()}
     assert all(r.total == pytest.approx(float(totals[r.file].allocation_total)) for r in found if r.line == "allocation")
+
+
+def test_unreconciled_revenue_explains_monthly_totals(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        cells = spark.read.parquet(f"{data_dir}/{folder}/sheet_cells.parquet")
+        key = lambda file: tuple(re.fullmatch(r"projects_(.+)_(\d{4}-\d{2})\.xlsx", file).groups())
+        expected, found = {}, {}
+        for r in S.crosstab_columns(S.distinct_cells(cells)).where("revenue is not null").collect():
+            expected[key(r.file)] = expected.get(key(r.file), 0) + r.revenue
+        for r in S.reconcile_project_revenue(cells).collect():
+            assert r.template_rows != 1 and r.revenue != 0
+            expected[key(r.file)] += r.revenue * (r.template_rows - 1)
+        for r in S.project_revenue_matrix(cells).collect():
+            k = (re.fullmatch(r"template_(.+)\.xlsx", r.template_file)[1], r.month)
+            found[k] = found.get(k, 0) + (r.revenue or 0)
+        assert found and all(total == pytest.approx(expected.get(k, 0), abs=1e-6) for k, total in found.items())
+
+
+def test_revenue_left_out_or_counted_twice(spark):
+    """Made-up workbooks: a project listed twice, one not listed, a name used twice, no revenue, and a group without a template."""
+    head, money = ["Alpha", " beta", "Gamma", "BETA ", "Delta", "Eps"], ["1", "£2,000", "3", "4", "0", "6"]
+    rows = [(f"projects_{g}_2024-01.xlsx", r, c + 3, v) for g in "xy" for r, line in ((2, head), (5, money)) for c, v in enumerate(line)]
+    rows += [(f"projects_{g}_2024-01.xlsx", 5, 1, "Total Revenue") for g in "xy"]
+    rows += [("template_x.xlsx", 20 + k, 1, v) for k, v in enumerate(["alpha", "Alpha ", "Beta", "Delta", "Eps"])]
+    cells = spark.createDataFrame([(f, "s", 0, r, c, v) for f, r, c, v in rows + rows[:9]], "file string, sheet string, sheet_index int, row int, col int, value string")
+    found = {(r.file[9], r.col): (r.project, r.revenue, r.template_rows) for r in S.reconcile_project_revenue(cells).collect()}
+    assert found == {
+        ("x", 3): ("Alpha", 1, 2), ("x", 4): (" beta", 2000, 0), ("x", 5): ("Gamma", 3, 0),
+        **{("y", c + 3): (h, float(m.strip("£").replace(",", "")), 0) for c, (h, m) in enumerate(zip(head, money)) if m != "0"},
+    }
