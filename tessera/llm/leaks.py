@@ -30,6 +30,8 @@ BLOCK_BYTES = 8 << 20
 FILTER_BITS = 1 << 24
 #: Passages that are aligned at once.
 ALIGNED = 4096
+#: Pairs of a place in a text and one in an item that are held at once, or a little over it.
+MOST_PAIRS = 1 << 22
 
 
 class Items(NamedTuple):
@@ -83,21 +85,38 @@ def _counted(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
 
-def _candidates(part: TextSlice, data: np.ndarray, items: Items, hasher: SpanHasher) -> Passages:
-    """Every passage that shares enough q-grams with a text in one band."""
+def _candidates(part: TextSlice, data: np.ndarray, items: Items, hasher: SpanHasher) -> Iterator[Passages]:
+    """Every passage that shares enough q-grams with a text in one band.
+
+    Where texts and many items share a phrase, as a common prompt, some of the items are
+    taken at a time, so that memory doesn't grow with the number of items that have it.
+    """
     grams = hasher.windows(hasher.prefix(data), Q)
     at = np.flatnonzero(items.filter[grams & np.uint64(FILTER_BITS - 1)])
     low, high = np.searchsorted(items.grams, grams[at], "left"), np.searchsorted(items.grams, grams[at], "right")
     row = np.searchsorted(part.offsets, at, "right") - 1
     found = (high > low) & (at + Q <= part.offsets[row + 1])
     at, low, n, row = at[found], low[found], (high - low)[found], row[found]
-    if not len(at):
-        return Passages(*[np.empty(0, np.int64)] * 4)
-    which, nth = _counted(n)
-    hit = low[which] + nth
-    item, place, row = items.owner[hit], items.place[hit], row[which]
+    total = np.cumsum(n)
+    shares = int(n.sum()) // MOST_PAIRS + 1
+    slices = np.split(np.arange(len(n)), np.searchsorted(total, np.arange(1, shares) * MOST_PAIRS))
+    for share in range(shares):
+        pairs = []
+        for k in slices:
+            which, nth = _counted(n[k])
+            hit = low[k][which] + nth
+            own = items.owner[hit] % shares == share
+            pairs.append((row[k][which[own]], at[k][which[own]], hit[own]))
+        found = [np.concatenate(x) for x in zip(*pairs)]
+        if len(found[0]):
+            yield _in_bands(*found, items)
+
+
+def _in_bands(row: np.ndarray, at: np.ndarray, hit: np.ndarray, items: Items) -> Passages:
+    """The passages that have enough of the q-grams ``hit``, found at the bytes ``at``, in one band."""
+    item, place = items.owner[hit], items.place[hit]
     # Bands are twice as wide as the edits allowed and begin half a band apart.
-    band = (at[which] - place) // (items.edits[item] + 1)
+    band = (at - place) // (items.edits[item] + 1)
     band, item, place, row = np.concatenate((band, band - 1)), np.tile(item, 2), np.tile(place, 2), np.tile(row, 2)
     order = np.lexsort((place, band, item, row))
     band, item, place, row = band[order], item[order], place[order], row[order]
@@ -181,12 +200,12 @@ def _passages(texts: pa.Array, items: Items, hasher: SpanHasher) -> Iterator[tup
     """Row, item, first byte and edits of the passages found, for some rows at a time."""
     for part in text_slices(texts):
         data = lower_ascii(part.data)
-        found = _candidates(part, data, items, hasher)
-        edits = _edits(part, data, items, found)
-        ok = edits <= items.edits[found.item]
-        if ok.any():
-            row, item, place, diagonal = (x[ok] for x in found)
-            yield part.first + row, item, np.maximum(diagonal + place - part.offsets[row], 0), edits[ok]
+        for found in _candidates(part, data, items, hasher):
+            edits = _edits(part, data, items, found)
+            ok = edits <= items.edits[found.item]
+            if ok.any():
+                row, item, place, diagonal = (x[ok] for x in found)
+                yield part.first + row, item, np.maximum(diagonal + place - part.offsets[row], 0), edits[ok]
 
 
 def _search(shared: Broadcast, key: str) -> Callable:

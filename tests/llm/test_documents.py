@@ -6,16 +6,19 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import leaks
 from tessera.llm.language import identify_language, train_context_trees
-from tessera.llm.leaks import find_leaks, without_leaks
+from tessera.llm.leaks import find_leaks, index_items, without_leaks
 from tessera.llm.nearcopies import _parity_bits, differing_bits, near_copies, one_of_each_group
 from tessera.llm.quality import base_failed, keep_good_texts, learn_decision_list, text_statistics
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.scoring import score_texts
 from tessera.llm.secrets import RULES, mask_secrets, scan_versions
+from tessera.llm.textbytes import SpanHasher
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "é"), (904, "x " * 3000)]
 SCHEMA = "doc_id long, text string"
@@ -174,6 +177,22 @@ def test_leaks_of_quotes_from_every_byte_of_an_item(spark):
     assert {r.doc_id: r.edits for r in found} == {10 * at + k: 5 * k for at in range(len(item) - 79) for k in (0, 1)}
 
 
+def test_items_with_a_common_phrase_are_searched_in_shares(monkeypatch):
+    """Made-up items that all begin with one prompt: the passages are the same, however few pairs are held at once."""
+    draw = random.Random(9)
+    prompt = "".join(draw.choice("abcdefghij ") for _ in range(99))
+    items = index_items([(k, prompt + "".join(draw.choice("klmnop") for _ in range(60))) for k in range(200)])
+    texts = pa.array(["x" * 50 + prompt + "y" * 50, None, "nothing of it", prompt * 5])
+
+    def found():
+        return {tuple(map(int, hit)) for rows in leaks._passages(texts, items, SpanHasher()) for hit in zip(*rows)}
+
+    whole = found()
+    assert {(row, item) for row, item, *_ in whole} == {(row, item) for row in (0, 3) for item in range(200)}
+    monkeypatch.setattr(leaks, "MOST_PAIRS", 5000)
+    assert found() == whole
+
+
 def test_language_of_held_out_texts(spark):
     parts = {"aa": ["the", "ing", "was", "tion"], "bb": ["sch", "ung", "über", "ich"]}
     draw = random.Random(1)
