@@ -33,6 +33,8 @@ HELD_CHARS = 1 << 22
 #: Substrings looked up at once.
 LOOKUPS = 1 << 18
 NEVER = np.int64(1) << 40
+#: Characters of a word from which it is cut into overlapping windows, and of a window at first.
+LONG_WORD = 512
 FILTER_BITS = 1 << 20
 
 
@@ -166,8 +168,8 @@ class PieceEncoder:
                     break
         return last, back
 
-    def _encode_equal(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit numbers."""
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each word, all equally long: its pieces after as many -1 as fill the row, and their lengths."""
         m, n = self.model, len(words[0])
         characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), n).astype(np.uint64)
         running = np.zeros((len(words), n), np.uint64)
@@ -176,11 +178,17 @@ class PieceEncoder:
             running = mix(running[:, : n - length + 1] + characters[:, length - 1 :] + np.uint64(0x9E3779B97F4A7C15))
             self._keys[length] = running
         last, back = self._paths(characters)
-        at, pieces, row = np.full(len(words), n), [], np.arange(len(words))
+        at, pieces, lengths, row = np.full(len(words), n), [], [], np.arange(len(words))
         while at.any():
             pieces.append(np.where(at > 0, last[row, at], -1))
-            at = np.where(at > 0, at - back[row, at], 0)
-        table = np.array(pieces)[::-1].T
+            lengths.append(np.where(at > 0, back[row, at], 0))
+            at -= lengths[-1]
+        return np.array(pieces)[::-1].T, np.array(lengths)[::-1].T
+
+    def _encode_equal(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as the bytes of 32-bit numbers."""
+        m = self.model
+        table, _ = self._cut(words)
         used = table >= 0
         raw, ends = m.ids[table[used]].astype(np.int32).tobytes(), 4 * np.cumsum(used.sum(axis=1))
         out = [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
@@ -188,6 +196,35 @@ class PieceEncoder:
             out[k] = np.array(self._with_bytes(words[k], table[k][used[k]]), np.int32).tobytes()
         return out
 
+    def _encode_long(self, word: str, window: int) -> bytes:
+        """The same for one long word, cut into overlapping windows that advance together.
+
+        Pieces are right if each fits its neighbour. So where two windows have a piece in
+        common, the first one's pieces up to it and the second one's after it are right
+        as well. If two windows have none, all are made twice as long.
+        """
+        if window >= len(word):
+            return self._encode_equal([word])[0]
+        starts = [*range(0, len(word) - window, window - window // 4), len(word) - window]
+        out, ranks, begins, ends, step = [], None, None, None, max(LOOKUPS // window, 1)
+        for first in range(0, len(starts), step):
+            part = starts[first : first + step]
+            for start, table, lengths in zip(part, *self._cut([word[s : s + window] for s in part])):
+                used = table >= 0
+                new, new_ends = table[used], start + np.cumsum(lengths[used])
+                new_begins = new_ends - lengths[used]
+                if ranks is not None:
+                    own = np.flatnonzero(np.isin(begins, new_begins) & np.isin(ends, new_ends))
+                    other = np.searchsorted(new_begins, begins[own])
+                    same = np.flatnonzero(new_ends[other] == ends[own])
+                    if not len(same):
+                        return self._encode_long(word, 2 * window)
+                    out.append(ranks[: own[same[0]]])
+                    new, new_begins, new_ends = (x[other[same[0]] :] for x in (new, new_begins, new_ends))
+                ranks, begins, ends = new, new_begins, new_ends
+        found = np.concatenate([*out, ranks])
+        return (self.model.ids[found] if found.all() else np.array(self._with_bytes(word, found))).astype(np.int32).tobytes()
+
     def _with_bytes(self, word: str, ranks: np.ndarray) -> list[int]:
         """Ids of a word that has unknown characters: their bytes, or the unknown piece if the model has no bytes."""
         m, ids, at = self.model, [], 0
@@ -211,11 +248,14 @@ class PieceEncoder:
             if u not in self.known:
                 by_length.setdefault(len(u), []).append(u)
         for length, words in by_length.items():
+            self.held += length * len(words)
+            if length > LONG_WORD:
+                self.known.update((w, self._encode_long(w.replace(" ", SPACE), LONG_WORD)) for w in words)
+                continue
             step = max(LOOKUPS // length, 1)
             for first in range(0, len(words), step):
                 part = words[first : first + step]
                 self.known.update(zip(part, self._encode_equal([w.replace(" ", SPACE) for w in part])))
-            self.held += length * len(words)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in units]
 
     def decode(self, ids: np.ndarray) -> str:

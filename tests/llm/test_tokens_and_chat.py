@@ -44,6 +44,18 @@ def test_piece_ids_equal_the_library_and_decode(spark, texts):
     assert {(r.doc_id, r.n_pieces, r.restored) for r in encode_texts(rows, path, ["doc_id"]).collect()} == {(1, len(library.encode("hello world")), True), (2, 0, True)}
 
 
+def test_long_words_equal_the_library():
+    """Made-up words without spaces: random letters, unknown characters, runs of one letter, repeats of odd length, and a very long one."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, encoder, draw = SentencePieceProcessor(model_file=path), PieceEncoder(load_pieces(path)), random.Random(6)
+    letters = lambda n, some="etaoinshrdlu": "".join(draw.choice(some) for _ in range(n))
+    words = [letters(n) for n in (511, 512, 513, 900, 5000)] + [letters(3000, "eté𝄞ж="), "a" * 4001, "=" * 1500, "xyzzy" * 700, " " * 3000 + "end", letters(300_000)]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert ids.tolist() == library.encode(word), word[:20]
+
+
 def test_best_branch_and_its_text_come_back(spark):
     # Made-up replies; some say the template's own marks.
     rows = [
