@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -196,32 +197,42 @@ class PieceEncoder:
             out[k] = np.array(self._with_bytes(words[k], table[k][used[k]]), np.int32).tobytes()
         return out
 
+    def _windows(self, word: str, start: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Pieces, begins and ends of windows of ``word`` from ``start`` to its end, each a quarter over the next one."""
+        starts = range(start, max(len(word) - window // 4, start + 1), window - window // 4)
+        whole = sum(s + window <= len(word) for s in starts)
+        step = max(LOOKUPS // window, 1)
+        for part in [*(starts[k : min(k + step, whole)] for k in range(0, whole, step)), starts[whole:]]:
+            if part:
+                for begin, table, lengths in zip(part, *self._cut([word[s : s + window] for s in part])):
+                    used = table >= 0
+                    ends = begin + np.cumsum(lengths[used])
+                    yield table[used], ends - lengths[used], ends
+
     def _encode_long(self, word: str, window: int) -> bytes:
         """The same for one long word, cut into overlapping windows that advance together.
 
         Pieces are right if each fits its neighbour. So where two windows have a piece in
         common, the first one's pieces up to it and the second one's after it are right
-        as well. If two windows have none, all are made twice as long.
+        as well. If two windows have none, as in a ruled line, the windows from there on
+        are moved to where a piece begins, and if that fails all are made twice as long.
         """
         if window >= len(word):
             return self._encode_equal([word])[0]
-        starts = [*range(0, len(word) - window, window - window // 4), len(word) - window]
-        out, ranks, begins, ends, step = [], None, None, None, max(LOOKUPS // window, 1)
-        for first in range(0, len(starts), step):
-            part = starts[first : first + step]
-            for start, table, lengths in zip(part, *self._cut([word[s : s + window] for s in part])):
-                used = table >= 0
-                new, new_ends = table[used], start + np.cumsum(lengths[used])
-                new_begins = new_ends - lengths[used]
-                if ranks is not None:
-                    own = np.flatnonzero(np.isin(begins, new_begins) & np.isin(ends, new_ends))
-                    other = np.searchsorted(new_begins, begins[own])
-                    same = np.flatnonzero(new_ends[other] == ends[own])
-                    if not len(same):
-                        return self._encode_long(word, 2 * window)
-                    out.append(ranks[: own[same[0]]])
-                    new, new_begins, new_ends = (x[other[same[0]] :] for x in (new, new_begins, new_ends))
-                ranks, begins, ends = new, new_begins, new_ends
+        windows, out, moved = self._windows(word, 0, window), [], False
+        ranks, begins, ends = next(windows)
+        while ends[-1] < len(word):
+            new, new_begins, new_ends = next(windows)
+            own = np.flatnonzero(np.isin(begins, new_begins) & np.isin(ends, new_ends))
+            other = np.searchsorted(new_begins, begins[own])
+            same = np.flatnonzero(new_ends[other] == ends[own])
+            if len(same):
+                out.append(ranks[: own[same[0]]])
+                ranks, begins, ends = (x[other[same[0]] :] for x in (new, new_begins, new_ends))
+            elif moved:
+                return self._encode_long(word, 2 * window)
+            else:
+                windows, moved = self._windows(word, int(begins[begins >= new_begins[0]][0]), window), True
         found = np.concatenate([*out, ranks])
         return (self.model.ids[found] if found.all() else np.array(self._with_bytes(word, found))).astype(np.int32).tobytes()
 
@@ -250,7 +261,8 @@ class PieceEncoder:
         for length, words in by_length.items():
             self.held += length * len(words)
             if length > LONG_WORD:
-                self.known.update((w, self._encode_long(w.replace(" ", SPACE), LONG_WORD)) for w in words)
+                window = max(LONG_WORD, 8 * self.model.longest)
+                self.known.update((w, self._encode_long(w.replace(" ", SPACE), window)) for w in words)
                 continue
             step = max(LOOKUPS // length, 1)
             for first in range(0, len(words), step):
