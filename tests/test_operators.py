@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import equal_count_bands, with_prefix_totals
-from tessera.operators.pairs import pairs_sharing_value, repeat_per_partner
+from tessera.operators.pairs import meeting_cells, pairs_sharing_value, repeat_per_partner
 
 
 def _rows(n=3000, seed=7):
@@ -59,6 +59,13 @@ def test_pairs_over_many_cells_equal_brute_force(spark):
     assert rows == want
 
 
+def test_rows_sent_for_pairs_do_not_grow_with_the_group(spark):
+    sized = spark.range(3000).selectExpr("'a' AS _key", "id AS _id", "3000L AS _group_size")
+    left, right = meeting_cells(sized, rows_per_cell=10, max_cells=4)
+    assert left.count() + right.count() == 5 * 3000
+    assert left.select("_ca", "_cb").distinct().count() == 10
+
+
 def test_repeat_per_partner(spark):
     df = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("d", 2), ("e", None)], "p string, d int")
     got = sorted(r.p for r in repeat_per_partner(df, "d").collect())
