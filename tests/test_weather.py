@@ -185,3 +185,14 @@ def test_extend_place_cache_keeps_cached_rows(spark, feeds):
     g = got.set_index("name")
     for name, r in first.iterrows():
         assert g.loc[name, "latitude"] == r.latitude and g.loc[name, "cached_at"] == r.cached_at
+
+
+def test_map_feed_is_laid_out_payload_by_payload(spark):
+    # Made-up series whose days differ: one lacks a day, one has a day of its own, one is no object.
+    series = {"T2M": {"20200102": 2, "20200101": 1.5}, "PS": {"20200103": "x", "20200101": 7}, "TS": 3}
+    rows = [("bronze/map_feed/A/2020/A_2020.json", dt.datetime(2021, 1, 1), json.dumps({"properties": {"parameter": series}}))]
+    days = W.normalize_map_feed(spark.createDataFrame(rows, "path string, landed_at timestamp_ntz, payload string"))
+    got = sorted((r.date.day, r.temperature_mean, r.surface_pressure, r.surface_temperature) for r in days.collect())
+    assert [r[0] for r in got] == [1, 2, 3] and [r[1:] for r in got] == [(1.5, 7.0, None), (2.0, None, None), (None, None, None)]
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1, plan  # the latest landing per path; cells of many payloads are never gathered
