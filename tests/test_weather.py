@@ -196,3 +196,15 @@ def test_map_feed_is_laid_out_payload_by_payload(spark):
     assert [r[0] for r in got] == [1, 2, 3] and [r[1:] for r in got] == [(1.5, 7.0, None), (2.0, None, None), (None, None, None)]
     plan = days._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1, plan  # the latest landing per path; cells of many payloads are never gathered
+
+
+def test_a_feed_in_one_file_is_dealt_out_before_payloads_are_compared(spark, tmp_out, capsys):
+    """Made-up landings: a task that reads them must not sort the payloads of the whole file."""
+    rows = [(f"bronze/array_feed/c{k % 50}/2020/c.json", dt.datetime(2024, 1, 1 + k // 50), f"text {k}") for k in range(150)]
+    spark.createDataFrame(rows, "path string, landed_at timestamp_ntz, payload string").coalesce(1).write.parquet(f"{tmp_out}/feed")
+    latest = W.latest_landings(spark.read.parquet(f"{tmp_out}/feed"))
+    latest.explain()
+    plan = capsys.readouterr().out
+    scan = plan.rindex("FileScan")
+    assert plan.rindex("Exchange hashpartitioning(path", 0, scan) > plan.rindex("partial_max_by", 0, scan)
+    assert sorted(r.payload for r in latest.collect()) == sorted(f"text {k}" for k in range(100, 150))
