@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, unused, written
+from tessera.llm.components import connected_components, shuffles_removed, unused, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
 from tessera.session import work_path
 from tessera.sources.sinks import create_bucketed_table
@@ -275,6 +275,8 @@ def _sharing_differences(rows: DataFrame) -> DataFrame:
     of_set = Window.partitionBy("leader", "node")
     rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
     first = rows.join(counts, "key").withColumn("rank", rank).withColumn("own", own).where("differ - own + rank <= early")
+    # Stored, so that the shuffles behind it are gone before those of the next join.
+    first = written(rows.sparkSession, first.select("key", "node", "component", "differ", "linked"), "early-differences")
     other = rows.select("key", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "differ", "linked")))
     pairs = first.join(other, "key").where("component != other_component and not (linked and other_linked)")
     pairs = pairs.where("differ < other_differ or differ = other_differ and node < other_node")
@@ -414,25 +416,43 @@ def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataF
     sets = docs.select(F.xxhash64(key).alias("bit"), F.col(text).cast("string").alias("text")).mapInArrow(work, columns)
     table = f"sets_{uuid.uuid4().hex}"
     create_bucketed_table(spark, table, columns, "node", work_path(spark, "sets"))
-    sets.dropDuplicates(["node"]).write.insertInto(table)
+    with shuffles_removed(spark):
+        sets.dropDuplicates(["node"]).write.insertInto(table)
     return spark.table(table)
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near copies, with all columns of ``docs``.
 
-    The row with the smallest ``doc_id`` stays, one without an id last. Rows are
-    numbered first, so repeated rows and rows without an id are handled like all
-    others. Rows without words stay.
+    The row with the smallest ``doc_id`` stays, one without an id last. If ids are
+    missing or repeated, all rows are stored with a number first, so such rows are
+    handled like all others. Rows without words stay.
     """
+    ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        copies = near_copies(docs, width, percent).where("doc_id != component_id").select("doc_id")
+        return _without(docs, written(docs.sparkSession, copies, "dropped-rows"), "doc_id")
     number = unused(docs, "_row")
     rows = written(docs.sparkSession, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
     found = near_copies(rows, width, percent, key=number).join(rows.select(number, F.col("doc_id").alias("_id")), number)
     found = written(docs.sparkSession, found.select(F.col(number).alias("row"), "component_id", "_id"), "grouped-rows")
     first = F.min(F.struct(F.col("_id").isNull(), "_id", "row")).alias("first")
     stays = found.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", F.col("first.row").alias("stays"))
-    copies = found.join(stays, "component_id").where("row != stays").select(F.col("row").alias(number))
-    return rows.join(copies, number, "left_anti").drop(number)
+    copies = written(docs.sparkSession, found.join(stays, "component_id").where("row != stays").select(F.col("row").alias(number)), "dropped-rows")
+    return _without(rows, copies, number).drop(number)
+
+
+def _without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``dropped``. Only rows that a filter takes for dropped ones are moved."""
+    bits, maybe = rows.sparkSession.sparkContext.broadcast(_filter_of(dropped, F.xxhash64(key))), unused(rows, "_maybe")
+
+    @F.pandas_udf("boolean")
+    def passes(keys: pd.Series) -> pd.Series:
+        return pd.Series(_passes(bits.value, keys.to_numpy()))
+
+    marked = rows.withColumn(maybe, passes(F.xxhash64(key)))
+    rest = marked.where(F.col(maybe)).join(dropped, key, "left_anti")
+    return marked.where(~F.col(maybe)).unionByName(rest).drop(maybe)
 
 
 def run_near_copies(spark: SparkSession, base: str) -> DataFrame:

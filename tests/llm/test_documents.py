@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 import random
 import re
 
@@ -19,6 +20,7 @@ from tessera.llm.repeats import remove_repeats
 from tessera.llm.scoring import score_texts
 from tessera.llm.secrets import RULES, mask_secrets, scan_versions
 from tessera.llm.textbytes import SpanHasher
+from tessera.session import work_path
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "é"), (904, "x " * 3000)]
 SCHEMA = "doc_id long, text string"
@@ -110,6 +112,17 @@ def test_one_row_of_a_group_stays_whatever_its_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, text), (6, "an other text of some words"), (0, "no id")])
 
 
+def test_dropping_near_copies_stores_no_copy_of_the_texts(spark, docs):
+    """The kept rows come straight from the input when every row has an id of its own."""
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(docs)], SCHEMA)
+    groups = near_copies(rows, 5, 80).collect()
+    folder = os.path.dirname(work_path(spark, "any")).removeprefix("file:")
+    before = set(os.listdir(folder))
+    kept = one_of_each_group(rows)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in groups})
+    assert not [name for name in set(os.listdir(folder)) - before if name.startswith("numbered-texts")]
+
+
 def test_parity_bits_never_exceed_the_difference():
     draw = np.random.default_rng(8)
     for _ in range(50):
