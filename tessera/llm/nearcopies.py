@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, shuffles_removed, unused, written
+from tessera.llm.components import connected_components, shuffles_removed, table_path, tables_removed, unused, written
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
-from tessera.session import work_path
 from tessera.sources.sinks import create_bucketed_table
 from tessera.sources.tables import read_table
 
@@ -234,7 +234,7 @@ def differing_bits(x: bytes, y: bytes) -> int:
 
 
 def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """One row for each n-gram that a set and its group's ``leader`` do not share: ``key``, ``leader``, ``node``, ``component``, ``differ``, ``linked``, ``early``.
+    """One row for each n-gram that a set and its group's ``leader`` do not share: ``key``, ``leader``, ``node``, ``component``, ``differ``, ``linked``, ``early``, ``size``.
 
     Let two similar sets differ from the leader in x and y n-grams, x <= y. They
     share at least x - (100 - percent) * size / (2 * percent) of these, and more than
@@ -244,7 +244,7 @@ def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[k : k + PAIRS_AT_ONCE] for b in batches for k in range(0, len(b), PAIRS_AT_ONCE)):
-            keys, sizes, early_of, linked_of = [], [], [], []
+            keys, sizes, early_of, linked_of, size_of = [], [], [], [], []
             for leader, x, y in zip(batch["leader"], batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 added, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
@@ -258,28 +258,44 @@ def _differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 sizes.append(differ)
                 early_of.append(early)
                 linked_of.append(linked)
+                size_of.append(len(y))
             if keys:
-                sets_of = batch[["leader", "node", "component"]].assign(differ=sizes, linked=linked_of, early=early_of)
+                sets_of = batch[["leader", "node", "component"]].assign(differ=sizes, linked=linked_of, early=early_of, size=size_of)
                 yield sets_of.iloc[np.repeat(np.arange(len(batch)), sizes)].assign(key=np.concatenate(keys))
 
     around = around.where("node != leader")
     leaders = _some_of(sets, around.select(F.col("leader").alias("node")))
     pairs = around.join(leaders.select(F.col("node").alias("leader"), F.col("grams").alias("x")), "leader")
     pairs = pairs.join(sets.select("node", F.col("grams").alias("y")), "node")
-    return pairs.select("leader", "node", "component", "x", "y").mapInPandas(work, "leader long, node long, component long, differ int, linked boolean, early int, key long")
+    return pairs.select("leader", "node", "component", "x", "y").mapInPandas(work, "leader long, node long, component long, differ int, linked boolean, early int, size int, key long")
 
 
-def _sharing_differences(rows: DataFrame) -> DataFrame:
-    """``a`` and ``b`` of the sets that may be similar by ``_differences``, taking the n-grams that fewest sets have first."""
+def _sharing_differences(rows: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b`` of the sets that may be similar by ``_differences``, taking the n-grams that fewest sets have first.
+
+    Similar sets of m and n n-grams differ in at most d = (100 - percent) * (m + n) /
+    (100 + percent). If they differ from the leader in x and y n-grams, they share at
+    least (x + y - d) / 2 of these. The first one that they share, in an order that
+    holds for all, must have enough others behind it (``rest``, itself included) in
+    both sets. Common n-grams come last, so few pairs meet at them.
+    """
+    columns = ["node", "component", "differ", "linked", "size"]
+    rows = rows.withColumn("member", F.xxhash64("leader", "node"))
     counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    of_set = Window.partitionBy("leader", "node")
+    of_set = Window.partitionBy("member")
     rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
-    first = rows.join(counts, "key").withColumn("rank", rank).withColumn("own", own).where("differ - own + rank <= early")
+    ranked = rows.select("key", "member").join(counts, "key").select("key", "member", (own - rank + 1).alias("rest"))
+    # What holds for the whole set joins its n-grams only where they lie together, so it is not moved with each of them.
+    ranked = ranked.join(rows.select("member", *columns, "early").dropDuplicates(["member"]), "member")
+    # The larger partner of a set has at most 100 / percent times its n-grams, and differs from the leader in at least d fewer.
+    ranked = ranked.where(F.expr(f"{percent} * (differ - rest) <= {100 - percent} * size"))
     # Stored, so that the shuffles behind it are gone before those of the next join.
-    first = written(rows.sparkSession, first.select("key", "node", "component", "differ", "linked"), "early-differences")
-    other = rows.select("key", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "differ", "linked")))
-    pairs = first.join(other, "key").where("component != other_component and not (linked and other_linked)")
-    pairs = pairs.where("differ < other_differ or differ = other_differ and node < other_node")
+    columns.append("rest")
+    ranked = written(rows.sparkSession, ranked.select("key", *columns, (F.col("differ") - F.col("rest") < F.col("early")).alias("first")), "early-differences")
+    other = ranked.select("key", *(F.col(name).alias(f"other_{name}") for name in columns))
+    enough = f"{100 + percent} * (differ + other_differ - 2 * least(rest, other_rest)) <= {100 - percent} * (size + other_size)"
+    smaller = "(differ < other_differ or differ = other_differ and node < other_node)"
+    pairs = ranked.where("first").join(other, "key").where(f"component != other_component and not (linked and other_linked) and {smaller} and {enough}")
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
@@ -311,7 +327,7 @@ def _some_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose sets are similar enough."""
+    """The pairs of nodes whose sets are similar enough, as a table."""
 
     def compare_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -336,11 +352,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pairs
 
     spark = pairs.sparkSession
-    sketches = written(spark, sets.select("node", "size", "bits"), "parity-bits")
-    near = joined(pairs, sketches, "bits").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
-    near = written(spark, near.select("a", "b", "x", "y", "m", "n").mapInPandas(compare_bits, "a long, b long"), "likely-pairs")
-    needed = _some_of(sets, near.select(F.col("a").alias("node")).union(near.select("b")))
-    return joined(near, needed, "grams").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
+    with tables_removed(spark):
+        with tables_removed(spark):
+            sketches = written(spark, sets.select("node", "size", "bits"), "parity-bits")
+            near = joined(pairs, sketches, "bits").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
+            near = written(spark, near.select("a", "b", "x", "y", "m", "n").mapInPandas(compare_bits, "a long, b long"), "likely-pairs", keep=True)
+        needed = _some_of(sets, near.select(F.col("a").alias("node")).union(near.select("b")))
+        return written(spark, joined(near, needed, "grams").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long"), "similar-sets", keep=True)
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -367,38 +385,42 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     named = written(spark, map_texts(docs, [key], text, "n_shingles long, node long", start), "named-sets")
     classes = written(spark, named.where(f"n_shingles > 0").groupBy("node").agg(F.min(key).alias("first")), "set-classes")
 
-    # Equal sets have equal cells, so one text of each is enough.
-    firsts = _filter_of(classes, F.xxhash64("first"))
-    parts = _parts(named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
-    shared = written(spark, _shared_cells(texts, width, percent, firsts, parts), "shared-cells")
-    members = written(spark, _cells_of(texts, width, percent, firsts, _filter_of(shared, F.col("key")), parts).distinct(), "cell-members")
-    counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
-    counts = written(spark, counts.where("n > 1"), "cell-counts")
-    common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells")
-
-    pairs = counts.where("n = 2").select("a", "b")
-    leaders = _leaders(common)
-    tied = common.join(leaders, "key").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
-    pairs = written(spark, pairs.union(tied.where("a != b")).distinct(), "candidates")
-
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(common.select("node")).distinct().join(classes, "node")
-    sets = _stored_sets(docs, key, text, width, written(spark, needed, "compared-sets"))
-    links = written(spark, _linked(pairs, sets, percent), "similar-sets")
-    found = connected_components(links)
-    if not common.isEmpty():
-        label = F.coalesce("component", "node").alias("component")
-        apart = _apart(common.join(found, "node", "left").select("key", "node", label))
-        around = apart.join(leaders, "key").select("leader", "node", "component").distinct()
-        rows = written(spark, _differences(around, sets, percent), "differences")
-        more = written(spark, _sharing_differences(rows).join(pairs, ["a", "b"], "left_anti"), "candidates")
-        found = connected_components(links.union(_linked(more, sets, percent)))
-    first = found.join(classes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
-    of_node = found.join(first, "component").select("node", "component_id")
+    with tables_removed(spark):
+        with tables_removed(spark):
+            # Equal sets have equal cells, so one text of each is enough.
+            firsts = _filter_of(classes, F.xxhash64("first"))
+            parts = _parts(named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
+            shared = written(spark, _shared_cells(texts, width, percent, firsts, parts), "shared-cells")
+            members = written(spark, _cells_of(texts, width, percent, firsts, _filter_of(shared, F.col("key")), parts).distinct(), "cell-members")
+            counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
+            counts = written(spark, counts.where("n > 1"), "cell-counts")
+            common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells", keep=True)
+
+            pairs = counts.where("n = 2").select("a", "b")
+            leaders = _leaders(common)
+            tied = common.join(leaders, "key").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+            pairs = written(spark, pairs.union(tied.where("a != b")).distinct(), "candidates", keep=True)
+
+        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(common.select("node")).distinct().join(classes, "node")
+        with _stored_sets(docs, key, text, width, written(spark, needed, "compared-sets")) as sets:
+            links = _linked(pairs, sets, percent)
+            found = connected_components(links)
+            if not common.isEmpty():
+                label = F.coalesce("component", "node").alias("component")
+                apart = _apart(common.join(found, "node", "left").select("key", "node", label))
+                around = apart.join(leaders, "key").select("leader", "node", "component").distinct()
+                with tables_removed(spark):
+                    rows = written(spark, _differences(around, sets, percent), "differences")
+                    more = written(spark, _sharing_differences(rows, percent).join(pairs, ["a", "b"], "left_anti"), "candidates", keep=True)
+                found = connected_components(links.union(_linked(more, sets, percent)))
+        first = found.join(classes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
+        of_node = written(spark, found.join(first, "component").select("node", "component_id"), "components", keep=True)
     of_node = classes.join(of_node, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
     return named.join(of_node, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
 
-def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataFrame) -> DataFrame:
+@contextmanager
+def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataFrame) -> Iterator[DataFrame]:
     """``node``, ``size``, ``bits`` and ``grams`` of the needed sets and some others, bucketed by node so that joins leave them where they are."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(_filter_of(needed, F.xxhash64("first")))
@@ -415,10 +437,13 @@ def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataF
     columns = "node long, size long, bits binary, grams binary"
     sets = docs.select(F.xxhash64(key).alias("bit"), F.col(text).cast("string").alias("text")).mapInArrow(work, columns)
     table = f"sets_{uuid.uuid4().hex}"
-    create_bucketed_table(spark, table, columns, "node", work_path(spark, "sets"))
-    with shuffles_removed(spark):
-        sets.dropDuplicates(["node"]).write.insertInto(table)
-    return spark.table(table)
+    create_bucketed_table(spark, table, columns, "node", table_path(spark, "sets"))
+    try:
+        with shuffles_removed(spark):
+            sets.dropDuplicates(["node"]).write.insertInto(table)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -430,15 +455,18 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
     if ids["rows"] == ids["ids"]:
-        copies = near_copies(docs, width, percent).where("doc_id != component_id").select("doc_id")
-        return _without(docs, written(docs.sparkSession, copies, "dropped-rows"), "doc_id")
+        with tables_removed(docs.sparkSession):
+            copies = near_copies(docs, width, percent).where("doc_id != component_id").select("doc_id")
+            copies = written(docs.sparkSession, copies, "dropped-rows", keep=True)
+        return _without(docs, copies, "doc_id")
     number = unused(docs, "_row")
     rows = written(docs.sparkSession, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
-    found = near_copies(rows, width, percent, key=number).join(rows.select(number, F.col("doc_id").alias("_id")), number)
-    found = written(docs.sparkSession, found.select(F.col(number).alias("row"), "component_id", "_id"), "grouped-rows")
-    first = F.min(F.struct(F.col("_id").isNull(), "_id", "row")).alias("first")
-    stays = found.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", F.col("first.row").alias("stays"))
-    copies = written(docs.sparkSession, found.join(stays, "component_id").where("row != stays").select(F.col("row").alias(number)), "dropped-rows")
+    with tables_removed(docs.sparkSession):
+        found = near_copies(rows, width, percent, key=number).join(rows.select(number, F.col("doc_id").alias("_id")), number)
+        found = written(docs.sparkSession, found.select(F.col(number).alias("row"), "component_id", "_id"), "grouped-rows")
+        first = F.min(F.struct(F.col("_id").isNull(), "_id", "row")).alias("first")
+        stays = found.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", F.col("first.row").alias("stays"))
+        copies = written(docs.sparkSession, found.join(stays, "component_id").where("row != stays").select(F.col("row").alias(number)), "dropped-rows", keep=True)
     return _without(rows, copies, number).drop(number)
 
 

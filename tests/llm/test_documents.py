@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.llm import leaks
 from tessera.llm.language import identify_language, train_context_trees
 from tessera.llm.leaks import find_leaks, index_items, without_leaks
-from tessera.llm.nearcopies import _parity_bits, differing_bits, near_copies, one_of_each_group
+from tessera.llm.nearcopies import _parity_bits, _sharing_differences, differing_bits, near_copies, one_of_each_group
 from tessera.llm.quality import base_failed, keep_good_texts, learn_decision_list, text_statistics
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.scoring import score_texts
@@ -123,6 +123,24 @@ def test_dropping_near_copies_stores_no_copy_of_the_texts(spark, docs):
     assert not [name for name in set(os.listdir(folder)) - before if name.startswith("numbered-texts")]
 
 
+def test_near_copies_leave_no_work_tables(spark, docs):
+    """Only the list of dropped rows stays, which the result still reads."""
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(docs + variants_of_one_text())], SCHEMA)
+    folder = os.path.dirname(work_path(spark, "any")).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    one_of_each_group(rows).collect()
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["dropped-rows"]
+
+
+def test_sets_that_share_common_differences_only_are_not_compared(spark):
+    """Made-up sets: all differ from their group's text in the same 20 n-grams, and all but one in 80 more, which only two share."""
+    rows = [(node, 20 if node == 9 else 100, key) for node in range(9, 60) for key in range(20)]
+    rows += [(node, 100, 1000 * max(node, 11) + k) for node in range(10, 60) for k in range(80)]
+    rows = [(1, node, node, differ, False, 20, 120, key) for node, differ, key in rows]
+    rows = spark.createDataFrame(rows, "leader long, node long, component long, differ int, linked boolean, early int, size int, key long")
+    assert [tuple(r) for r in _sharing_differences(rows, 80).collect()] == [(10, 11)]
+
+
 def test_parity_bits_never_exceed_the_difference():
     draw = np.random.default_rng(8)
     for _ in range(50):
