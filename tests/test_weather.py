@@ -208,3 +208,20 @@ def test_a_feed_in_one_file_is_dealt_out_before_payloads_are_compared(spark, tmp
     scan = plan.rindex("FileScan")
     assert plan.rindex("Exchange hashpartitioning(path", 0, scan) > plan.rindex("partial_max_by", 0, scan)
     assert sorted(r.payload for r in latest.collect()) == sorted(f"text {k}" for k in range(100, 150))
+
+
+def test_landings_are_dealt_into_a_bounded_number_of_parts(spark, capsys):
+    """Made-up landings: with more parts a task would hold all payloads that it reads."""
+    rows = [("bronze/array_feed/c/2020/c.json", dt.datetime(2024, 1, k), f"text {k}") for k in (1, 2)]
+    feed = spark.createDataFrame(rows, "path string, landed_at timestamp_ntz, payload string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        latest = W.latest_landings(feed)
+        latest.explain()
+        assert [r.payload for r in latest.collect()] == ["text 2"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    plan = capsys.readouterr().out
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(path" in line and "landed_at" in line.split("ENSURE")[0].split("REPARTITION")[0]]
+    assert dealt and all(", 200)" in line for line in dealt), plan
