@@ -33,18 +33,17 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, shuffles_removed, table_path, tables_removed, unused, written
+from tessera.llm.components import brief_table, connected_components, shuffles_removed, tables_removed, unused, written
+from tessera.llm.keyfilters import filter_of, passes, split
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
 from tessera.sources.sinks import create_bucketed_table
 from tessera.sources.tables import read_table
 
 #: Cells that may be set aside, as a percentage of those that may differ.
 ROOM = 25
-#: Bits for each key in the filters that spare rows from a shuffle, and bits that a filter has at most (64 MB).
-BITS_PER_KEY, MOST_BITS = 16, 1 << 29
 #: Cells that a task holds before it sends them on, and about so many that are compared at once.
 HELD_CELLS = 1 << 19
 #: Pairs of sets whose differences are written out at once.
@@ -111,22 +110,6 @@ def _filled_cells(grams: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[n
     return rows[owner], band[owner], key.view(np.int64), spare[owner]
 
 
-def _filter_of(keys: DataFrame, column: Column) -> np.ndarray:
-    """A bit map that has the bit of every key; it lets some others through. Its size, a power of two, follows the number of ``keys``."""
-    size = min(max(1 << (BITS_PER_KEY * keys.count()).bit_length(), 64), MOST_BITS)
-    bit = F.pmod(column, F.lit(size))
-    words = keys.select(F.shiftright(bit, 6).cast("int").alias("word"), F.expr("1L").alias("one"), F.pmod(bit, F.lit(64)).cast("int").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
-    out = np.zeros(size // 64, np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys & (64 * len(bits) - 1)
-    return (bits[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
-
-
 def _parts(cells: int) -> int:
     """Leading bits of a cell's key by which cells are dealt out, so that a part holds at most about ``HELD_CELLS``."""
     return min(max((cells // HELD_CELLS).bit_length(), 8), 23)
@@ -167,7 +150,7 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, firsts: np.ndarray
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bands, held = SpanHasher(), Bands(percent), []
         for batch in batches:
-            batch = batch.filter(pa.array(_passes(chosen.value, batch.column(0).to_numpy())))
+            batch = batch.filter(pa.array(passes(chosen.value, batch.column(0).to_numpy())))
             for part in text_slices(batch.column(1)):
                 held.append(_short(_filled_cells(*_sets(part, width, hasher), bands)[2], parts))
                 if sum(map(len, held)) > HELD_CELLS:
@@ -200,11 +183,11 @@ def _cells_of(texts: DataFrame, width: int, percent: int, firsts: np.ndarray, sh
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bands = SpanHasher(), Bands(percent)
         for batch in batches:
-            batch = batch.filter(pa.array(_passes(chosen.value, batch.column(0).to_numpy())))
+            batch = batch.filter(pa.array(passes(chosen.value, batch.column(0).to_numpy())))
             for part in text_slices(batch.column(1)):
                 grams, edges = _sets(part, width, hasher)
                 row, band, key, spare = _filled_cells(grams, edges, bands)
-                keep = _passes(passing.value, _short(key, parts))
+                keep = passes(passing.value, _short(key, parts))
                 node = _names(grams, edges)[row[keep]]
                 yield pa.RecordBatch.from_pydict({"key": key[keep], "node": node, "band": band[keep].astype(np.int32), "spare": spare[keep].astype(np.int32)})
 
@@ -281,7 +264,8 @@ def _sharing_differences(rows: DataFrame, percent: int) -> DataFrame:
     """
     columns = ["node", "component", "differ", "linked", "size"]
     rows = rows.withColumn("member", F.xxhash64("leader", "node"))
-    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, as the rows below are, so that the shuffles behind it are gone before those of the next join.
+    counts = written(rows.sparkSession, rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "difference-counts")
     of_set = Window.partitionBy("member")
     rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
     ranked = rows.select("key", "member").join(counts, "key").select("key", "member", (own - rank + 1).alias("rest"))
@@ -289,7 +273,6 @@ def _sharing_differences(rows: DataFrame, percent: int) -> DataFrame:
     ranked = ranked.join(rows.select("member", *columns, "early").dropDuplicates(["member"]), "member")
     # The larger partner of a set has at most 100 / percent times its n-grams, and differs from the leader in at least d fewer.
     ranked = ranked.where(F.expr(f"{percent} * (differ - rest) <= {100 - percent} * size"))
-    # Stored, so that the shuffles behind it are gone before those of the next join.
     columns.append("rest")
     ranked = written(rows.sparkSession, ranked.select("key", *columns, (F.col("differ") - F.col("rest") < F.col("early")).alias("first")), "early-differences")
     other = ranked.select("key", *(F.col(name).alias(f"other_{name}") for name in columns))
@@ -306,6 +289,7 @@ def _needed_cells(members: DataFrame, counts: DataFrame) -> DataFrame:
     """
     of_set = Window.partitionBy("node", "band")
     rank, own = F.row_number().over(of_set.orderBy("n", "key")), F.count("*").over(of_set)
+    _, members = split(members, F.col("key"), filter_of(counts, F.col("key")))
     cells = members.join(counts.select("key", "n"), "key")
     return cells.select("key", "node", "spare", F.sum("n").over(of_set).alias("central"), rank.alias("rank"), own.alias("own")).where("rank <= own - spare").select("key", "node", "central")
 
@@ -388,10 +372,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     with tables_removed(spark):
         with tables_removed(spark):
             # Equal sets have equal cells, so one text of each is enough.
-            firsts = _filter_of(classes, F.xxhash64("first"))
+            firsts = filter_of(classes, F.xxhash64("first"))
             parts = _parts(named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
             shared = written(spark, _shared_cells(texts, width, percent, firsts, parts), "shared-cells")
-            members = written(spark, _cells_of(texts, width, percent, firsts, _filter_of(shared, F.col("key")), parts).distinct(), "cell-members")
+            members = written(spark, _cells_of(texts, width, percent, firsts, filter_of(shared, F.col("key")), parts).distinct(), "cell-members")
             counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
             counts = written(spark, counts.where("n > 1"), "cell-counts")
             common = written(spark, _needed_cells(members, counts.where("n > 2")), "common-cells", keep=True)
@@ -405,13 +389,19 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
         with _stored_sets(docs, key, text, width, written(spark, needed, "compared-sets")) as sets:
             links = _linked(pairs, sets, percent)
             found = connected_components(links)
+            rows = None
             if not common.isEmpty():
                 label = F.coalesce("component", "node").alias("component")
                 apart = _apart(common.join(found, "node", "left").select("key", "node", label))
                 around = apart.join(leaders, "key").select("leader", "node", "component").distinct()
                 with tables_removed(spark):
-                    rows = written(spark, _differences(around, sets, percent), "differences")
-                    more = written(spark, _sharing_differences(rows, percent).join(pairs, ["a", "b"], "left_anti"), "candidates", keep=True)
+                    rows = written(spark, _differences(around, sets, percent), "differences", keep=True)
+        if rows is not None:
+            # The sets take the most room, so they are gone by now; those of the pairs found here are made anew.
+            with tables_removed(spark):
+                more = written(spark, _sharing_differences(rows, percent).join(pairs, ["a", "b"], "left_anti"), "candidates", keep=True)
+            needed = more.select(F.col("a").alias("node")).union(more.select("b")).distinct().join(classes, "node")
+            with _stored_sets(docs, key, text, width, written(spark, needed, "compared-sets")) as sets:
                 found = connected_components(links.union(_linked(more, sets, percent)))
         first = found.join(classes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
         of_node = written(spark, found.join(first, "component").select("node", "component_id"), "components", keep=True)
@@ -423,12 +413,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataFrame) -> Iterator[DataFrame]:
     """``node``, ``size``, ``bits`` and ``grams`` of the needed sets and some others, bucketed by node so that joins leave them where they are."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_filter_of(needed, F.xxhash64("first")))
+    shared = spark.sparkContext.broadcast(filter_of(needed, F.xxhash64("first")))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, bits = SpanHasher(), shared.value
         for batch in batches:
-            batch = batch.filter(pa.array(_passes(bits, batch.column(0).to_numpy())))
+            batch = batch.filter(pa.array(passes(bits, batch.column(0).to_numpy())))
             for part in text_slices(batch.column(1)):
                 grams, edges = _sets(part, width, hasher)
                 stored = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64) * 8), pa.py_buffer(grams)])
@@ -437,13 +427,14 @@ def _stored_sets(docs: DataFrame, key: str, text: str, width: int, needed: DataF
     columns = "node long, size long, bits binary, grams binary"
     sets = docs.select(F.xxhash64(key).alias("bit"), F.col(text).cast("string").alias("text")).mapInArrow(work, columns)
     table = f"sets_{uuid.uuid4().hex}"
-    create_bucketed_table(spark, table, columns, "node", table_path(spark, "sets"))
-    try:
-        with shuffles_removed(spark):
-            sets.dropDuplicates(["node"]).write.insertInto(table)
-        yield spark.table(table)
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    with brief_table(spark, "sets") as path:
+        create_bucketed_table(spark, table, columns, "node", path)
+        try:
+            with shuffles_removed(spark):
+                sets.dropDuplicates(["node"]).write.insertInto(table)
+            yield spark.table(table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -472,15 +463,8 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 def _without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``dropped``. Only rows that a filter takes for dropped ones are moved."""
-    bits, maybe = rows.sparkSession.sparkContext.broadcast(_filter_of(dropped, F.xxhash64(key))), unused(rows, "_maybe")
-
-    @F.pandas_udf("boolean")
-    def passes(keys: pd.Series) -> pd.Series:
-        return pd.Series(_passes(bits.value, keys.to_numpy()))
-
-    marked = rows.withColumn(maybe, passes(F.xxhash64(key)))
-    rest = marked.where(F.col(maybe)).join(dropped, key, "left_anti")
-    return marked.where(~F.col(maybe)).unionByName(rest).drop(maybe)
+    others, maybe = split(rows, F.xxhash64(key), filter_of(dropped, F.xxhash64(key)))
+    return others.unionByName(maybe.join(dropped, key, "left_anti"))
 
 
 def run_near_copies(spark: SparkSession, base: str) -> DataFrame:

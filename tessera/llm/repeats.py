@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import written
-from tessera.llm.nearcopies import _filter_of, _passes
+from tessera.llm.keyfilters import filter_of, passes
 from tessera.llm.textbytes import SpanHasher, TextSlice, text_slices
 from tessera.sources.tables import read_table
 
@@ -147,21 +147,21 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
     known = written(spark, rows.select("id", "mark", F.sha2(F.col("text").cast("binary"), 256).alias("blob"), F.octet_length("text").cast("long").alias("end")), "addresses")
     firsts = written(spark, known.groupBy("blob").agg(F.min("id").alias("first")), "first-copies")
     copies = known.join(firsts, "blob").where(f"id != first AND end >= {size}").select("id", "mark", F.lit(0).cast("long").alias("start"), "end")
-    some = spark.sparkContext.broadcast(_filter_of(firsts, F.xxhash64("first")))
+    some = spark.sparkContext.broadcast(filter_of(firsts, F.xxhash64("first")))
     texts = rows.select("id", F.xxhash64("id").alias("bit"), "text", "mark")
 
     def owners(shared=None):
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = SpanHasher()
             for batch in batches:
-                batch = batch.filter(pa.array(_passes(some.value, batch.column(1).to_numpy())))
+                batch = batch.filter(pa.array(passes(some.value, batch.column(1).to_numpy())))
                 ids, marks = batch.column(0).to_numpy(), batch.column(3).to_numpy()
                 for part in text_slices(batch.column(2)):
                     gram, row, start, n = _owners(part, size, hasher)
                     if shared is None:
                         yield pa.RecordBatch.from_pydict({"gram": gram})
                         continue
-                    keep = _passes(shared.value, gram)
+                    keep = passes(shared.value, gram)
                     gram, row, start, n = gram[keep], row[keep], start[keep], n[keep]
                     raw = part.data.tobytes()
                     context = pa.array([raw[a:b] for a, b in zip(start.tolist(), (start + n + size - 1).tolist())], pa.binary())
@@ -171,7 +171,7 @@ def remove_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
         return work
 
     grams = written(spark, texts.mapInArrow(owners(), "gram long").groupBy("gram").count().where("count > 1"), "repeated-grams")
-    shared = spark.sparkContext.broadcast(_filter_of(grams, F.col("gram")))
+    shared = spark.sparkContext.broadcast(filter_of(grams, F.col("gram")))
     strings = texts.mapInArrow(owners(shared), "gram long, id long, mark long, start long, context binary")
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

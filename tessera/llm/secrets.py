@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import unused
+from tessera.llm.keyfilters import filter_of, split
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 
@@ -74,12 +75,18 @@ def scan_versions(versions: DataFrame, ledger: str, keys: list[str], text: str =
     wanted = F.array(*(F.lit(r.version) for r in rules))
     known = _ledger(spark, ledger).groupBy("blob").agg(F.flatten(F.collect_list("done")).alias("done"))
     holder = F.struct(*(F.col(k).alias(f"_k{n}") for n, k in enumerate(keys)))
-    todo = addresses.groupBy("blob").agg(F.min(holder).alias("holder")).join(known, "blob", "left")
-    todo = todo.select(F.col("blob").alias("_blob"), "holder", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))).alias("todo")).where(F.size("todo") > 0)
+    todo = addresses.groupBy("blob").agg(F.min(holder).alias("holder"), F.count("*").alias("n")).join(known, "blob", "left")
+    met = ((F.col("n") > 1) | F.col("done").isNotNull()).alias("met")
+    todo = todo.select(F.col("blob").alias("_blob"), "holder", met, F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))).alias("todo"))
     todo = _written(spark, todo, "unsearched")
-    texts = versions.select(*(F.col(k).alias(f"_v{n}") for n, k in enumerate(keys)), content.alias("text"))
+    # A content that one row alone has and no scan has met is searched where it lies; only the other texts are moved.
+    texts = versions.select(*(F.col(k).alias(f"_v{n}") for n, k in enumerate(keys)), content.alias("text"), blob.alias("_address"))
+    repeated = filter_of(todo.where("met"), F.xxhash64("_blob"))
+    alone, others = split(texts, F.xxhash64("_address"), repeated)
+    _, todo = split(todo.where(F.size("todo") > 0), F.xxhash64("_blob"), repeated)
     same = [F.col(f"_v{n}").eqNullSafe(F.col(f"holder._k{n}")) for n in range(len(keys))]
-    texts = texts.join(todo, same).where(F.sha2(F.col("text").cast("binary"), 256) == F.col("_blob")).select("_blob", "todo", "text")
+    others = others.join(todo, same).where("_address = _blob").select("_blob", "todo", "text")
+    texts = alone.select(F.col("_address").alias("_blob"), wanted.alias("todo"), "text").union(others)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_version = {r.version: (rank, r, re.compile(r.pattern)) for rank, r in enumerate(rules)}
@@ -132,7 +139,8 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     found = _written(docs.sparkSession, found, "findings")
     same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.sha2(F.col("text").cast("binary"), 256) == F.col(blob))
     masked = F.when(F.col(spans).isNotNull(), mask_spans(F.col("text"), F.col(spans))).otherwise(F.col("text"))
-    out = docs.join(found, same, "left").withColumn("text", masked).drop(key, blob, spans)
+    clean, rest = split(docs, F.xxhash64("doc_id"), filter_of(found, F.xxhash64(key)))
+    out = clean.unionByName(rest.join(found, same, "left").withColumn("text", masked).drop(key, blob, spans))
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

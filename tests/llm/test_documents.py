@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import leaks
+from tessera.llm import leaks, nearcopies
 from tessera.llm.language import identify_language, train_context_trees
 from tessera.llm.leaks import find_leaks, index_items, without_leaks
 from tessera.llm.nearcopies import _parity_bits, _sharing_differences, differing_bits, near_copies, one_of_each_group
@@ -132,6 +132,20 @@ def test_near_copies_leave_no_work_tables(spark, docs):
     assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["dropped-rows"]
 
 
+def test_sets_are_gone_before_their_differences_are_joined(spark, monkeypatch):
+    """The two take the most room, so they must not lie there together."""
+    folder, seen = os.path.dirname(work_path(spark, "any")).removeprefix("file:"), []
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    def join(rows, percent):
+        seen.append({name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before})
+        return _sharing_differences(rows, percent)
+
+    monkeypatch.setattr(nearcopies, "_sharing_differences", join)
+    near_copies(spark.createDataFrame(variants_of_one_text(), SCHEMA), 4, 85).collect()
+    assert [("differences" in names, "sets" in names) for names in seen] == [(True, False)]
+
+
 def test_sets_that_share_common_differences_only_are_not_compared(spark):
     """Made-up sets: all differ from their group's text in the same 20 n-grams, and all but one in 80 more, which only two share."""
     rows = [(node, 20 if node == 9 else 100, key) for node in range(9, 60) for key in range(20)]
@@ -304,6 +318,19 @@ def test_secrets_are_found_once_per_content_and_masked(spark, tmp_out):
     assert masked[1] == 'x [SECRET]" y' and masked[4] == "token: short" and masked[5] is None and masked[6] == "[SECRET] é"
 
 
+def test_each_content_is_searched_once_and_masked_in_every_row(spark, tmp_out):
+    """Invented credentials, some of them in two rows or met by an earlier scan."""
+    secret = lambda k: f"{k} token = abcdefghijkl{k:04}"
+    docs = spark.createDataFrame([(k, secret(k % 40)) for k in range(50)] + [(None, secret(1)), (3, secret(90))], SCHEMA)
+    ledger = tmp_out + "/ledger"
+    scan_versions(docs.where("doc_id < 5"), ledger, ["doc_id"])
+    found = scan_versions(docs, ledger, ["doc_id"])
+    assert found.count() == 52 and found.where(F.size("found") != 1).count() == 0
+    searched = spark.read.parquet(ledger)
+    assert searched.count() == searched.select("blob").distinct().count() == 41
+    assert mask_secrets(docs).where("text not like '%= %' and text like '%[SECRET]'").count() == 52
+
+
 def test_digest_of_masked_texts_is_stable(spark):
     docs = spark.createDataFrame([(1, "secret=" + "a" * 20)], SCHEMA)
     assert hashlib.sha256(mask_secrets(docs).first().text.encode()).hexdigest() == hashlib.sha256(b"[SECRET]").hexdigest()
