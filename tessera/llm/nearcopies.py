@@ -37,8 +37,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import brief_table, connected_components, shuffles_removed, tables_removed, unused, written
-from tessera.llm.keyfilters import filter_of, passes, split
 from tessera.llm.textbytes import SpanHasher, TextSlice, lower_ascii, map_texts, mix, shingles, text_slices, word_bounds
+from tessera.operators.keyfilters import filter_of, passes, split
 from tessera.sources.sinks import create_bucketed_table
 from tessera.sources.tables import read_table
 

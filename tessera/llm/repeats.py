@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import written
-from tessera.llm.keyfilters import filter_of, passes
 from tessera.llm.textbytes import SpanHasher, TextSlice, text_slices
+from tessera.operators.keyfilters import filter_of, passes
 from tessera.sources.tables import read_table
 
 #: Bytes of a q-gram, and bytes to which strings are sorted before the tries.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import unused
-from tessera.llm.keyfilters import filter_of, split
+from tessera.operators.keyfilters import filter_of, split
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 

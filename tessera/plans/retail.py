@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import mean_half_away, ratio_half_away
+from tessera.operators.keyfilters import filter_of, split
 from tessera.operators.ordered import equal_count_bands, with_prefix_totals
+from tessera.session import work_path
 from tessera.sources.sinks import append_counts
 
 KEY_COLUMNS = [
@@ -39,12 +41,16 @@ DEC_TOTAL = "decimal(38,2)"
 def drop_repeats_ignoring(df: DataFrame, id_col: str) -> DataFrame:
     """Rows equal in every column but ``id_col`` become one, keeping the lowest id.
 
-    Nulls compare equal and text is compared exactly. The aggregate is partial
-    per task, so a group of copies holding a large share of rows is combined
-    before the shuffle.
+    Nulls compare equal and text is compared exactly. Only a digest of each row
+    is sent to find those that may repeat; all others stay where they are. The
+    aggregate is partial per task, so a group of copies holding a large share of
+    rows is combined before the shuffle.
     """
     rest = [c for c in df.columns if c != id_col]
-    return df.groupBy(*rest).agg(F.min(id_col).alias(id_col)).select(*df.columns)
+    digest, path = F.xxhash64(*rest), work_path(df.sparkSession, "repeated-rows")
+    df.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest").write.parquet(path)
+    alone, others = split(df, digest, filter_of(df.sparkSession.read.parquet(path), F.col("digest")))
+    return alone.unionByName(others.groupBy(*rest).agg(F.min(id_col).alias(id_col)).select(*df.columns))
 
 
 def typed_columns() -> list[Column]:
@@ -67,16 +73,14 @@ def publish_clean_order_lines(raw: DataFrame, path: str, view_name: str = "sales
     """Clean the raw lines, overwrite the table at ``path`` and register a view.
 
     Returns the table read back from ``path`` and the row counts before and
-    after deduplication, gathered during the write itself (no extra pass) and
-    logged in ``<path>_counts``.
+    after deduplication, logged in ``<path>_counts``.
     """
-    before, after = Observation("raw_lines"), Observation("clean_lines")
-    observed_raw = raw.observe(before, F.count(F.lit(1)).alias("rows"))
-    clean = clean_order_lines(observed_raw).observe(after, F.count(F.lit(1)).alias("rows"))
+    after = Observation("clean_lines")
+    clean = clean_order_lines(raw).observe(after, F.count(F.lit(1)).alias("rows"))
     clean.write.mode("overwrite").parquet(path)
     table = raw.sparkSession.read.parquet(path)
     table.createOrReplaceTempView(view_name)
-    counts = {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
+    counts = {"rows_before": raw.count(), "rows_after": after.get["rows"]}
     counts["repeats_removed"] = counts["rows_before"] - counts["rows_after"]
     append_counts(raw.sparkSession, counts, f"{path.rstrip('/')}_counts")
     return table, counts
@@ -420,8 +424,6 @@ def region_total_per_line(lines: DataFrame) -> DataFrame:
     the lines. A window partitioned by region would instead put every line of a
     hot region into one task.
     """
-    from tessera.session import work_path
-
     path = work_path(lines.sparkSession, "region_totals")
     lines.groupBy("region").agg(F.sum("sales").cast(DEC_TOTAL).alias("region_sales")).coalesce(1).write.parquet(path)
     totals = lines.sparkSession.read.parquet(path)
@@ -485,8 +487,6 @@ def clean_lines(spark, base: str) -> DataFrame:
 
 def run_clean_order_lines(spark, base: str, path: str | None = None, view_name: str = "sales") -> DataFrame:
     """Write the clean sales table (a fresh folder by default) and register it."""
-    from tessera.session import work_path
-
     table, _ = publish_clean_order_lines(raw_order_lines(spark, base), path or work_path(spark, "clean_lines"), view_name)
     return table
 

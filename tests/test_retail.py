@@ -1,6 +1,7 @@
 """Retail reports against DuckDB reference SQL over the same raw table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import retail, retail_sql
 from tests.oracle import assert_same_rows
@@ -58,3 +59,13 @@ def test_odd_rows(spark, data_dir, name, job, sql):
 
     base = os.path.join(data_dir, "odd")
     assert_same_rows(job(spark, base), base, sql)
+
+
+def test_only_lines_that_may_repeat_are_moved(spark):
+    """Made-up rows: every hundredth one has a copy, and zeros, NaN and nulls equal themselves."""
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id as row_id", "id div 2 * 2 as pair", "if(id % 100 < 2, 0, id) as rest")
+    kept = retail.drop_repeats_ignoring(rows, "row_id").select("row_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.row_id for r in kept) == [k for k in range(1000) if k % 100 != 1]
+    assert sum(r.part == r.row_id // 250 for r in kept) > 800  # the filter lets a few others through
+    odd = spark.createDataFrame([(5, 0.0, None), (4, -0.0, None), (3, float("nan"), "x"), (2, float("nan"), "x"), (1, None, "x"), (0, None, None)], "row_id long, a double, b string")
+    assert sorted(r.row_id for r in retail.drop_repeats_ignoring(odd, "row_id").collect()) == [0, 1, 2, 4]
